@@ -1,0 +1,85 @@
+"""Batch inference with pluggable text models.
+
+A model is any picklable factory returning an object with
+``predict(texts: list[str]) -> list[list[float]]`` (class scores per text).
+It is built once per Python worker and fed Arrow batches through an iterator
+Pandas UDF, so rows never travel one at a time.  Inputs are cut to the first
+``max_tokens`` white-space tokens, the model's input limit.
+
+The offline default is a lexicon scorer over the polarity word lists; a real
+three-class network (neutral, positive, negative) plugs in through the same
+factory, for example one exported to ONNX and run with ``onnxruntime``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from types import SimpleNamespace
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
+
+from samovar.functions import text as T
+from samovar.operators.processing import label_of
+
+MAX_MODEL_TOKENS = 512
+MAX_LEXICON_WORDS = 1_000_000
+
+
+def lexicon_model_factory(polar_words: DataFrame) -> Callable[[], object]:
+    """A factory for the lexicon scorer over ``(list_name, word)`` polarity lists.
+
+    The lists are size-checked before they are shipped to the workers.  The
+    scorer is built from nested functions so it travels by value and workers
+    need nothing but pandas.
+    """
+    n = polar_words.count()
+    if n > MAX_LEXICON_WORDS:
+        raise ValueError(f"polarity lists too large to ship to workers: {n} words")
+    rows = polar_words.select("list_name", "word").collect()
+    positive = frozenset(r.word for r in rows if r.list_name == "positive")
+    negative = frozenset(r.word for r in rows if r.list_name == "negative")
+
+    def make():
+        def predict(texts):
+            out = []
+            for text in texts:
+                toks = (text or "").split()
+                pos = sum(t in positive for t in toks)
+                neg = sum(t in negative for t in toks)
+                out.append([1.0 if pos == neg else 0.0, float(pos > neg), float(neg > pos)])
+            return out
+
+        return SimpleNamespace(predict=predict)
+
+    return make
+
+
+def class_scores(text: F.Column, model_factory: Callable[[], object]) -> F.Column:
+    """Class scores per row from the model, built once per worker."""
+
+    @F.pandas_udf(ArrayType(DoubleType()))
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = model_factory()
+        for batch in batches:
+            yield pd.Series(model.predict(batch.fillna("").tolist()))
+
+    return score(text)
+
+
+def classify_sentiment(processed: DataFrame, model_factory: Callable[[], object],
+                       max_tokens: int = MAX_MODEL_TOKENS) -> DataFrame:
+    """``(session_id, author, sentiment, label)``: argmax class of the model's scores."""
+    clipped = F.array_join(F.slice(T.tokens("content"), 1, max_tokens), " ")
+    scored = processed.select("session_id", "author", class_scores(clipped, model_factory).alias("scores"))
+    best = (F.array_position("scores", F.array_max("scores")) - 1).cast("int")
+    return scored.select("session_id", "author", best.alias("sentiment")).withColumn("label", label_of("sentiment"))
+
+
+def sentiment_shares(labelled: DataFrame) -> DataFrame:
+    """Share of each author's sessions per label."""
+    from samovar.operators.processing import polarity_crosstab, polarity_shares
+
+    return polarity_shares(polarity_crosstab(labelled))

@@ -51,6 +51,13 @@ def assign_sessions(
     Input columns: id, author, created_at, content.  Output adds session_id,
     position (1-based) and chunk (NULL for messages that are sessions alone).
     """
+    timed, lone = _assign_parts(clean, max_gap_seconds, wrap_days, chunk_seconds)
+    return timed.unionByName(lone)
+
+
+def _assign_parts(clean: DataFrame, max_gap_seconds: int, wrap_days: bool,
+                  chunk_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """Labelled timed messages (still partitioned by author and chunk) and lone messages."""
     timed_rule = F.col("author").isNotNull() & F.col("created_at").isNotNull()
     timed = (
         clean.where(timed_rule)
@@ -103,33 +110,42 @@ def assign_sessions(
         F.col("id").alias("session_id"),
         F.lit(1).alias("position"),
     )
-    return labelled.unionByName(lone)
+    return labelled, lone
 
 
-def _ordered_join(items: Column, key_fields: list[str], value_field: str) -> Column:
-    """Join the ``value_field`` of a struct array in the order of its leading fields."""
+def _ordered_join(items: Column, value_field: str) -> Column:
+    """Join the ``value_field`` of a struct array, sorted by its leading fields, with one space."""
     return F.array_join(F.transform(F.array_sort(items), lambda x: x[value_field]), " ")
 
 
-def merge_sessions(assigned: DataFrame) -> DataFrame:
+def merge_sessions(timed: DataFrame, lone: DataFrame) -> DataFrame:
     """One row per session: content joined in time order, first/last time, sizes.
 
-    Output: session_id, author, started_at, created_at, content, n_messages, n_words.
-    ``n_words`` is the number of maximal non-white-space runs in the content.
+    ``timed`` are labelled messages still partitioned by (author, chunk), so the
+    pieces form without a shuffle; ``lone`` messages are pieces already.
+    Output: session_id, author, started_at, created_at, content, n_messages, n_words,
+    where ``n_words`` is the number of maximal non-white-space runs in the content.
     """
-    pieces = assigned.groupBy("author", "chunk", "session_id").agg(
+    pieces = timed.groupBy("author", "chunk", "session_id").agg(
         F.min("created_at").alias("started_at"),
         F.max("created_at").alias("created_at"),
         F.count(F.lit(1)).alias("n_messages"),
         F.sum(F.size(T.tokens("content"))).alias("n_words"),
         F.min(F.struct("created_at", "id")).alias("first_key"),
-        _ordered_join(F.collect_list(F.struct("created_at", "id", "content")), ["created_at", "id"], "content")
-        .alias("piece"),
+        _ordered_join(F.collect_list(F.struct("created_at", "id", "content")), "content").alias("piece"),
+    )
+    lone_pieces = lone.select(
+        "author", "chunk", "session_id",
+        F.col("created_at").alias("started_at"), "created_at",
+        F.lit(1).cast("long").alias("n_messages"),
+        F.size(T.tokens("content")).cast("long").alias("n_words"),
+        F.struct("created_at", "id").alias("first_key"),
+        F.col("content").alias("piece"),
     )
-    return pieces.groupBy("author", "session_id").agg(
+    return pieces.unionByName(lone_pieces).groupBy("author", "session_id").agg(
         F.min("started_at").alias("started_at"),
         F.max("created_at").alias("created_at"),
-        _ordered_join(F.collect_list(F.struct("first_key", "piece")), ["first_key"], "piece").alias("content"),
+        _ordered_join(F.collect_list(F.struct("first_key", "piece")), "piece").alias("content"),
         F.sum("n_messages").alias("n_messages"),
         F.sum("n_words").alias("n_words"),
     ).select("session_id", "author", "started_at", "created_at", "content", "n_messages", "n_words")
@@ -142,7 +158,7 @@ def build_sessions(
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
 ) -> DataFrame:
     """All sessions, before the length filter."""
-    return merge_sessions(assign_sessions(clean, max_gap_seconds, wrap_days, chunk_seconds))
+    return merge_sessions(*_assign_parts(clean, max_gap_seconds, wrap_days, chunk_seconds))
 
 
 def keep_min_words(sessions: DataFrame, min_words: int = 4) -> DataFrame:
