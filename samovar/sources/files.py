@@ -62,23 +62,34 @@ def read_chat_csv(spark: SparkSession, path: str, na_values: list[str] | None =
     return df
 
 
+# Timestamps in CSV files: microseconds and an explicit offset, so nothing is lost.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write UTF-8 CSV with a header, keeping surrounding white space in fields."""
+    """Write UTF-8 CSV with a header; '' is written as a quoted empty field, NULL as a bare one."""
     (
         df.write.mode("errorifexists")
         .option("header", True).option("escape", '"').option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .option("quoteAll", True)
+        .option("emptyValue", '""').option("nullValue", "")
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .csv(path)
     )
 
 
 def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read back a CSV written by ``write_csv``."""
+    """Read back a CSV written by ``write_csv``.
+
+    A bare empty field reads as NULL and a quoted one as ''; the NUL character
+    stands for the null text so that '' is not taken for it.
+    """
     return (
         spark.read.schema(schema).option("header", True).option("multiLine", True)
         .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", "").option("nullValue", "\u0000")
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .csv(path)
     )
 
