@@ -3,10 +3,11 @@
 Everything here is a native Spark expression (Java regular expressions run
 inside whole-stage code generation), so the text steps never leave the JVM.
 
-White space follows Unicode: ``(?U)\\s`` covers the Unicode White_Space
-property (tab, line feed, no-break spaces, U+0085, ...) and the class is
-widened with the information separators U+001C to U+001F, which chat exports
-treat as white space as well.
+White space is Unicode white space (tab, line feed, no-break spaces, U+0085,
+the U+2000 block, ...) plus the information separators U+001C to U+001F, which
+chat exports treat as white space as well.  It is spelled out as one explicit
+character class, which Java matches faster than its Unicode property classes.
+Word characters are letters, combining marks, decimal digits and underscore.
 """
 
 from __future__ import annotations
@@ -14,11 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Body of a character class matching one white-space character (use under (?U)).
-WS = r"\s\x1c-\x1f"
+# Body of a character class matching one white-space character.
+WS = r"\t\n\x0B\f\r\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
+# Body of a character class matching one word character.
+WORD = r"\p{L}\p{M}\p{Nd}_"
 
-NON_WS_RUN = rf"(?U)[^{WS}]+"
-WS_EDGES = rf"(?U)^[{WS}]+|[{WS}]+$"
+NON_WS_RUN = rf"[^{WS}]+"
+WS_EDGES = rf"^[{WS}]+|[{WS}]+$"
 
 # Letters kept by keep_alphabet: the Russian alphabet (with ё/Ё), ASCII letters and digits.
 RUSSIAN_LATIN_ALPHABET = "а-яА-ЯёЁa-zA-Z0-9"
@@ -40,17 +43,17 @@ def strip_tags(col: Column | str) -> Column:
 
 def strip_urls(col: Column | str) -> Column:
     """Delete ``http://`` or ``https://`` with the run of non-white-space after it."""
-    return F.regexp_replace(_c(col), rf"(?U)https?://[^{WS}]+", "")
+    return F.regexp_replace(_c(col), rf"https?://[^{WS}]+", "")
 
 
 def keep_alphabet(col: Column | str, alphabet: str = RUSSIAN_LATIN_ALPHABET) -> Column:
     """Delete every character outside ``alphabet`` and white space."""
-    return F.regexp_replace(_c(col), rf"(?U)[^{alphabet}{WS}]", "")
+    return F.regexp_replace(_c(col), rf"[^{alphabet}{WS}]", "")
 
 
 def strip_punctuation(col: Column | str) -> Column:
     """Delete characters that are neither Unicode word characters nor white space."""
-    return F.regexp_replace(_c(col), rf"(?U)[^\w{WS}]", "")
+    return F.regexp_replace(_c(col), rf"[^{WORD}{WS}]", "")
 
 
 def normalize_text(col: Column | str) -> Column:
@@ -70,7 +73,7 @@ def word_count(col: Column | str) -> Column:
 
 def word_tokens_min2(col: Column | str) -> Column:
     """Maximal runs of two or more Unicode word characters."""
-    return F.regexp_extract_all(_c(col), F.lit(r"(?U)\w{2,}"), 0)
+    return F.regexp_extract_all(_c(col), F.lit(rf"[{WORD}]{{2,}}"), 0)
 
 
 def html_escape(col: Column | str) -> Column:

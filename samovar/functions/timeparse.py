@@ -8,10 +8,10 @@ Accepted forms, after trimming white space:
 2. ``A/B/YYYY HH:MM`` or ``A/B/YYYY HH:MM:SS``, read month first when ``A`` is at
    most 12 and day first otherwise.
 
-Both forms are rewritten into one canonical text with an explicit offset and
-parsed by ``try_to_timestamp``, which rejects impossible dates and times.  The
-explicit offset makes the instant independent of the session time zone.
-Anything else gives NULL.
+Cheap character tests pick the one format each row can match, so every row is
+parsed once by ``try_to_timestamp``, which rejects impossible dates and times.
+Text without an offset gets an explicit ``Z``, which makes the instant
+independent of the session time zone.  Anything else gives NULL.
 """
 
 from __future__ import annotations
@@ -21,49 +21,31 @@ from pyspark.sql import functions as F
 
 from samovar.functions.text import trim_ws
 
-ISO_FORM = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})"
-    r"(?:\.([0-9]{1,6}))?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-)
-SLASH_FORM = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?$"
-CANONICAL_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
-
-
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
+# Accepted layouts, as Spark datetime patterns (a fraction of 1 to 6 digits is optional).
+ISO_T_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+ISO_SPACE_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"
+MONTH_FIRST_FORMAT = "MM/dd/yyyy HH:mm[:ss]XXX"
+DAY_FIRST_FORMAT = "dd/MM/yyyy HH:mm[:ss]XXX"
+OFFSET_AT_END = r"(?:Z|[+-][0-9]{2}:[0-9]{2})$"
 
 
 def parse_send_time(col: Column | str) -> Column:
     """Parse raw send-time text to a UTC ``timestamp``; NULL when it does not parse."""
     raw = F.col(col) if isinstance(col, str) else col
     s = trim_ws(raw)
-
-    def iso(i: int) -> Column:
-        return _group(s, ISO_FORM, i)
-
-    offset = F.when(iso(8).isin("", "Z"), F.lit("+00:00")).otherwise(iso(8))
-    iso_text = F.concat(
-        iso(1), F.lit("-"), iso(2), F.lit("-"), iso(3), F.lit(" "),
-        iso(4), F.lit(":"), iso(5), F.lit(":"), iso(6), F.lit("."),
-        F.rpad(iso(7), 6, "0"), offset,
-    )
-
-    def sl(i: int) -> Column:
-        return _group(s, SLASH_FORM, i)
-
-    first = sl(1).cast("int")
-    month = F.when(first <= 12, sl(1)).otherwise(sl(2))
-    day = F.when(first <= 12, sl(2)).otherwise(sl(1))
-    seconds = F.when(sl(6) == "", F.lit("00")).otherwise(sl(6))
-    slash_text = F.concat(
-        sl(3), F.lit("-"), F.lpad(month, 2, "0"), F.lit("-"), F.lpad(day, 2, "0"), F.lit(" "),
-        sl(4), F.lit(":"), sl(5), F.lit(":"), seconds, F.lit(".000000+00:00"),
-    )
-    canonical = (
-        F.when(s.rlike(ISO_FORM), iso_text)
-        .when(s.rlike(SLASH_FORM), slash_text)
+    iso_text = F.when(s.rlike(OFFSET_AT_END), s).otherwise(F.concat(s, F.lit("Z")))
+    iso = F.when(
+        F.substring(s, 11, 1) == "T", F.try_to_timestamp(iso_text, F.lit(ISO_T_FORMAT))
+    ).otherwise(F.try_to_timestamp(iso_text, F.lit(ISO_SPACE_FORMAT)))
+    slash_text = F.concat(s, F.lit("Z"))
+    first = F.substring(s, 1, 2).try_cast("int")
+    slash = F.when(
+        first <= 12, F.try_to_timestamp(slash_text, F.lit(MONTH_FIRST_FORMAT))
+    ).otherwise(F.try_to_timestamp(slash_text, F.lit(DAY_FIRST_FORMAT)))
+    return (
+        F.when(F.substring(s, 5, 1) == "-", iso)
+        .when(F.substring(s, 3, 1) == "/", slash)
     )
-    return F.try_to_timestamp(canonical, F.lit(CANONICAL_FORMAT))
 
 
 def shift_hours(col: Column | str, hours: int) -> Column:

@@ -45,10 +45,13 @@ def mentions(processed: DataFrame, entries: DataFrame) -> DataFrame:
     if max_k == 0:
         return processed.select("session_id", "author", F.lit(None).cast("int").alias("position"),
                                 F.lit(None).cast("string").alias("entity")).where(F.lit(False))
-    toks = T.tokens("content")
+    # Tokenise once into a column: the n-gram lambdas read it many times.
+    toks = F.col("_toks")
     grams = F.flatten(F.array(*[_ngrams(toks, k) for k in range(1, max_k + 1)]))
-    cands = processed.select("session_id", "author", F.explode(grams).alias("g")).select(
-        "session_id", "author", "g.pos", "g.k", "g.gram"
+    cands = (
+        processed.select("session_id", "author", T.tokens("content").alias("_toks"))
+        .select("session_id", "author", F.explode(grams).alias("g"))
+        .select("session_id", "author", "g.pos", "g.k", "g.gram")
     )
     table = broadcast_if_small(entries.withColumnRenamed("entity", "gram"))
     matched = cands.join(table, ["gram", "k"])

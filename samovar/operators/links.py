@@ -19,7 +19,7 @@ MAX_PAGE_BROADCAST_ROWS = 5_000_000
 
 
 def host_link_pattern(host: str = GIF_HOST) -> str:
-    return rf"(?U)https?://{host.replace('.', r'[.]')}/[^{T.WS}]+"
+    return rf"https?://{host.replace('.', r'[.]')}/[^{T.WS}]+"
 
 
 def link_messages(ingested: DataFrame, host: str = GIF_HOST) -> DataFrame:

@@ -12,27 +12,42 @@ from samovar.sources.tables import CHAT_COLUMNS
 MOSCOW_OFFSET_HOURS = 3
 
 
-def latest_per_id(raw_with_order: DataFrame, order_col: str = "row_order") -> DataFrame:
+def latest_per_id(raw_with_order: DataFrame, columns: list[str], order_col: str = "row_order") -> DataFrame:
     """Keep one row per message id: the one that comes last in table row order.
 
     Exact repeats carry identical values, so "last wins" also settles them.
-    ``max_by`` is a hash aggregate with a map-side partial step, so repeated ids
-    are folded before the shuffle and no per-id sort is needed.
+    ``max_by`` is an aggregate with a map-side partial step, so repeated ids
+    are folded before the shuffle and no per-id sort is needed.  Only
+    ``columns`` travel, so the scan reads just those.
     """
-    payload = F.struct(*[F.col(c) for c in CHAT_COLUMNS if c != "id"])
+    payload = F.struct(*[F.col(c) for c in columns])
     return (
         raw_with_order.groupBy("id")
         .agg(F.max_by(payload, F.col(order_col)).alias("m"))
-        .select("id", *[F.col(f"m.{c}").alias(c) for c in CHAT_COLUMNS if c != "id"])
+        .select("id", *[F.col(f"m.{c}").alias(c) for c in columns])
     )
 
 
-def ingest(raw_with_order: DataFrame) -> DataFrame:
-    """One current row per id with all export columns unchanged plus parsed ``ts``."""
-    current = latest_per_id(raw_with_order)
-    cols = [F.col(c) for c in CHAT_COLUMNS]
-    cols.insert(CHAT_COLUMNS.index("created_at") + 1, parse_send_time("created_at").alias("ts"))
-    return current.select(*cols)
+# Columns the chat analyses read; the other export columns are never needed there.
+ANALYSIS_COLUMNS = ["author", "content", "created_at"]
+
+
+def ingest(raw_with_order: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One current row per id with export columns unchanged plus parsed ``ts``.
+
+    ``columns`` limits the export columns kept (default: all of them).
+    """
+    keep = [c for c in (columns or CHAT_COLUMNS) if c != "id"]
+    current = latest_per_id(raw_with_order, keep)
+    cols = [F.col("id")] + [F.col(c) for c in keep]
+    if "created_at" in keep:
+        cols.append(parse_send_time("created_at").alias("ts"))
+    out = current.select(*cols)
+    if columns is None:
+        order = [c for c in CHAT_COLUMNS]
+        order.insert(order.index("created_at") + 1, "ts")
+        out = out.select(*order)
+    return out
 
 
 def clean_messages(ingested: DataFrame) -> DataFrame:

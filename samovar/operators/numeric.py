@@ -130,7 +130,7 @@ def dense_products(checks: DataFrame, sparse: DataFrame) -> DataFrame:
 # ---- quadratics -------------------------------------------------------------
 
 _NUM = r"([+-]?[0-9]+(?:[.][0-9]+)?)"
-COEFFICIENTS = rf"(?U)^{_NUM}[{T.WS}]+{_NUM}[{T.WS}]+{_NUM}$"
+COEFFICIENTS = rf"^{_NUM}[{T.WS}]+{_NUM}[{T.WS}]+{_NUM}$"
 EXACT = "decimal(30,10)"
 
 

@@ -28,7 +28,7 @@ VOCABULARY_SIZE = 1000
 def normalize_isbn(col: Column | str) -> Column:
     """Trim white space and double quotes, delete hyphens, upper-case; NULL when invalid."""
     c = F.col(col) if isinstance(col, str) else col
-    s = F.upper(F.replace(F.regexp_replace(c, rf'(?U)^[{T.WS}"]+|[{T.WS}"]+$', ""), F.lit("-"), F.lit("")))
+    s = F.upper(F.replace(F.regexp_replace(c, rf'^[{T.WS}"]+|[{T.WS}"]+$', ""), F.lit("-"), F.lit("")))
     return F.when(s.rlike(ISBN_PATTERN), s)
 
 

@@ -26,6 +26,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from samovar.functions.text import WORD
 from samovar.operators.ratings import MAX_RATING, MIN_RATING, global_index
 
 MAX_ITEM_FACTOR_ROWS = 5_000_000
@@ -169,7 +170,7 @@ def regression_pipeline(stop_words: list[str], reg: float = 0.1, vocab_size: int
             "SELECT *, CAST(year AS DOUBLE) AS year_d, CAST(n_ratings AS DOUBLE) AS n_d, "
             "COALESCE(title, '') AS title_s FROM __THIS__"
         )),
-        RegexTokenizer(inputCol="title_s", outputCol="title_tokens", pattern=r"(?U)\w{2,}", gaps=False),
+        RegexTokenizer(inputCol="title_s", outputCol="title_tokens", pattern=rf"[{WORD}]{{2,}}", gaps=False),
         StopWordsRemover(inputCol="title_tokens", outputCol="title_words", stopWords=stop_words),
         CountVectorizer(inputCol="title_words", outputCol="title_tf", vocabSize=vocab_size),
         IDF(inputCol="title_tf", outputCol="title_idf"),

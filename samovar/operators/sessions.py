@@ -49,31 +49,42 @@ def assign_sessions(
     """Label each message with ``session_id`` (id of its first message) and ``position``.
 
     Input columns: id, author, created_at, content.  Output adds session_id,
-    position (1-based) and chunk (NULL for messages that are sessions alone).
+    position (1-based) and chunk.
     """
-    timed, lone = _assign_parts(clean, max_gap_seconds, wrap_days, chunk_seconds)
-    return timed.unionByName(lone)
+    return _labelled(clean, max_gap_seconds, wrap_days, chunk_seconds)
 
 
-def _assign_parts(clean: DataFrame, max_gap_seconds: int, wrap_days: bool,
-                  chunk_seconds: int) -> tuple[DataFrame, DataFrame]:
-    """Labelled timed messages (still partitioned by author and chunk) and lone messages."""
+def _labelled(clean: DataFrame, max_gap_seconds: int, wrap_days: bool, chunk_seconds: int) -> DataFrame:
+    """Labelled messages, hash-partitioned by (author, chunk).
+
+    A message with NULL author or time is a session alone: it gets a negative
+    chunk of its own (timed chunks are non-negative), so it sits alone in its
+    window partition and needs no separate pass over the input.
+    """
     timed_rule = F.col("author").isNotNull() & F.col("created_at").isNotNull()
-    timed = (
-        clean.where(timed_rule)
-        .withColumn("us", F.unix_micros("created_at"))
-        .withColumn("chunk", F.floor(F.col("us") / F.lit(chunk_seconds * MICROS)))
+    us = F.unix_micros("created_at")
+    rows = (
+        clean.withColumn("us", F.when(timed_rule, us))
+        .withColumn(
+            "chunk",
+            F.when(timed_rule, F.floor(us / F.lit(chunk_seconds * MICROS))).otherwise(-F.col("id") - 1),
+        )
+        .withColumn("solo", ~F.coalesce(timed_rule, F.lit(False)))
     )
     w = Window.partitionBy("author", "chunk").orderBy("us", "id")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    timed = (
-        timed.withColumn("cont", _joins(F.col("us"), F.lag("us").over(w), max_gap_seconds, wrap_days))
+    rows = (
+        rows.withColumn(
+            "cont",
+            F.coalesce(_joins(F.col("us"), F.lag("us").over(w), max_gap_seconds, wrap_days), F.lit(False)),
+        )
         .withColumn("rn", F.row_number().over(w))
     )
-    timed = timed.withColumn("local_sid", F.last(F.when(~F.col("cont"), F.col("id")), True).over(upto))
-    timed = timed.withColumn("start_rn", F.last(F.when(~F.col("cont"), F.col("rn")), True).over(upto))
+    rows = rows.withColumn("local_sid", F.last(F.when(~F.col("cont"), F.col("id")), True).over(upto))
+    rows = rows.withColumn("start_rn", F.last(F.when(~F.col("cont"), F.col("rn")), True).over(upto))
 
-    chunks = timed.groupBy("author", "chunk").agg(
+    # One row per timed chunk, from the narrow columns only.
+    chunks = rows.where(~F.col("solo")).groupBy("author", "chunk").agg(
         F.min("us").alias("first_us"),
         F.max("us").alias("last_us"),
         F.min(F.struct("us", "id"))["id"].alias("first_id"),
@@ -82,7 +93,7 @@ def _assign_parts(clean: DataFrame, max_gap_seconds: int, wrap_days: bool,
     )
     cw = Window.partitionBy("author").orderBy("chunk")
     fresh = ~_joins(F.col("first_us"), F.lag("last_us").over(cw), max_gap_seconds, wrap_days)
-    chunks = chunks.withColumn("fresh", fresh)
+    chunks = chunks.withColumn("fresh", F.coalesce(fresh, F.lit(True)))
     token = F.coalesce(F.col("last_break_id"), F.when(F.col("fresh"), F.col("first_id")))
     chunks = chunks.withColumn("token", token)
     before = cw.rowsBetween(Window.unboundedPreceding, -1)
@@ -96,21 +107,14 @@ def _assign_parts(clean: DataFrame, max_gap_seconds: int, wrap_days: bool,
         "offset", F.when(F.col("fresh"), F.lit(0)).otherwise(F.lag("open_count").over(cw))
     ).select("author", "chunk", "first_id", "start_sid", "offset")
 
-    labelled = timed.join(chunks, ["author", "chunk"])
+    labelled = rows.join(chunks, ["author", "chunk"], "left")
     in_first = F.col("local_sid") == F.col("first_id")
-    labelled = labelled.select(
+    return labelled.select(
         "id", "author", "created_at", "content", "chunk",
         F.when(in_first, F.col("start_sid")).otherwise(F.col("local_sid")).alias("session_id"),
         (F.col("rn") - F.col("start_rn") + 1 + F.when(in_first, F.col("offset")).otherwise(0))
         .cast("int").alias("position"),
     )
-    lone = clean.where(~timed_rule | timed_rule.isNull()).select(
-        "id", "author", "created_at", "content",
-        F.lit(None).cast("long").alias("chunk"),
-        F.col("id").alias("session_id"),
-        F.lit(1).alias("position"),
-    )
-    return labelled, lone
 
 
 def _ordered_join(items: Column, value_field: str) -> Column:
@@ -118,15 +122,15 @@ def _ordered_join(items: Column, value_field: str) -> Column:
     return F.array_join(F.transform(F.array_sort(items), lambda x: x[value_field]), " ")
 
 
-def merge_sessions(timed: DataFrame, lone: DataFrame) -> DataFrame:
+def merge_sessions(labelled: DataFrame) -> DataFrame:
     """One row per session: content joined in time order, first/last time, sizes.
 
-    ``timed`` are labelled messages still partitioned by (author, chunk), so the
-    pieces form without a shuffle; ``lone`` messages are pieces already.
+    ``labelled`` rows are still partitioned by (author, chunk), so the pieces of
+    each session within a chunk form without a shuffle; only pieces move.
     Output: session_id, author, started_at, created_at, content, n_messages, n_words,
     where ``n_words`` is the number of maximal non-white-space runs in the content.
     """
-    pieces = timed.groupBy("author", "chunk", "session_id").agg(
+    pieces = labelled.groupBy("author", "chunk", "session_id").agg(
         F.min("created_at").alias("started_at"),
         F.max("created_at").alias("created_at"),
         F.count(F.lit(1)).alias("n_messages"),
@@ -134,15 +138,7 @@ def merge_sessions(timed: DataFrame, lone: DataFrame) -> DataFrame:
         F.min(F.struct("created_at", "id")).alias("first_key"),
         _ordered_join(F.collect_list(F.struct("created_at", "id", "content")), "content").alias("piece"),
     )
-    lone_pieces = lone.select(
-        "author", "chunk", "session_id",
-        F.col("created_at").alias("started_at"), "created_at",
-        F.lit(1).cast("long").alias("n_messages"),
-        F.size(T.tokens("content")).cast("long").alias("n_words"),
-        F.struct("created_at", "id").alias("first_key"),
-        F.col("content").alias("piece"),
-    )
-    return pieces.unionByName(lone_pieces).groupBy("author", "session_id").agg(
+    return pieces.groupBy("author", "session_id").agg(
         F.min("started_at").alias("started_at"),
         F.max("created_at").alias("created_at"),
         _ordered_join(F.collect_list(F.struct("first_key", "piece")), "piece").alias("content"),
@@ -158,7 +154,7 @@ def build_sessions(
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
 ) -> DataFrame:
     """All sessions, before the length filter."""
-    return merge_sessions(*_assign_parts(clean, max_gap_seconds, wrap_days, chunk_seconds))
+    return merge_sessions(_labelled(clean, max_gap_seconds, wrap_days, chunk_seconds))
 
 
 def keep_min_words(sessions: DataFrame, min_words: int = 4) -> DataFrame:

@@ -26,12 +26,13 @@ log = logging.getLogger(__name__)
 
 # ---- shared building blocks -------------------------------------------------
 
-def ingested(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.ingest(with_row_order(read_table(spark, data_dir, "chat_messages")))
+def ingested(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Current row per id; ``columns`` limits the export columns read and kept."""
+    return M.ingest(with_row_order(read_table(spark, data_dir, "chat_messages")), columns)
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.clean_messages(ingested(spark, data_dir))
+    return M.clean_messages(ingested(spark, data_dir, M.ANALYSIS_COLUMNS))
 
 
 def all_sessions(spark: SparkSession, data_dir: str, wrap_days: bool = False) -> DataFrame:
@@ -163,32 +164,32 @@ def author_polarity_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def unparsed_time_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine report, also written to its own table."""
     out = fresh_folder(spark, "unparsed_time_rows")
-    M.unparsed_times(ingested(spark, data_dir)).write.parquet(out)
+    M.unparsed_times(ingested(spark, data_dir, ["created_at"])).write.parquet(out)
     return spark.read.parquet(out)
 
 
 def parse_created_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.parsed_times(ingested(spark, data_dir))
+    return M.parsed_times(ingested(spark, data_dir, ["created_at"]))
 
 
 def moscow_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.moscow_hours(ingested(spark, data_dir))
+    return M.moscow_hours(ingested(spark, data_dir, ["created_at"]))
 
 
 def strip_tags_and_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.text_column_report(ingested(spark, data_dir), lambda c: T.strip_urls(T.strip_tags(c)))
+    return M.text_column_report(ingested(spark, data_dir, ["content"]), lambda c: T.strip_urls(T.strip_tags(c)))
 
 
 def keep_alphabet(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.text_column_report(ingested(spark, data_dir), T.keep_alphabet)
+    return M.text_column_report(ingested(spark, data_dir, ["content"]), T.keep_alphabet)
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.text_column_report(ingested(spark, data_dir), T.normalize_text)
+    return M.text_column_report(ingested(spark, data_dir, ["content"]), T.normalize_text)
 
 
 def message_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.message_word_counts(ingested(spark, data_dir))
+    return M.message_word_counts(ingested(spark, data_dir, ["content"]))
 
 
 def lexicon_words(spark: SparkSession, data_dir: str) -> DataFrame:

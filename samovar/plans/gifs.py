@@ -11,7 +11,7 @@ from samovar.sources.tables import read_table
 
 
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.first_link(G.link_messages(ingested(spark, data_dir)))
+    return G.first_link(G.link_messages(ingested(spark, data_dir, ["author", "content"])))
 
 
 def _images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def resolved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gif_link_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.link_messages(ingested(spark, data_dir))
+    return G.link_messages(ingested(spark, data_dir, ["author", "content"]))
 
 
 def first_gif_link(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ class ChatViews:
         staged.write.mode("overwrite").parquet(f"{self.landing}/run={run_id}")
 
         arrived = spark.read.parquet(self.landing).where(F.col("run") <= run_id).drop("run")
-        current = M.ingest(arrived)
+        current = M.ingest(arrived, M.ANALYSIS_COLUMNS)
         this_run = arrived.where(F.col("row_order.run") == run_id)
         replaced = arrived.where(F.col("row_order.run") < run_id).join(
             this_run.select("id").distinct(), "id", "left_semi"
