@@ -1,10 +1,11 @@
 """Table-scale numerics: matrix products, quadratic curves and sample moments.
 
-Matrix products run block-wise.  Entries are grouped into square blocks of
-side ``block`` (each block bounded to ``block * block`` cells), A's and B's
-blocks meet on their shared inner block index, each pair of blocks is
-multiplied with NumPy inside a task, and partial cells are summed across
-inner blocks.  Work per task is bounded by the block size, and no row is
+Matrix products run tile-wise.  Entries are grouped into square tiles of side
+``block`` (each bounded to ``block * block`` cells).  A's and B's tiles meet on
+their shared inner tile index, and the tile pairs of one output tile are
+multiplied and summed with NumPy in one grouped task (BLAS in float64 when the
+integer bound makes that exact, int64 otherwise).  A group holds one output
+tile's inputs, so work per task is bounded by the tile size, and no row is
 emitted per pair of matching cells.
 """
 
@@ -49,82 +50,103 @@ def pair_checks(shapes: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(entries: DataFrame, row_name: str, col_name: str, block: int) -> DataFrame:
+def _blocks(entries: DataFrame, row_name: str, col_name: str, prefix: str, block: int) -> DataFrame:
+    """Entries grouped into ``block`` x ``block`` tiles, with in-tile coordinates as arrays."""
     return entries.groupBy(
         "pair_id",
         F.floor(F.col("row_idx") / block).alias(row_name),
         F.floor(F.col("col_idx") / block).alias(col_name),
     ).agg(
-        F.collect_list((F.col("row_idx") % block).cast("int")).alias(f"{row_name}_r"),
-        F.collect_list((F.col("col_idx") % block).cast("int")).alias(f"{row_name}_c"),
-        F.collect_list(F.col("value")).alias(f"{row_name}_v"),
+        F.collect_list((F.col("row_idx") % block).cast("int")).alias(f"{prefix}_r"),
+        F.collect_list((F.col("col_idx") % block).cast("int")).alias(f"{prefix}_c"),
+        F.collect_list(F.col("value")).alias(f"{prefix}_v"),
     )
 
 
-def _multiply_blocks(block: int):
-    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            out = []
-            for row in part.itertuples(index=False):
-                a = np.zeros((block, block), dtype=np.int64)
-                b = np.zeros((block, block), dtype=np.int64)
-                np.add.at(a, (np.asarray(row.bi_r), np.asarray(row.bi_c)), np.asarray(row.bi_v, dtype=np.int64))
-                np.add.at(b, (np.asarray(row.bt_r), np.asarray(row.bt_c)), np.asarray(row.bt_v, dtype=np.int64))
-                prod = a @ b
-                i, j = np.nonzero(prod)
-                if len(i):
-                    out.append(pd.DataFrame({
-                        "pair_id": row.pair_id,
-                        "row_idx": i.astype(np.int64) + row.bi * block,
-                        "col_idx": j.astype(np.int64) + row.bj * block,
-                        "value": prod[i, j],
-                    }))
-            if out:
-                yield pd.concat(out, ignore_index=True)
+# Largest integer a float64 holds exactly; block sums below it are computed with BLAS.
+EXACT_FLOAT_LIMIT = 2 ** 53
+
+BLOCK_SCHEMA = "pair_id long, row_idx long, col_idx long, value long"
+
+
+def _block_sums(block: int, dense: bool):
+    """Sum the tile products of one output tile and emit its cells (non-zero only unless dense)."""
+
+    def tile(r, c, v):
+        t = np.zeros((block, block), dtype=np.int64)
+        if r is not None and len(r):
+            np.add.at(t, (np.asarray(r), np.asarray(c)), np.asarray(v, dtype=np.int64))
+        return t
+
+    def run(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
+        pair_id, bi, bj = (int(x) for x in key)
+        total = np.zeros((block, block), dtype=np.int64)
+        for row in part.itertuples(index=False):
+            if row.a_r is None or row.b_r is None or not len(row.a_r) or not len(row.b_r):
+                continue
+            a, b = tile(row.a_r, row.a_c, row.a_v), tile(row.b_r, row.b_c, row.b_v)
+            bound = float(np.abs(a).max()) * float(np.abs(b).max()) * block
+            if bound < EXACT_FLOAT_LIMIT:
+                total += np.rint(a.astype(np.float64) @ b.astype(np.float64)).astype(np.int64)
+            else:
+                total += a @ b
+        rows_in, cols_in = int(part["rows_in"].iloc[0]), int(part["cols_in"].iloc[0])
+        view = total[:rows_in, :cols_in]
+        if dense:
+            i, j = np.indices(view.shape)
+            i, j = i.ravel(), j.ravel()
+        else:
+            i, j = np.nonzero(view)
+        return pd.DataFrame({
+            "pair_id": np.full(len(i), pair_id, dtype=np.int64),
+            "row_idx": i.astype(np.int64) + bi * block,
+            "col_idx": j.astype(np.int64) + bj * block,
+            "value": view[i, j].astype(np.int64),
+        })
 
     return run
 
 
-def sparse_products(checks: DataFrame, shapes: DataFrame, entries: DataFrame,
-                    block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Non-zero cells of A x B for every pair whose checks are 'ok'; exact integers."""
-    ok = broadcast_if_small(checks.where(F.col("status") == "ok").select("pair_id"))
+def _products(checks: DataFrame, shapes: DataFrame, entries: DataFrame, block: int, dense: bool) -> DataFrame:
+    ok = broadcast_if_small(checks.where(F.col("status") == "ok").select("pair_id", "n_rows", "n_cols"))
     sides = broadcast_if_small(shapes.select("matrix_id", "pair_id", "side"))
     cells = (
         entries.where(F.col("value").isNotNull() & (F.col("value") != 0))
         .join(sides, "matrix_id")
-        .join(ok, "pair_id", "left_semi")
+        .join(ok.select("pair_id"), "pair_id", "left_semi")
     )
-    a = _blocks(cells.where(F.col("side") == "A"), "bi", "bk", block)
-    b = _blocks(cells.where(F.col("side") == "B"), "bt", "bj", block)
+    a = _blocks(cells.where(F.col("side") == "A"), "bi", "bk", "a", block)
+    b = _blocks(cells.where(F.col("side") == "B"), "bt", "bj", "b", block)
     pairs = a.join(b, (a["pair_id"] == b["pair_id"]) & (a["bk"] == b["bt"])).select(
-        a["pair_id"], "bi", "bj", "bi_r", "bi_c", "bi_v", "bt_r", "bt_c", "bt_v"
-    )
-    partial = pairs.mapInPandas(
-        _multiply_blocks(block), "pair_id long, row_idx long, col_idx long, value long"
-    )
-    return (
-        partial.groupBy("pair_id", "row_idx", "col_idx")
-        .agg(F.sum("value").alias("value"))
-        .where(F.col("value") != 0)
+        a["pair_id"], "bi", "bj", "a_r", "a_c", "a_v", "b_r", "b_c", "b_v"
     )
+    if dense:
+        # Every output tile of every valid product, so tiles with no entries still emit zeros.
+        tiles = ok.where((F.col("n_rows") > 0) & (F.col("n_cols") > 0)).select(
+            "pair_id",
+            F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n_rows") - 1) / block))).alias("bi"),
+            "n_cols",
+        ).select("pair_id", "bi", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n_cols") - 1) / block)))
+                 .alias("bj"))
+        pairs = pairs.unionByName(tiles, allowMissingColumns=True)
+    shaped = pairs.join(ok, "pair_id").select(
+        "*",
+        F.least(F.lit(block), F.col("n_rows") - F.col("bi") * block).alias("rows_in"),
+        F.least(F.lit(block), F.col("n_cols") - F.col("bj") * block).alias("cols_in"),
+    ).drop("n_rows", "n_cols")
+    return shaped.groupBy("pair_id", "bi", "bj").applyInPandas(_block_sums(block, dense), BLOCK_SCHEMA)
 
 
-def dense_products(checks: DataFrame, sparse: DataFrame) -> DataFrame:
-    """Every cell of each valid product's shape, zeros included.
+def sparse_products(checks: DataFrame, shapes: DataFrame, entries: DataFrame,
+                    block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Non-zero cells of A x B for every pair whose checks are 'ok'; exact integers."""
+    return _products(checks, shapes, entries, block, dense=False)
 
-    Output rows are generated one product row at a time and spread over tasks
-    before the columns are generated, so no task builds a whole matrix.
-    """
-    ok = checks.where(F.col("status") == "ok")
-    rows = ok.select("pair_id", "n_cols", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_rows") - 1))
-                     .alias("row_idx")).where(F.col("n_cols") > 0)
-    grid = rows.repartition("pair_id", "row_idx").select(
-        "pair_id", "row_idx", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_cols") - 1)).alias("col_idx")
-    )
-    return grid.join(sparse, ["pair_id", "row_idx", "col_idx"], "left").select(
-        "pair_id", "row_idx", "col_idx", F.coalesce("value", F.lit(0).cast("long")).alias("value")
-    )
+
+def dense_products(checks: DataFrame, shapes: DataFrame, entries: DataFrame,
+                   block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Every cell of each valid product's shape, zeros included, one output tile per task group."""
+    return _products(checks, shapes, entries, block, dense=True)
 
 
 # ---- quadratics -------------------------------------------------------------

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from samovar.operators import ratings as R
 from samovar.operators import recommend as M
-from samovar.sources.files import fresh_folder
+from samovar.sources.files import fresh_folder, materialize
 from samovar.sources.tables import read_table, with_row_order
 
 FACTORIZATION_MAE_LIMIT = 1.3
@@ -81,15 +81,14 @@ def regression_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- models -----------------------------------------------------------------
 
 def _factorization_split(spark: SparkSession, data_dir: str):
-    clean = clean_ratings(spark, data_dir).select("user_id", "isbn", "rating")
-    side = R.split_side("user_id", "isbn")
-    return clean.where(side == "train"), clean.where(side == "test")
+    side = R.split_side("user_id", "isbn").alias("_side")
+    clean = materialize(clean_ratings(spark, data_dir).select("user_id", "isbn", "rating", side))
+    return clean.where("_side = 'train'").drop("_side"), clean.where("_side = 'test'").drop("_side")
 
 
 def _regression_split(spark: SparkSession, data_dir: str):
-    books = books_with_targets(spark, data_dir)
-    side = R.split_side("isbn")
-    return books.where(side == "train"), books.where(side == "test")
+    books = materialize(books_with_targets(spark, data_dir).withColumn("_side", R.split_side("isbn")))
+    return books.where("_side = 'train'").drop("_side"), books.where("_side = 'test'").drop("_side")
 
 
 def _stop_list(spark: SparkSession, data_dir: str) -> list[str]:

@@ -25,8 +25,7 @@ def matrix_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_matrix_products(spark: SparkSession, data_dir: str) -> DataFrame:
     shapes, entries = _mats(spark, data_dir)
-    checks = N.pair_checks(shapes, entries)
-    return N.dense_products(checks, N.sparse_products(checks, shapes, entries))
+    return N.dense_products(N.pair_checks(shapes, entries), shapes, entries)
 
 
 def curve_intersections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,17 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from that copy.
+
+    For inputs read many times (every stage of an estimator reads its training
+    rows), this cuts the lineage so the upstream joins run once; the copy lives
+    in shared storage, so it survives the loss of any executor.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder path for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"

@@ -95,3 +95,22 @@ def test_polarity_labels_and_shares(spark, data_dir):
     assert {a: c.n_positive + c.n_neutral + c.n_negative for a, c in cross.items()} == sessions
     for r in chat.author_polarity_shares(spark, data_dir).collect():
         assert abs(r.share_positive + r.share_neutral + r.share_negative - 1.0) < 1e-9
+
+
+def test_author_summary_matches_its_parts(spark, data_dir):
+    from samovar.plans import gifs, summary
+
+    rows = {r.author: r for r in summary.author_summary(spark, data_dir).collect()}
+    msgs = {r.author: r["count"] for r in chat.cleaned(spark, data_dir).where("author is not null")
+            .groupBy("author").count().collect()}
+    assert {a: r.n_messages for a, r in rows.items()} == msgs
+    usage = {r.author: r for r in chat.author_lexicon_usage(spark, data_dir).collect()}
+    images = {r.author: r.n_images for r in gifs.distinct_gifs_per_author(spark, data_dir).collect()}
+    hours = {}
+    for r in chat.author_hourly_activity(spark, data_dir).collect():
+        hours.setdefault(r.author, []).append((-r.sessions, r.hour))
+    for a, r in rows.items():
+        assert r.n_hits == (usage[a].total_hits if a in usage else 0)
+        assert r.n_words == (usage[a].total_words if a in usage else 0)
+        assert r.n_images == images.get(a, 0)
+        assert r.peak_hour == (min(hours[a])[1] if a in hours else None)

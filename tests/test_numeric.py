@@ -41,8 +41,10 @@ def test_worked_products(spark, block):
     checks = {r.pair_id: r for r in N.pair_checks(shapes, entries).collect()}
     assert checks[2].status == "inner_mismatch"
     assert all(checks[p].status == "ok" for p in (1, 3, 4, 5, 6))
-    dense = N.dense_products(N.pair_checks(shapes, entries), N.sparse_products(
-        N.pair_checks(shapes, entries), shapes, entries, block=block)).collect()
+    dense = N.dense_products(N.pair_checks(shapes, entries), shapes, entries, block=block).collect()
+    sparse = N.sparse_products(N.pair_checks(shapes, entries), shapes, entries, block=block).collect()
+    assert {(r.pair_id, r.row_idx, r.col_idx, r.value) for r in dense if r.value != 0} == {
+        (r.pair_id, r.row_idx, r.col_idx, r.value) for r in sparse}
     got = {}
     for r in dense:
         got.setdefault(r.pair_id, {})[(r.row_idx, r.col_idx)] = r.value
