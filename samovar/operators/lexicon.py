@@ -21,9 +21,19 @@ MAX_BROADCAST_ROWS = 2_000_000
 EXTRA_RUSSIAN_STOP_WORDS = ["чё", "че"]
 
 
+_checked_rows: dict[int, int] = {}
+
+
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``table`` for broadcast when its checked row count is at most ``max_rows``."""
-    return F.broadcast(table) if table.count() <= max_rows else table
+    """Mark ``table`` for broadcast when its checked row count is at most ``max_rows``.
+
+    The count is one small job per distinct lookup plan and is remembered by the
+    plan's semantic hash, so jobs that share a lookup table check it once.
+    """
+    key = table.semanticHash()
+    if key not in _checked_rows:
+        _checked_rows[key] = table.count()
+    return F.broadcast(table) if _checked_rows[key] <= max_rows else table
 
 
 def lexicon_words(word_lists: DataFrame) -> DataFrame:

@@ -53,6 +53,7 @@ def test_processed_sessions_match_python(spark, data_dir):
 
 
 def test_remove_stopwords_keeps_order_and_repeats(spark):
+    # Made-up messages for the test.
     msgs = spark.createDataFrame([(1, "И кот, и КОТ и пёс!"), (2, "и"), (3, "")], "id long, content string")
     stops = spark.createDataFrame([("и",)], "word string")
     got = {r.id: r.text for r in P.remove_stopwords(msgs, stops).collect()}

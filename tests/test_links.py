@@ -35,6 +35,7 @@ def parse(page):
     return p.found
 
 
+# Made-up pages for the test, in the odd forms real pages take.
 ODD_PAGES = [
     '<meta content=\'https://i.example/a.gif?x=1&amp;y=2\' property=\'og:image\'/>',
     '<META PROPERTY="og:image" CONTENT="https://i.example/b.gif">',

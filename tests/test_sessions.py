@@ -50,6 +50,7 @@ def t(seconds):
     return dt.datetime(2024, 1, 1) + dt.timedelta(seconds=seconds)
 
 
+# Made-up messages for the test, placed on the gap boundaries.
 EDGE_ROWS = [
     (1, "a", t(0), "x"),
     (2, "a", t(1200.9), "x"),              # 1200.9 s joins
