@@ -18,7 +18,7 @@ from samovar.operators import lexicon as L
 from samovar.operators import messages as M
 from samovar.operators import processing as P
 from samovar.operators import sessions as S
-from samovar.sources.files import fresh_folder, read_csv_table, write_csv
+from samovar.sources.files import fresh_folder, read_chat_csv, read_csv_table, write_csv
 from samovar.sources.tables import read_table, with_row_order
 
 log = logging.getLogger(__name__)
@@ -78,6 +78,11 @@ def ingest_chat_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+def ingest_csv_export(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The ingest job for an export delivered as CSV files: one current row per id."""
+    return M.ingest(read_chat_csv(spark, csv_path))
+
+
 def clean_chat_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned(spark, data_dir)
 
