@@ -67,13 +67,6 @@ def explode_tokens(df: DataFrame, tokens_col: str, keys: list[str]) -> DataFrame
     return df.select(*keys, F.posexplode_outer(tokens_col).alias("pos", "tok"))
 
 
-def regroup_tokens(df: DataFrame, keys: list[str], keep: F.Column, value: str = "tok") -> DataFrame:
-    """Join kept tokens back per key in position order with one space; '' when none is kept."""
-    item = F.when(keep & F.col(value).isNotNull(), F.struct("pos", F.col(value).alias("v")))
-    joined = F.array_join(F.transform(F.array_sort(F.collect_list(item)), lambda x: x["v"]), " ")
-    return df.groupBy(*keys).agg(joined.alias("text"))
-
-
 def count_listed_tokens(df: DataFrame, keys: list[str], tokens_col: str, words: DataFrame,
                         labels: dict[str, str]) -> DataFrame:
     """Per key, the number of tokens found in each word list, as ``labels[list] -> column``.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,10 +50,6 @@ def fresh_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 # Timestamps in CSV files: microseconds and an explicit offset, so nothing is lost.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -114,14 +109,14 @@ def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def read_word_file(spark: SparkSession, path: str, list_name: str) -> DataFrame:
-    """Read a UTF-8 word-per-line file as ``(list_name, word)`` rows."""
+    """Read a UTF-8 word-per-line file as ``(list_name, word)`` rows.
+
+    Lines are trimmed of white space and lower-cased; blanks and repeats go.
+    A byte-order mark at the very start of the file is dropped by the reader.
+    """
     lines = spark.read.text(path)
     return (
         lines.select(F.lit(list_name).alias("list_name"), F.lower(trim_ws("value")).alias("word"))
         .where(F.col("word") != "")
         .distinct()
     )
-
-
-def local_folder_exists(path: str) -> bool:
-    return is_local_path(path) and os.path.isdir(path.removeprefix("file:"))

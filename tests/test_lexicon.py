@@ -115,3 +115,14 @@ def test_author_summary_matches_its_parts(spark, data_dir):
         assert r.n_words == (usage[a].total_words if a in usage else 0)
         assert r.n_images == images.get(a, 0)
         assert r.peak_hour == (min(hours[a])[1] if a in hours else None)
+
+
+def test_word_file_reader_trims_and_folds(spark, tmp_path):
+    from samovar.sources.files import read_word_file
+
+    # Made-up word file for the test: a byte-order mark, CR line ends, tabs, blanks, repeats.
+    path = tmp_path / "words.txt"
+    path.write_bytes("\ufeffёлки\r\n  Хрен\t\r\n\r\nхрен\n  \nfoo".encode("utf-8"))
+    got = {(r.list_name, r.word) for r in read_word_file(spark, str(path), "obscene").collect()}
+    # A byte-order mark that starts the file is an encoding mark, not part of the first word.
+    assert got == {("obscene", "ёлки"), ("obscene", "хрен"), ("obscene", "foo")}
