@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from samovar.functions import text as T
-from samovar.operators.processing import label_of
+from samovar.operators.processing import label_of, polarity_crosstab, polarity_shares
 
 MAX_MODEL_TOKENS = 512
 MAX_LEXICON_WORDS = 1_000_000
@@ -80,6 +80,4 @@ def classify_sentiment(processed: DataFrame, model_factory: Callable[[], object]
 
 def sentiment_shares(labelled: DataFrame) -> DataFrame:
     """Share of each author's sessions per label."""
-    from samovar.operators.processing import polarity_crosstab, polarity_shares
-
     return polarity_shares(polarity_crosstab(labelled))

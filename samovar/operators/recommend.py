@@ -23,7 +23,7 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samovar.functions.text import WORD
@@ -194,7 +194,3 @@ def predictions_only(model: PipelineModel, books: DataFrame) -> DataFrame:
 def constant_error(train: DataFrame, test: DataFrame, label: str) -> float:
     mean = train.agg(F.avg(label)).first()[0]
     return test.agg(F.avg(F.abs(F.col(label) - F.lit(mean)))).first()[0]
-
-
-def ranked(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
-    return df.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)))

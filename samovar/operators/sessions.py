@@ -84,12 +84,17 @@ def _labelled(clean: DataFrame, max_gap_seconds: int, wrap_days: bool, chunk_sec
     rows = rows.withColumn("start_rn", F.last(F.when(~F.col("cont"), F.col("rn")), True).over(upto))
 
     # One row per timed chunk, from the narrow columns only.
+    # Rows are numbered in time order within the chunk, so plain numeric
+    # aggregates (hash-aggregated, no sort) give the first row and the start of
+    # the last local session.
     chunks = rows.where(~F.col("solo")).groupBy("author", "chunk").agg(
         F.min("us").alias("first_us"),
         F.max("us").alias("last_us"),
-        F.min(F.struct("us", "id"))["id"].alias("first_id"),
-        F.max(F.when(~F.col("cont") & (F.col("rn") > 1), F.struct("us", "id")))["id"].alias("last_break_id"),
+        F.max(F.when(F.col("rn") == 1, F.col("id"))).alias("first_id"),
+        F.max_by("local_sid", "rn").alias("last_sid"),
         (F.count(F.lit(1)) - F.max("start_rn") + 1).alias("n_last"),
+    ).withColumn(
+        "last_break_id", F.when(F.col("last_sid") != F.col("first_id"), F.col("last_sid"))
     )
     cw = Window.partitionBy("author").orderBy("chunk")
     fresh = ~_joins(F.col("first_us"), F.lag("last_us").over(cw), max_gap_seconds, wrap_days)

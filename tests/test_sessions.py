@@ -145,3 +145,11 @@ def test_hourly_activity_sums_to_timed_sessions(spark, data_dir):
     timed = chat.processed(spark, data_dir).where("author is not null and created_at is not null").count()
     assert total == timed
     assert hours.where("hour < 0 or hour > 23").count() == 0
+
+
+def test_sessions_do_not_depend_on_partitioning(spark, data_dir):
+    clean = chat.cleaned(spark, data_dir)
+    base = S.build_sessions(clean).select("session_id", "content", "n_messages").collect()
+    for parts in (1, 13):
+        again = S.build_sessions(clean.repartition(parts)).select("session_id", "content", "n_messages").collect()
+        assert sorted(map(tuple, again)) == sorted(map(tuple, base))
