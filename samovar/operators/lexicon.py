@@ -2,7 +2,7 @@
 
 Lookups are joins: a message's tokens are exploded with their positions,
 joined to the word table and regrouped by the row's key.  The word table is
-broadcast only after its row count is checked against ``max_broadcast_rows``;
+broadcast only after its row count is checked against ``max_rows``;
 a larger dictionary takes a shuffle join, where adaptive execution splits
 skewed (very common) tokens.  When the input is already hash-partitioned on
 its key (as sessions are after merging), the regroup needs no new shuffle.
