@@ -9,11 +9,16 @@ left to right.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from samovar.functions import text as T
 from samovar.operators.lexicon import broadcast_if_small, lexicon_words
+from samovar.sources.files import materialize
 
 
 def gazetteer_entries(word_lists: DataFrame, list_name: str = "entity") -> DataFrame:
@@ -109,16 +114,51 @@ def cloud_weights(top: DataFrame) -> DataFrame:
     return top.select("author", "entity", (F.col("n_mentions") / F.max("n_mentions").over(w)).alias("weight"))
 
 
+def _frequent_items(k: int):
+    """Per-partition frequent-item summary with at most ``k`` counters.
+
+    Each Arrow batch is counted exactly, then merged into the running
+    summary; when more than ``k`` items remain, the (k+1)-th largest count is
+    subtracted from all and non-positive counters are dropped.  Any item
+    holding more than 1/(k+1) of the partition's rows survives.  The last row
+    carries the partition's row count under a NULL item.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            total += len(batch)
+            counters = counters.add(batch["entity"].value_counts(), fill_value=0)
+            if len(counters) > k:
+                counters = counters - counters.nlargest(k + 1).iloc[-1]
+                counters = counters[counters > 0]
+        items = [str(e) for e in counters.index]
+        yield pd.DataFrame({
+            "entity": items + [None],
+            "n": [int(c) for c in counters.to_numpy()] + [total],
+        })
+
+    return run
+
+
 def heavy_hitters(found: DataFrame, share: float = 0.01) -> DataFrame:
-    """Entities with at least ``share`` of all mentions.
+    """Entities with at least ``share`` of all mentions, in bounded memory.
 
-    Counting is a hash aggregate with map-side partial counts, so each task
-    holds one counter per distinct entity it sees and spills beyond memory;
-    the total is one number.  The counts listed are exact, which is within
-    any relative error bound.
+    Pass one keeps at most ``k = ceil(2 / share)`` counters per task.  An
+    entity with ``share`` of all mentions has at least that share in some
+    partition, which is more than 1/(k+1) of it, so it survives that
+    partition's summary.  The candidates (at most ``k`` per partition) are
+    then counted exactly in pass two, so every count listed is exact.
     """
-    counts = entity_counts(found)
-    total = found.count()
-    return counts.where(F.col("n_mentions") >= F.lit(share * total)).select(
+    k = int(math.ceil(2 / share))
+    summary = materialize(
+        found.select("entity").where(F.col("entity").isNotNull())
+        .mapInPandas(_frequent_items(k), "entity string, n long")
+    )
+    total = summary.where(F.col("entity").isNull()).agg(F.sum("n")).first()[0] or 0
+    candidates = broadcast_if_small(summary.where(F.col("entity").isNotNull()).select("entity").distinct())
+    exact = entity_counts(found.join(candidates, "entity", "left_semi"))
+    return exact.where(F.col("n_mentions") >= F.lit(share * total)).select(
         "entity", F.col("n_mentions").cast("double").alias("n_mentions_est")
     )

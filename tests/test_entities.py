@@ -66,3 +66,11 @@ def test_model_sentiment_runs_in_batches(spark, data_dir):
     assert labelled.where("sentiment not in (0, 1, 2)").count() == 0
     shares = nlp.author_sentiment_shares(spark, data_dir).collect()
     assert all(abs(r.share_positive + r.share_neutral + r.share_negative - 1) < 1e-9 for r in shares)
+
+
+def test_heavy_hitters_bounded_summary(spark):
+    # Made-up mentions for the test: one item with 40%, one with 1.5%, a long tail of singletons.
+    rows = [("hot",)] * 400 + [("warm",)] * 15 + [(f"tail{i}",) for i in range(585)]
+    found = spark.createDataFrame(rows, "entity string").repartition(7)
+    got = {r.entity: r.n_mentions_est for r in E.heavy_hitters(found, 0.01).collect()}
+    assert got == {"hot": 400.0, "warm": 15.0}
