@@ -93,10 +93,12 @@ def entity_lists(processed: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def entity_counts(found: DataFrame) -> DataFrame:
+    """Mentions per entity."""
     return found.groupBy("entity").agg(F.count(F.lit(1)).alias("n_mentions"))
 
 
 def top_entities(found: DataFrame, n: int = 20) -> DataFrame:
+    """Each non-NULL author's ``n`` most mentioned entities, ties by entity."""
     counts = found.where(F.col("author").isNotNull()).groupBy("author", "entity").agg(
         F.count(F.lit(1)).alias("n_mentions")
     )

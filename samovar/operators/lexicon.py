@@ -51,6 +51,7 @@ def word_list(word_lists: DataFrame, *names: str) -> DataFrame:
 
 
 def stop_word_set(word_lists: DataFrame, list_name: str = "stop", extra=EXTRA_RUSSIAN_STOP_WORDS) -> DataFrame:
+    """Words of ``list_name`` as in ``lexicon_words`` plus ``extra`` spellings."""
     base = word_list(word_lists, list_name)
     spark = word_lists.sparkSession
     more = spark.createDataFrame([(w,) for w in extra], "word string")

@@ -19,6 +19,7 @@ MAX_PAGE_BROADCAST_ROWS = 5_000_000
 
 
 def host_link_pattern(host: str = GIF_HOST) -> str:
+    """Regex for an http(s) link to ``host`` with its non-white-space path."""
     return rf"https?://{host.replace('.', r'[.]')}/[^{T.WS}]+"
 
 
@@ -106,10 +107,12 @@ def resolution_stats(links: DataFrame, images: DataFrame) -> DataFrame:
 
 
 def image_counts(resolved: DataFrame) -> DataFrame:
+    """Posts per (author, image)."""
     return resolved.groupBy("author", "image_url").agg(F.count(F.lit(1)).alias("n_posts"))
 
 
 def distinct_images(resolved: DataFrame) -> DataFrame:
+    """Distinct images per author."""
     return resolved.groupBy("author").agg(F.count_distinct("image_url").alias("n_images"))
 
 
@@ -130,6 +133,7 @@ def top_images(counts: DataFrame, n: int = 20) -> DataFrame:
 
 
 def image_tag(url: Column) -> Column:
+    """``<img>`` markup for a URL, escaped."""
     return F.concat(F.lit('<img src="'), T.html_escape(url), F.lit('" width="700">'))
 
 

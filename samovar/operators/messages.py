@@ -78,10 +78,12 @@ def unparsed_times(ingested: DataFrame) -> DataFrame:
 
 
 def parsed_times(ingested: DataFrame) -> DataFrame:
+    """Raw send time, parsed timestamp and a parsed flag per message."""
     return ingested.select("id", "created_at", "ts", F.col("ts").isNotNull().alias("parsed"))
 
 
 def moscow_hours(ingested: DataFrame) -> DataFrame:
+    """Moscow local time and hour of day per message."""
     local = shift_hours("ts", MOSCOW_OFFSET_HOURS)
     return ingested.select("id", local.alias("local_time"), utc_hour(local).alias("hour"))
 
@@ -92,4 +94,5 @@ def text_column_report(ingested: DataFrame, expr) -> DataFrame:
 
 
 def message_word_counts(ingested: DataFrame) -> DataFrame:
+    """Whitespace-separated words per message; NULL content gives NULL."""
     return ingested.select("id", T.word_count("content").alias("n_words"))

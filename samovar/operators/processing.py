@@ -122,6 +122,7 @@ def polarity_crosstab(labelled: DataFrame) -> DataFrame:
 
 
 def polarity_shares(crosstab: DataFrame) -> DataFrame:
+    """Each label count over the author's total."""
     total = F.col("n_positive") + F.col("n_neutral") + F.col("n_negative")
     return crosstab.select(
         "author",

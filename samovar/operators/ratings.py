@@ -107,10 +107,12 @@ def normalize_titles(books: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 
 def english_stop_words(word_lists: DataFrame) -> DataFrame:
+    """Words of the English stop list."""
     return lexicon_words(word_lists.where(F.col("list_name") == "stop_en")).select("word")
 
 
 def book_stats(clean: DataFrame) -> DataFrame:
+    """Mean rating and rater count per isbn."""
     return clean.groupBy("isbn").agg(F.avg("rating").alias("mean_rating"), F.count(F.lit(1)).alias("n_ratings"))
 
 
@@ -120,6 +122,7 @@ def ratings_as_means(clean: DataFrame, stats: DataFrame) -> DataFrame:
 
 
 def books_with_targets(books: DataFrame, stats: DataFrame) -> DataFrame:
+    """Inner match of books and their rating statistics."""
     return books.join(stats, "isbn").select(
         "isbn", "title", "author", "publisher", "year", "n_ratings", F.col("mean_rating").alias("y")
     )
@@ -136,6 +139,7 @@ def split_side(*key_cols: str, seed: int = SPLIT_SEED, test_percent: int = TEST_
 
 
 def rating_split(clean: DataFrame) -> DataFrame:
+    """Key columns with the split side of each clean rating."""
     return clean.select("user_id", "isbn", split_side("user_id", "isbn").alias("split"))
 
 

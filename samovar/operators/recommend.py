@@ -33,10 +33,12 @@ MAX_ITEM_FACTOR_ROWS = 5_000_000
 
 
 def clip(c: Column, lo: float = MIN_RATING, hi: float = MAX_RATING) -> Column:
+    """Clip to the rating scale."""
     return F.least(F.greatest(c, F.lit(float(lo))), F.lit(float(hi)))
 
 
 def mean_absolute_error(scored: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
+    """Mean absolute error and row count of scored rows."""
     return scored.agg(F.avg(F.abs(F.col(label) - F.col(prediction))).alias("mae"), F.count(F.lit(1)).alias("n"))
 
 
@@ -188,9 +190,11 @@ def regression_pipeline(stop_words: list[str], reg: float = 0.1, vocab_size: int
 
 
 def predictions_only(model: PipelineModel, books: DataFrame) -> DataFrame:
+    """isbn, target and prediction from a fitted regression pipeline."""
     return model.transform(books).select("isbn", F.col("y").cast("double"), F.col("prediction").cast("double"))
 
 
 def constant_error(train: DataFrame, test: DataFrame, label: str) -> float:
+    """Error of predicting the training mean of ``label`` for every test row."""
     mean = train.agg(F.avg(label)).first()[0]
     return test.agg(F.avg(F.abs(F.col(label) - F.lit(mean)))).first()[0]

@@ -163,6 +163,7 @@ def build_sessions(
 
 
 def keep_min_words(sessions: DataFrame, min_words: int = 4) -> DataFrame:
+    """Sessions with at least ``min_words`` words."""
     return sessions.where(F.col("n_words") >= min_words)
 
 

@@ -20,50 +20,61 @@ REGRESSION_MAE_LIMIT = 1.5
 # ---- preparation ------------------------------------------------------------
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explicit ratings per (user, normalised isbn): mean rating and row count."""
     return R.clean_ratings(read_table(spark, data_dir, "book_ratings"))
 
 
 def clean_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One catalogue row per normalised isbn with trimmed text and valid years."""
     return R.clean_books(with_row_order(read_table(spark, data_dir, "book_catalog")))
 
 
 def rating_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rating rows per cleaning outcome; they add up to the raw table."""
     return R.cleaning_audit(read_table(spark, data_dir, "book_ratings"))
 
 
 def normalize_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles as lower-cased word tokens without punctuation or English stop words."""
     stops = R.english_stop_words(read_table(spark, data_dir, "word_lists"))
     return R.normalize_titles(clean_books(spark, data_dir), stops)
 
 
 def book_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean clean rating and number of raters per book."""
     return R.book_stats(clean_ratings(spark, data_dir))
 
 
 def ratings_as_book_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean rating replaced by its book's mean."""
     clean = clean_ratings(spark, data_dir)
     return R.ratings_as_means(clean, R.book_stats(clean))
 
 
 def books_with_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue books that have ratings, with rating count and mean (the target)."""
     return R.books_with_targets(clean_books(spark, data_dir), book_rating_stats(spark, data_dir))
 
 
 def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integer codes for author and publisher values, most frequent first."""
     return R.category_indexes(clean_books(spark, data_dir))
 
 
 def rating_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean rating's side, train or test, by a seeded hash of its key."""
     return R.rating_split(clean_ratings(spark, data_dir))
 
 
 def title_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sparse L2-normalised TF-IDF weights of titles over the top 1000 terms."""
     targets = books_with_targets(spark, data_dir).select("isbn")
     titles = normalize_titles(spark, data_dir).join(targets, "isbn", "left_semi")
     return R.title_tfidf(titles)
 
 
 def standardized_book_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year (imputed) and rating count of each book as population z-scores."""
     return R.standardized(books_with_targets(spark, data_dir))
 
 
@@ -97,11 +108,13 @@ def _stop_list(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def train_factorization(spark: SparkSession, data_dir: str):
+    """Fit the factorisation model on training ratings; returns model, train, test."""
     train, test = _factorization_split(spark, data_dir)
     return M.fit_factorization(train), train, test
 
 
 def train_regression(spark: SparkSession, data_dir: str):
+    """Fit the regression pipeline on training books; returns model, train, test."""
     train, test = _regression_split(spark, data_dir)
     model = M.regression_pipeline(_stop_list(spark, data_dir)).fit(train)
     return model, train, test

@@ -19,38 +19,47 @@ def _images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posted GIF links with the image of their page's latest successful fetch."""
     return G.resolve(_links(spark, data_dir), _images(spark, data_dir))
 
 
 def gif_link_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages with an author whose raw content mentions the GIF host."""
     return G.link_messages(ingested(spark, data_dir, ["author", "content"]))
 
 
 def first_gif_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first GIF view link of each such message, NULL when none."""
     return _links(spark, data_dir)
 
 
 def page_og_image(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct page fetch with its status and og:image address."""
     return _images(spark, data_dir)
 
 
 def resolve_gif_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each posted link that resolves, with its direct image address."""
     return resolved(spark, data_dir)
 
 
 def gif_counts_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per author and resolved image."""
     return G.image_counts(resolved(spark, data_dir))
 
 
 def distinct_gifs_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct resolved images per author."""
     return G.distinct_images(resolved(spark, data_dir))
 
 
 def approx_distinct_gifs_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct resolved images per author."""
     return G.approx_distinct_images(resolved(spark, data_dir))
 
 
 def gif_link_resolution_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posted links by how their resolution ended: links and distinct links."""
     return G.resolution_stats(_links(spark, data_dir), _images(spark, data_dir))
 
 

@@ -56,6 +56,7 @@ CHAT_COLUMNS = [f.name for f in SCHEMAS["chat_messages"].fields]
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` inside ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -22,6 +22,8 @@ def session_view(current: DataFrame) -> DataFrame:
 
 
 def processed_view(lemmas: DataFrame, stops: DataFrame):
+    """View function: processed sessions of the given current messages."""
+
     def view(current: DataFrame) -> DataFrame:
         kept = S.keep_min_words(S.build_sessions(M.clean_messages(current)))
         return P.process_sessions(kept, lemmas, stops).select("session_id", "author", "created_at", "content")
@@ -30,11 +32,13 @@ def processed_view(lemmas: DataFrame, stops: DataFrame):
 
 
 def hourly_view(lemmas: DataFrame, stops: DataFrame):
+    """View function: sessions per author and hour of the given current messages."""
     processed = processed_view(lemmas, stops)
     return lambda current: P.hourly_activity(processed(current))
 
 
 def gif_count_view(images: DataFrame):
+    """View function: resolved image posts per author of the given current messages."""
     return lambda current: G.image_counts(G.resolve(G.first_link(G.link_messages(current)), images))
 
 

@@ -33,6 +33,7 @@ View = Callable[[DataFrame], DataFrame]
 
 
 def author_bucket(col: F.Column, n_buckets: int) -> F.Column:
+    """Bucket of an author name (NULL authors get their own bucket)."""
     return F.when(col.isNull(), F.lit(NULL_AUTHOR_BUCKET)).otherwise(
         F.pmod(F.xxhash64(col), F.lit(n_buckets))
     ).cast("int")
