@@ -23,11 +23,12 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from samovar.functions.text import WORD
 from samovar.operators.ratings import MAX_RATING, MIN_RATING, global_index
+from samovar.sources.files import materialize
 
 MAX_ITEM_FACTOR_ROWS = 5_000_000
 
@@ -102,38 +103,59 @@ def fit_factorization(train: DataFrame, rank: int = 8, reg: float = 0.1, max_ite
 
 
 def top_unrated(model: FactorizationModel, users: DataFrame, books: DataFrame, rated: DataFrame,
-                n: int = 10) -> DataFrame:
+                n: int = 10, max_books_per_block: int = MAX_ITEM_FACTOR_ROWS) -> DataFrame:
     """Each user's ``n`` best-scored catalogue books among those not rated, exactly.
 
     The book side (factors and biases, one row per book) is shipped to the
-    tasks after a size check; users are scored in Arrow batches with NumPy and
-    only each user's top ``n`` leave the task, so no row is emitted per
-    user-book pair.  ``rated`` is ``(user_id, isbn)`` for every rated pair.
+    tasks in blocks of at most ``max_books_per_block`` books, each block
+    size-checked; users are scored against a block in Arrow batches with NumPy
+    and only each user's top ``n`` per block leave the task, so no row is
+    emitted per user-book pair.  With several blocks, the per-block winners
+    (``n`` per user and block) are ranked once more per user.  ``rated`` is
+    ``(user_id, isbn)`` for every rated pair.
     """
     factors = model.als.itemFactors.select(F.col("id").alias("iid"), "features")
-    book_side = books.select("isbn").join(model.items, "isbn", "left").join(factors, "iid", "left")
+    book_side = (
+        books.select("isbn").join(model.items, "isbn", "left").join(factors, "iid", "left")
+        .select("isbn", F.coalesce("b_item", F.lit(0.0)).alias("b"), "features")
+    )
     n_books = book_side.count()
-    if n_books > MAX_ITEM_FACTOR_ROWS:
-        raise ValueError(f"catalogue too large to ship to tasks: {n_books} books")
-    rank = model.als.rank
-    rows = book_side.select("isbn", F.coalesce("b_item", F.lit(0.0)).alias("b"), "features").collect()
-    isbns = np.array([r.isbn for r in rows], dtype=object)
-    order = np.argsort(isbns)
-    isbns = isbns[order]
-    bias = np.array([r.b for r in rows], dtype=np.float64)[order]
-    q = np.array([r.features if r.features is not None else [0.0] * rank for r in rows], dtype=np.float64)
-    q = q[order].reshape(len(rows), rank)
-    mean = float(model.mean)
-    shipped = users.sparkSession.sparkContext.broadcast((isbns, bias, q))
-
+    n_blocks = max(1, -(-n_books // max_books_per_block))
     ufac = model.als.userFactors.select(F.col("id").alias("uid"), F.col("features").alias("p"))
     rated_lists = rated.groupBy("user_id").agg(F.collect_set("isbn").alias("rated"))
-    people = (
+    people = materialize(
         users.select("user_id").distinct()
         .join(model.users, "user_id", "left").join(ufac, "uid", "left")
         .join(rated_lists, "user_id", "left")
         .select("user_id", F.coalesce("b_user", F.lit(0.0)).alias("bu"), "p", "rated")
     )
+    block_of = F.pmod(F.xxhash64("isbn"), F.lit(n_blocks))
+    parts = []
+    for block in range(n_blocks):
+        rows = book_side.where(block_of == block).collect()
+        parts.append(_score_block(model, people, rows, n))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    if n_blocks == 1:
+        return out
+    best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("isbn").asc())
+    return out.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
+        "user_id", F.col("rank").cast("int"), "isbn", "score"
+    )
+
+
+def _score_block(model: FactorizationModel, people: DataFrame, rows: list, n: int) -> DataFrame:
+    """Top ``n`` unrated books of one catalogue block per user."""
+    rank = model.als.rank
+    isbns = np.array([r.isbn for r in rows], dtype=object)
+    order = np.argsort(isbns)
+    isbns = isbns[order]
+    bias = np.array([r.b for r in rows], dtype=np.float64)[order]
+    q = np.array([r.features if r.features is not None else [0.0] * rank for r in rows], dtype=np.float64)
+    q = q.reshape(len(rows), rank)[order]
+    mean = float(model.mean)
+    shipped = people.sparkSession.sparkContext.broadcast((isbns, bias, q))
 
     def score(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         isbns, bias, q = shipped.value
@@ -153,8 +175,7 @@ def top_unrated(model: FactorizationModel, users: DataFrame, books: DataFrame, r
                 if len(cand) == 0:
                     continue
                 k = min(n, len(cand))
-                sc = s[cand]
-                top = cand[np.lexsort((cand, -sc))[:k]]
+                top = cand[np.lexsort((cand, -s[cand]))[:k]]
                 out.append(pd.DataFrame({
                     "user_id": row.user_id, "rank": np.arange(1, k + 1, dtype=np.int32),
                     "isbn": isbns[top].astype(str), "score": s[top],

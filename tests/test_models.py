@@ -55,3 +55,18 @@ def test_hyperparameter_search_chooses_one_per_model(spark, data_dir):
     chosen = got.where("chosen").groupBy("model").count().collect()
     assert {r.model for r in chosen} == {"factorization", "regression"}
     assert got.where(F.col("validation_mae").isNull()).count() == 0
+
+
+def test_blocked_catalogue_gives_the_same_recommendations(spark, data_dir):
+    from samovar.operators import recommend as M
+    from samovar.operators.ratings import normalize_isbn
+
+    model, _, _ = books.train_factorization(spark, data_dir)
+    raw = spark.read.parquet(f"{data_dir}/book_ratings.parquet")
+    rated = raw.select("user_id", normalize_isbn("isbn").alias("isbn")).where("isbn is not null")
+    users = books.clean_ratings(spark, data_dir).select("user_id")
+    catalogue = books.clean_books(spark, data_dir)
+    one = M.top_unrated(model, users, catalogue, rated, 10)
+    many = M.top_unrated(model, users, catalogue, rated, 10, max_books_per_block=64)
+    cols = ["user_id", "rank", "isbn"]
+    assert sorted(map(tuple, one.select(*cols).collect())) == sorted(map(tuple, many.select(*cols).collect()))
