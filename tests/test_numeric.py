@@ -163,3 +163,32 @@ def test_session_length_moments(spark, data_dir):
     assert got.where("n = 1 and skewness is not null").count() == 0
     assert str(got.schema["n"].dataType) == "LongType()"
     assert got.agg(F.sum("n")).first()[0] == numerics.kept_sessions(spark, data_dir).where("author is not null").count()
+
+
+def test_intersections_match_numpy_roots(spark):
+    rng = np.random.default_rng(7)
+    rows = []
+    for pid in range(300):
+        f = rng.integers(-5, 6, size=3)
+        g = rng.integers(-5, 6, size=3)
+        rows.append((pid, " ".join(map(str, f)), " ".join(map(str, g))))
+    got = {r.pair_id: r for r in N.intersections(spark.createDataFrame(rows, "pair_id long, f string, g string")).collect()}
+    for pid, fs, gs in rows:
+        f = np.array(fs.split(), dtype=float)
+        g = np.array(gs.split(), dtype=float)
+        d = f - g
+        r = got[pid]
+        if not d.any():
+            assert r.status == "identical" and r.points is None
+            continue
+        coeffs = np.trim_zeros(d, "f")
+        if len(coeffs) == 1:
+            want = []
+        elif len(coeffs) == 3 and coeffs[1] ** 2 - 4 * coeffs[0] * coeffs[2] == 0:
+            want = [-coeffs[1] / (2 * coeffs[0])]
+        else:
+            roots = np.roots(coeffs)
+            want = sorted(x.real for x in roots if abs(x.imag) < 1e-9)
+        assert r.status == "ok" and [round(p.x, 6) for p in r.points] == [round(x, 6) for x in want], (fs, gs)
+        for p in r.points:
+            assert math.isclose(p.y, np.polyval(f, p.x), rel_tol=1e-9, abs_tol=1e-9)
