@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,33 +23,57 @@ GROUP_BYTES = 8 << 20
 # Attention cost of a piece of n tokens: n * (LINEAR + n), in units of one
 # quadratic term; the linear part stands for the layers' matrix products.
 LINEAR = 6144
-# Distinct words whose ids a Python worker remembers.
-MAX_WORDS = 400_000
+# Distinct words in each of the two tables of ids that a Python worker keeps.
+MAX_WORDS = 250_000
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
+_LETTER_AND_SIGN = re.compile(rb"(?:[a-z]|\xc3[\xa0-\xb6])[,.]\Z")
 
-    return Tokenizer.from_file(path), {}
 
+class WordEncoder:
+    """Token ids of single words as little-endian 32-bit bytes, remembered between batches.
 
-def _encode_words(words: list[bytes], path: str) -> dict[bytes, bytes]:
-    """Ids of each word as little-endian 32-bit bytes, remembered between batches."""
-    tokenizer, known = _tokenizer(path)
-    new = [w for w in set(words) if w not in known]
-    if len(known) + len(new) > MAX_WORDS:
-        known.clear()
-        new = list(set(words))
-    # A final comma or full stop after an ASCII letter is a token of its own.
-    ends = {w: w[:-1] for w in new if len(w) > 1 and w[-1] in b".," and 97 <= w[-2] <= 122}
-    plain = list({ends.get(w, w) for w in new} | {b".", b","})
-    plain = [w for w in plain if w not in known]
-    for w, got in zip(plain, tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)):
-        known[w] = np.array(got.ids, "<u4").tobytes()
-    for w, stem in ends.items():
-        known[w] = known[stem] + known[w[-1:]]
-    return known
+    Two tables bound the memory: when the current one is full it becomes the
+    old one, and words met again move back, so frequent words are never lost.
+    """
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.known: dict[bytes, bytes] = {}
+        self.old: dict[bytes, bytes] = {}
+
+    def learn(self, words: set[bytes]) -> None:
+        """Encode the words not yet known."""
+        new = {w for w in words if w not in self.known}
+        for w in [w for w in new if w in self.old]:
+            self.known[w] = self.old[w]
+            new.discard(w)
+        # The tokenizer's text steps change nothing in words of a-z, so its model takes them at once.
+        tokenize = self.tokenizer.model.tokenize
+        for w in [w for w in new if w.isalpha() and w.islower()]:
+            self.known[w] = array("I", [t.id for t in tokenize(w.decode())]).tobytes()
+            new.discard(w)
+        rest = list(new)
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
+        for w, ids in zip(rest, found):
+            self.known[w] = array("I", ids.ids).tobytes()
+
+    def __call__(self, texts: list[list[bytes]]) -> list[bytes]:
+        if len(self.known) > MAX_WORDS:
+            self.known, self.old = {}, self.known
+        words = {w for ws in texts for w in ws}
+        # A final comma or full stop after a letter is a token of its own; so is one after U+00E0 to U+00F6.
+        ends = [w for w in words if w[-1] in b".," and w not in self.known and _LETTER_AND_SIGN.search(w)]
+        self.learn(words.difference(ends).union((w[:-1] for w in ends), (b".", b",")))
+        for w in ends:
+            self.known[w] = self.known[w[:-1]] + self.known[w[-1:]]
+        known = self.known
+        return [b"".join([known[w] for w in ws]) for ws in texts]
+
+
+_encoder = lru_cache(maxsize=1)(WordEncoder)
 
 
 def encode_texts(texts: list[str | None], path: str) -> list[bytes]:
@@ -59,8 +85,7 @@ def encode_texts(texts: list[str | None], path: str) -> list[bytes]:
     raw = [(t or "").encode() for t in texts]
     # Names of special tokens count only as spelled, so texts that may hold one keep their case.
     words = [(t if b"<|" in t else t.lower()).split() for t in raw]
-    known = _encode_words([w for ws in words for w in ws], path)
-    return [b"".join([known[w] for w in ws]) for ws in words]
+    return _encoder(path)(words)
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
