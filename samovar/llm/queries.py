@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samovar.llm import exact_dedup, language, packing, quality, secret_scan, url_filter
+from samovar.llm import exact_dedup, language, packing, quality, secret_scan, shingle_join, url_filter
 from samovar.sources.tables import table_path
 
 # Which addresses to train on; the longest rule that fits an address decides.
@@ -80,3 +80,8 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
         F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near copies by five-word shingles."""
+    return shingle_join.link_similar(_table(spark, data_dir, "documents"))
