@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samovar.llm import exact_dedup, language, packing, quality, secret_scan, shingle_join, url_filter
+from samovar.llm import exact_dedup, language, packing, quality, secret_scan, shingle_join, url_filter, vector_links
 from samovar.sources.tables import table_path
 
 # Which addresses to train on; the longest rule that fits an address decides.
@@ -85,3 +85,8 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near copies by five-word shingles."""
     return shingle_join.link_similar(_table(spark, data_dir, "documents"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its number of near duplicates and their group."""
+    return vector_links.link_vectors(_table(spark, data_dir, "embeddings"))

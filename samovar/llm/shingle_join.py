@@ -202,7 +202,8 @@ def _region_links(sets: DataFrame) -> DataFrame:
 
     ``sets`` has set_id, n_shingles, rare and shared, one row per set.
     """
-    tokens = sets.select("set_id", F.explode("rare").alias("token"))
+    # One shuffle by token serves both the choice of pivots and their regions.
+    tokens = sets.select("set_id", F.explode("rare").alias("token")).repartition("token")
     pivots = tokens.groupBy("token").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last")).where("pivot <> last")
     regions = tokens.join(pivots.drop("last"), "token").select("pivot", "set_id").where("pivot <> set_id").distinct()
     centre = sets.select(F.col("set_id").alias("pivot"), F.col("n_shingles").alias("pivot_size"), F.col("shared").alias("pivot_shared"))
@@ -250,7 +251,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
                       "doc_id array<long>, size array<long>, set_id array<binary>")
     marked = materialize(shared.groupBy("block").applyInArrow(
         _gather, "doc_id long, n_shingles long, set_id binary, rare array<long>, shared array<long>"))
-    sets = materialize(marked.where(F.col("rare").isNotNull()).dropDuplicates(["set_id"]).drop("doc_id"))
+    sets = marked.where(F.col("rare").isNotNull()).dropDuplicates(["set_id"]).drop("doc_id")
     first = marked.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     links = _region_links(sets)
     for end in ("a", "b"):
