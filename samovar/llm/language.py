@@ -171,20 +171,12 @@ def learn_languages(labelled: DataFrame) -> ByteModels | None:
     return build_models(np.array(counts["lang"].to_pylist()), counts["window"].to_numpy(), counts["n"].to_numpy())
 
 
-def identify(docs: DataFrame, models: ByteModels | None) -> DataFrame:
-    """Predict each document's language from its whole text.
-
-    Returns doc_id, lang_pred and score for each row.  The prediction is the
-    language whose model gives the text its shortest code; the score is that
-    language's probability among all learned ones, taken as equally likely
-    beforehand.  Texts that are null or have no letter, and all texts when
-    nothing was learned, get ``und`` with score 0.  Repeated rows stay; other
-    columns are ignored.
-    """
-    rows = docs.select(F.col("doc_id").cast("long"), F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text"))
+def _predict(keyed: DataFrame, models: ByteModels | None) -> DataFrame:
+    """``key`` (any column, passed through), lang_pred and score of every ``text``."""
+    rows = keyed.select("key", F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text"))
     if models is None:
-        return rows.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+        return rows.select("key", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    shared = keyed.sparkSession.sparkContext.broadcast(models)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = shared.value
@@ -197,7 +189,32 @@ def identify(docs: DataFrame, models: ByteModels | None) -> DataFrame:
             score = 1 / np.exp2(bits.min(1)[:, None] - bits).sum(1)
             empty = text.is_null().to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(names[np.where(empty, -1, best)], pa.string()),
-                pa.array(np.where(empty, 0.0, score))], names=["doc_id", "lang_pred", "score"])
+                batch.column("key"), pa.array(names[np.where(empty, -1, best)], pa.string()),
+                pa.array(np.where(empty, 0.0, score))], names=["key", "lang_pred", "score"])
+
+    key = keyed.schema["key"].dataType.simpleString()
+    return rows.mapInArrow(predict, f"key {key}, lang_pred string, score double")
+
+
+def identify(docs: DataFrame, models: ByteModels | None) -> DataFrame:
+    """Predict each document's language from its whole text.
 
-    return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    Returns doc_id, lang_pred and score for each row.  The prediction is the
+    language whose model gives the text its shortest code; the score is that
+    language's probability among all learned ones, taken as equally likely
+    beforehand.  Texts that are null or have no letter, and all texts when
+    nothing was learned, get ``und`` with score 0.  Repeated rows stay; other
+    columns are ignored.
+    """
+    return _predict(docs.select(F.col("doc_id").cast("long").alias("key"), "text"), models).withColumnRenamed("key", "doc_id")
+
+
+def keep_identified(docs: DataFrame, models: ByteModels | None) -> DataFrame:
+    """The documents that are text in some language, with ``lang`` set to the predicted one.
+
+    Rows whose prediction is ``und`` go: null and empty texts and those without a letter.  All
+    other columns stay as they are.
+    """
+    found = _predict(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("key"), "text"), models)
+    return found.where(F.col("lang_pred") != UNKNOWN).select(*[
+        F.col("lang_pred").alias("lang") if c == "lang" else F.col(f"key.`{c}`") for c in docs.columns])

@@ -73,7 +73,10 @@ class WordEncoder:
         return [b"".join([known[w] for w in ws]) for ws in texts]
 
 
-_encoder = lru_cache(maxsize=1)(WordEncoder)
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """A worker's encoder, loaded once."""
+    return WordEncoder(path)
 
 
 def encode_texts(texts: list[str | None], path: str) -> list[bytes]:

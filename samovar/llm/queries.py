@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samovar.llm import exact_dedup, language, packing, quality, secret_scan, shingle_join, url_filter, vector_links
+from samovar.llm import exact_dedup, language, packing, quality, secret_scan, sentence_pieces, shingle_join, url_filter, vector_links
 from samovar.sources.tables import table_path
 
 # Which addresses to train on; the longest rule that fits an address decides.
@@ -90,3 +92,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding with its number of near duplicates and their group."""
     return vector_links.link_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, with the check that they decode to its text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sentence_pieces.encode_pieces(_table(spark, data_dir, "documents"), model)

@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from samovar.llm.bloom import drop_rows
 from samovar.llm.columns import text_bytes
 from samovar.llm.graph import components
 from samovar.llm.text_arrays import hash_runs, mix, run_bounds, text_runs
@@ -262,3 +263,12 @@ def link_similar(docs: DataFrame) -> DataFrame:
         .join(found.withColumnRenamed("node", "first_id"), "first_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "first_id", "doc_id").alias("component_id"))
     )
+
+
+def keep_one_of_similar(docs: DataFrame) -> DataFrame:
+    """The documents with one left of each group that ``link_similar`` finds: the one with the smallest doc_id.
+
+    All columns stay, and so do rows without a doc_id.
+    """
+    copies = materialize(link_similar(docs).where("doc_id <> component_id").select("doc_id").distinct())
+    return drop_rows(docs, copies, "doc_id")

@@ -5,15 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from samovar.llm.bloom import block_count, blocked_bloom, may_contain
 from samovar.llm.columns import fold_ascii
 
-# Words of 64 bits per block; a key sets one bit in each.
-WORDS = 4
-KEYS_PER_BLOCK = 8
-# 4 words x 65,536 blocks is 2 MB: the filter never grows beyond that, however
-# long the list is.  A fuller filter only lets more through to the exact join.
-MAX_BLOCKS = 65_536
-
 
 def url_parts(url: Column) -> tuple[Column, Column]:
     """(host, path) of an address.
@@ -30,40 +24,6 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     )
 
 
-def _block(key: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
-
-
-def _bit(key: Column, word: int) -> Column:
-    """The bit that ``key`` sets in one word of its block."""
-    at = F.pmod(F.xxhash64(key, F.lit(word)), F.lit(64)).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("long"), at)
-
-
-def blocked_bloom(keys: DataFrame, blocks: int) -> DataFrame:
-    """One row with the filter of column ``key``: an array of ``blocks`` structs of 64-bit words.
-
-    The words of a block are combined before the shuffle, and the row's size
-    depends on ``blocks`` alone.
-    """
-    words = [f"w{i}" for i in range(WORDS)]
-    set_bits = keys.select(
-        _block(F.col("key"), blocks).alias("block"), *[_bit(F.col("key"), i).alias(w) for i, w in enumerate(words)])
-    every = keys.sparkSession.range(blocks).select(F.col("id").cast("int").alias("block"), *[F.lit(0).cast("long").alias(w) for w in words])
-    return (
-        set_bits.unionByName(every).groupBy("block").agg(*[F.bit_or(w).alias(w) for w in words])
-        .agg(F.array_sort(F.collect_list(F.struct("block", *words))).alias("filter"))
-    )
-
-
-def _may_contain(bloom: Column, key: Column, blocks: int) -> Column:
-    block = bloom.getItem(_block(key, blocks))
-    hit = F.lit(True)
-    for i in range(WORDS):
-        hit = hit & (block.getField(f"w{i}").bitwiseAND(_bit(key, i)) != 0)
-    return hit
-
-
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """Decide every page's address by the longest listed rule that fits it.
 
@@ -82,7 +42,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     listed = rules.select(
         F.concat("host", "path").alias("key"), "verdict", F.length("path").alias("cut")).dropDuplicates(["key"])
     stats = listed.agg(F.count(F.lit(1)).alias("n"), F.collect_set("cut").alias("cuts")).first()
-    blocks = min(MAX_BLOCKS, 1 << max(0, (stats["n"] // KEYS_PER_BLOCK).bit_length()))
+    blocks = block_count(stats["n"])
     labels = F.split("host", r"\.", -1)
     domains = F.transform(
         F.sequence(F.lit(1), F.size(labels)),
@@ -95,7 +55,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         "url", parts[0].alias("host"), parts[1].alias("path"))
     bloom = blocked_bloom(listed, blocks)
     possible = urls.select("url", F.explode(keys).alias("key")).where(
-        _may_contain(bloom.scalar(), F.col("key"), blocks))
+        may_contain(bloom.scalar(), F.col("key"), blocks))
     best = possible.join(listed, "key").groupBy("url").agg(
         F.max_by(F.struct("key", "verdict"), F.length("key")).alias("best"))
     return pages.select("page_id", "url", parts[0].alias("host"), parts[1].alias("path")).join(
