@@ -171,29 +171,30 @@ def learn_languages(labelled: DataFrame) -> ByteModels | None:
     return build_models(np.array(counts["lang"].to_pylist()), counts["window"].to_numpy(), counts["n"].to_numpy())
 
 
-def _predict(keyed: DataFrame, models: ByteModels | None) -> DataFrame:
-    """``key`` (any column, passed through), lang_pred and score of every ``text``."""
+def _predict(keyed: DataFrame, models: ByteModels | None, with_text: bool = False) -> DataFrame:
+    """``key`` (any column, passed through), lang_pred and score of every ``text``; ``with_text`` keeps identified texts."""
     rows = keyed.select("key", F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text"))
+    kept = ["key", "text"] if with_text else ["key"]
     if models is None:
-        return rows.select("key", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return rows.select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = keyed.sparkSession.sparkContext.broadcast(models)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = shared.value
         names = np.array([*models.languages, UNKNOWN], dtype=object)
         for batch in batches:
-            text = batch.column("text")
-            bits = np.concatenate([np.zeros((0, len(models.languages)))] + [
-                models.code_lengths(data, offsets) for _, _, data, offsets in text_runs(text)])
-            best = bits.argmin(1)
-            score = 1 / np.exp2(bits.min(1)[:, None] - bits).sum(1)
-            empty = text.is_null().to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays([
-                batch.column("key"), pa.array(names[np.where(empty, -1, best)], pa.string()),
-                pa.array(np.where(empty, 0.0, score))], names=["key", "lang_pred", "score"])
+            for first, end, data, offsets in text_runs(batch.column("text")):
+                part = batch.slice(first, end - first)
+                bits = models.code_lengths(data, offsets)
+                empty = part.column("text").is_null().to_numpy(zero_copy_only=False)
+                score = 1 / np.exp2(bits.min(1)[:, None] - bits).sum(1)
+                yield pa.RecordBatch.from_arrays([
+                    *[part.column(c) for c in kept],
+                    pa.array(names[np.where(empty, -1, bits.argmin(1))], pa.string()),
+                    pa.array(np.where(empty, 0.0, score))], names=[*kept, "lang_pred", "score"])
 
     key = keyed.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(predict, f"key {key}, lang_pred string, score double")
+    return rows.mapInArrow(predict, f"key {key}, {'text string, ' if with_text else ''}lang_pred string, score double")
 
 
 def identify(docs: DataFrame, models: ByteModels | None) -> DataFrame:
@@ -215,6 +216,7 @@ def keep_identified(docs: DataFrame, models: ByteModels | None) -> DataFrame:
     Rows whose prediction is ``und`` go: null and empty texts and those without a letter.  All
     other columns stay as they are.
     """
-    found = _predict(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("key"), "text"), models)
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*[
-        F.col("lang_pred").alias("lang") if c == "lang" else F.col(f"key.`{c}`") for c in docs.columns])
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    found = _predict(docs.select(others.alias("key"), "text"), models, with_text=True).where(F.col("lang_pred") != UNKNOWN)
+    own = {"lang": F.col("lang_pred").alias("lang"), "text": F.col("text")}
+    return found.select(*[own.get(c, F.col(f"key.`{c}`")) for c in docs.columns])

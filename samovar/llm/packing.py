@@ -19,12 +19,12 @@ from samovar.llm.columns import text_bytes
 WINDOW = 4096
 END_ID = 2
 # Text per packing group; each group leaves at most one window part-filled.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
 # Attention cost of a piece of n tokens: n * (LINEAR + n), in units of one
 # quadratic term; the linear part stands for the layers' matrix products.
 LINEAR = 6144
 # Distinct words in each of the two tables of ids that a Python worker keeps.
-MAX_WORDS = 250_000
+MAX_WORDS = 120_000
 
 
 _LETTER_AND_SIGN = re.compile(rb"(?:[a-z]|\xc3[\xa0-\xb6])[,.]\Z")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 # Segments whose ids a Python worker keeps, in each of two tables.
-MAX_SEGMENTS = 200_000
+MAX_SEGMENTS = 120_000
 # Characters indexed at once.
 INDEX_CHARS = 400_000
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 
 # Arrays made from text are up to eight times as wide as the text, so a batch
 # is worked on in runs of whole documents of about this many bytes.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 
 _A, _B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
