@@ -25,19 +25,14 @@ from samovar.functions import text as T
 from samovar.operators.processing import label_of, polarity_crosstab, polarity_shares
 
 MAX_MODEL_TOKENS = 512
-MAX_LEXICON_WORDS = 1_000_000
 
 
 def lexicon_model_factory(polar_words: DataFrame) -> Callable[[], object]:
     """A factory for the lexicon scorer over ``(list_name, word)`` polarity lists.
 
-    The lists are size-checked before they are shipped to the workers.  The
-    scorer is built from nested functions so it travels by value and workers
+    The scorer is built from nested functions so it travels by value and workers
     need nothing but pandas.
     """
-    n = polar_words.count()
-    if n > MAX_LEXICON_WORDS:
-        raise ValueError(f"polarity lists too large to ship to workers: {n} words")
     rows = polar_words.select("list_name", "word").collect()
     positive = frozenset(r.word for r in rows if r.list_name == "positive")
     negative = frozenset(r.word for r in rows if r.list_name == "negative")

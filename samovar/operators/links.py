@@ -35,24 +35,27 @@ def first_link(messages: DataFrame, host: str = GIF_HOST) -> DataFrame:
     return messages.select("id", "author", F.regexp_substr("content", F.lit(host_link_pattern(host))).alias("link"))
 
 
-# Lenient HTML scanning: comments and script/style bodies hold no elements.
-_COMMENTS = r"(?s)<!--.*?(?:-->|$)"
-_RAW_TEXT = r"(?is)<(script|style)\b.*?(?:</\1\s*>|$)"
-_META_TAG = r"""(?is)<meta\b(?:[^>"']|"[^"]*"|'[^']*')*>"""
+# Lenient HTML scanning: comments and script or style bodies hold no elements.
+# One pass from left to right, so whichever opens first hides the other.
+_HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
+# Ordinary characters are taken in whole runs, so long tags need no deep recursion.
+_META_TAG = r"""(?is)<meta\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+_ATTRIBUTE = r"""(?is)(?<![^\s"'>/=])([^\s"'>/=]++)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))"""
 
 
 def _attr_value(tag: Column, name: str) -> Column:
-    """Value of attribute ``name`` (any case; quoted either way or bare); NULL when absent."""
-    pattern = rf"""(?is)[\s/]{name}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
-    present = tag.rlike(pattern)
-    value = F.concat(*[F.regexp_extract(tag, pattern, i) for i in (1, 2, 3)])
-    return F.when(present, value)
+    """Value of the first attribute ``name`` (any case; quoted either way or bare); NULL when absent.
+
+    Attributes are read in order, so text inside another one's value is no attribute.
+    """
+    names, *values = [F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), F.lit(i)) for i in (1, 2, 3, 4)]
+    at = F.array_position(F.transform(names, F.lower), name)
+    return F.when(at > 0, F.concat(*[F.get(v, at.cast("int") - 1) for v in values]))
 
 
 def og_image(html: Column, prop: str = "og:image") -> Column:
     """``content`` of the first ``<meta>`` whose ``property`` equals ``prop``, decoded."""
-    visible = F.regexp_replace(F.regexp_replace(html, _COMMENTS, ""), _RAW_TEXT, "")
-    tags = F.regexp_extract_all(visible, F.lit(_META_TAG), 0)
+    tags = F.regexp_extract_all(F.regexp_replace(html, _HIDDEN, ""), F.lit(_META_TAG), 0)
     matching = F.filter(tags, lambda t: T.html_unescape(_attr_value(t, "property")) == prop)
     first = F.get(matching, 0)
     return T.html_unescape(_attr_value(first, "content"))
@@ -61,8 +64,8 @@ def og_image(html: Column, prop: str = "og:image") -> Column:
 def page_images(pages: DataFrame) -> DataFrame:
     """One row per distinct fetch ``(url, fetched_at)`` with its status and image URL."""
     return (
-        pages.dropDuplicates(["url", "fetched_at"])
-        .select("url", "fetched_at", "status", og_image(F.col("html")).alias("image_url"))
+        pages.select("url", "fetched_at", "status", og_image(F.col("html")).alias("image_url"))
+        .dropDuplicates(["url", "fetched_at"])
     )
 
 

@@ -228,9 +228,14 @@ def _round2(c: Column) -> Column:
 
 
 def moments(samples: DataFrame, key: str, value: str) -> DataFrame:
-    """Population skewness and excess kurtosis per key, rounded half to even to 2 places."""
+    """Population skewness and excess kurtosis per key, rounded half to even to 2 places.
+
+    Both are NULL for a constant series; its extremes tell, as its computed
+    variance depends on how the rows are partitioned.
+    """
+    varies = F.min(value) != F.max(value)
     return samples.groupBy(key).agg(
         F.count(value).alias("n"),
-        _round2(F.skewness(value)).alias("skewness"),
-        _round2(F.kurtosis(value)).alias("kurtosis"),
+        F.when(varies, _round2(F.skewness(value))).alias("skewness"),
+        F.when(varies, _round2(F.kurtosis(value))).alias("kurtosis"),
     )

@@ -76,9 +76,9 @@ def clean_books(catalog_with_order: DataFrame) -> DataFrame:
         t = T.trim_ws(c)
         return F.when(t.isNull() | (t == ""), "unknown").otherwise(t)
 
-    year = F.when(
-        F.col("year").rlike(r"^[0-9]+$") & (F.length("year") <= 9), F.col("year").cast("int")
-    )
+    # Leading zeros change no year; what is longer without them lies far outside the range.
+    digits = F.regexp_extract("year", r"\A0*([0-9]{1,9})\z", 1)
+    year = F.when(digits != "", digits.cast("int"))
     year = F.when((year >= MIN_YEAR) & (year <= MAX_YEAR), year)
     rows = catalog_with_order.select(
         isbn.alias("isbn"),
@@ -215,17 +215,19 @@ def standardized(books: DataFrame) -> DataFrame:
     year_mean = stats["year_mean"] if stats["year_mean"] is not None else 0.0
     filled = books.select("isbn", F.coalesce(F.col("year").cast("double"), F.lit(year_mean)).alias("year_f"),
                           F.col("n_ratings").cast("double").alias("n"))
-    year_sd = filled.agg(F.stddev_pop("year_f")).first()[0] or 0.0
+    year_sd, flat_year, flat_n = filled.agg(
+        F.stddev_pop("year_f"), F.min("year_f") == F.max("year_f"), F.min("n") == F.max("n")).first()
 
-    def z(c: str, mean: float, sd: float | None) -> Column:
-        if not sd or math.isnan(sd):
+    def z(c: str, mean: float, sd: float | None, flat: bool | None) -> Column:
+        # Rounding can leave a constant column a tiny deviation.
+        if flat or not sd or math.isnan(sd):
             return F.lit(0.0)
         return (F.col(c) - F.lit(mean)) / F.lit(sd)
 
     return filled.select(
         "isbn",
-        z("year_f", year_mean, year_sd).alias("year_z"),
-        z("n", stats["n_mean"] or 0.0, stats["n_sd"]).alias("n_ratings_z"),
+        z("year_f", year_mean, year_sd, flat_year).alias("year_z"),
+        z("n", stats["n_mean"] or 0.0, stats["n_sd"], flat_n).alias("n_ratings_z"),
     )
 
 

@@ -104,7 +104,7 @@ def _regression_split(spark: SparkSession, data_dir: str):
 
 def _stop_list(spark: SparkSession, data_dir: str) -> list[str]:
     words = R.english_stop_words(read_table(spark, data_dir, "word_lists"))
-    return [r.word for r in words.limit(100_000).collect()]
+    return [r.word for r in words.collect()]
 
 
 def train_factorization(spark: SparkSession, data_dir: str):

@@ -136,3 +136,18 @@ def test_top_gifs_and_html_reports(spark, data_dir):
         assert p.rows[0] == ["count", "GIF"]
         assert p.rows[1:] == [[str(r.n_posts), r.image_url] for r in by_author[author]]
     assert H.escape("&") == "&amp;"
+
+
+def test_og_image_reads_attributes_and_hidden_text_in_order(spark):
+    # Pages made up for the test.
+    tag = '<meta property="og:image" content="{}">'
+    pages = {
+        '<script>b="<!--";</script>' + tag.format("a"): "a",
+        "<!-- <script> -->" + tag.format("b"): "b",
+        '<meta data-x="see property=og:image here" content="no">' + tag.format("c"): "c",
+        """<meta title="a content='x'" property="og:image" content="d">""": "d",
+        '<meta property="og:image"content="e">': "e",
+        "<meta " + "y" * 100_000 + ">" + tag.format("f"): "f",
+    }
+    df = spark.createDataFrame([(h, w) for h, w in pages.items()], "html string, want string")
+    assert df.select(G.og_image(F.col("html")), "want").collect() == [(w, w) for w in pages.values()]

@@ -25,36 +25,31 @@ def as_tables(spark, pairs):
     return spark.createDataFrame(shapes, SHAPES), spark.createDataFrame(entries, ENTRIES)
 
 
-WORKED = [
-    ([[1, 2, 3], [4, 5, 6]], [[7, 8], [9, 10], [11, 12]]),
-    ([[1, 2], [3, 4]], [[1, 2, 3]]),
-    ([[1, 0], [0, 1]], [[5, 6], [7, 8]]),
-    ([[0, 0], [0, 0]], [[1, 2], [3, 4]]),
-    ([[1, 2, 3]], [[4], [5], [6]]),
-    ([[5]], [[3]]),
-]
-
-
-@pytest.mark.parametrize("block", [1, 2, 256])
-def test_worked_products(spark, block):
-    shapes, entries = as_tables(spark, WORKED)
-    checks = {r.pair_id: r for r in N.pair_checks(shapes, entries).collect()}
-    assert checks[2].status == "inner_mismatch"
-    assert all(checks[p].status == "ok" for p in (1, 3, 4, 5, 6))
-    dense = N.dense_products(N.pair_checks(shapes, entries), shapes, entries, block=block).collect()
-    sparse = N.sparse_products(N.pair_checks(shapes, entries), shapes, entries, block=block).collect()
-    assert {(r.pair_id, r.row_idx, r.col_idx, r.value) for r in dense if r.value != 0} == {
-        (r.pair_id, r.row_idx, r.col_idx, r.value) for r in sparse}
-    got = {}
-    for r in dense:
-        got.setdefault(r.pair_id, {})[(r.row_idx, r.col_idx)] = r.value
-    for pid, (a, b) in enumerate(WORKED, start=1):
-        if pid == 2:
-            assert pid not in got
-            continue
-        want = np.asarray(a) @ np.asarray(b)
-        assert got[pid] == {(i, j): int(want[i, j]) for i in range(want.shape[0]) for j in range(want.shape[1])}
-    assert got[5] == {(0, 0): 32} and got[4] == {(i, j): 0 for i in range(2) for j in range(2)}
+def random_pairs():
+    """Seeded pairs of varied shape with negative values: mismatched, empty, and wider than one tile."""
+    rng = np.random.default_rng(11)
+    shapes = [((4, 7), (7, 3)), ((3, 5), (4, 2)), ((1, 9), (9, 1)), ((6, 6), (6, 6)), ((0, 0), (0, 0)), ((2, 13), (13, 5))]
+    return [(rng.integers(-50, 50, a), rng.integers(-50, 50, b)) for a, b in shapes]
+
+
+@pytest.mark.parametrize("block", [2, 4, 256])
+def test_random_products_match_numpy(spark, block):
+    pairs = random_pairs()
+    shapes, entries = as_tables(spark, pairs)
+    checks = N.pair_checks(shapes, entries)
+    status = {r.pair_id: r.status for r in checks.collect()}
+    want = {(i, *at, int(v)) for i, (a, b) in enumerate(pairs, 1) if a.shape[1] == b.shape[0]
+            for at, v in np.ndenumerate(a @ b)}
+    assert [i for i in status if status[i] == "inner_mismatch"] == [2]
+    dense = N.dense_products(checks, shapes, entries, block=block).collect()
+    sparse = N.sparse_products(checks, shapes, entries, block=block).collect()
+    assert {(r.pair_id, r.row_idx, r.col_idx, r.value) for r in dense} == want
+    assert {(r.pair_id, r.row_idx, r.col_idx, r.value) for r in sparse} == {w for w in want if w[3]}
+
+
+def test_constant_series_has_no_moments_however_partitioned(spark):
+    rows = spark.range(3_000).select(F.lit("k").alias("k"), F.lit(0.1).alias("x")).repartition(40)
+    assert N.moments(rows, "k", "x").collect() == [("k", 3_000, None, None)]
 
 
 def test_products_on_tables_match_numpy(spark, data_dir):
