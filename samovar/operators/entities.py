@@ -81,6 +81,15 @@ def mentions(processed: DataFrame, entries: DataFrame) -> DataFrame:
                          F.col("x.entity").alias("entity"))
 
 
+def add_mentions(found: DataFrame, more: DataFrame) -> DataFrame:
+    """``found`` and those mentions of ``more`` that share no word with any of ``found`` in their session."""
+    words = F.size(T.tokens("entity"))
+    covered = lambda df: df.withColumn("word", F.explode(F.sequence(F.col("position"), F.col("position") + words - 1)))
+    taken = covered(more).join(covered(found).select("session_id", "word"), ["session_id", "word"], "left_semi")
+    rest = more.join(taken.select("session_id", "position"), ["session_id", "position"], "left_anti")
+    return found.unionByName(rest.select(*found.columns))
+
+
 def entity_lists(processed: DataFrame, found: DataFrame) -> DataFrame:
     """Per session, its entities in order with repeats; ``[]`` when none was found."""
     lists = found.groupBy("session_id").agg(

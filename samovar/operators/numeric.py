@@ -1,17 +1,17 @@
 """Table-scale numerics: matrix products, quadratic curves and sample moments.
 
 Matrix products run tile-wise.  Entries are grouped into square tiles of side
-``block`` (each bounded to ``block * block`` cells).  A's and B's tiles meet on
-their shared inner tile index, and the tile pairs of one output tile are
-multiplied and summed with NumPy in one grouped task (BLAS in float64 when the
-integer bound makes that exact, int64 otherwise).  A group holds one output
-tile's inputs, so work per task is bounded by the tile size, and no row is
-emitted per pair of matching cells.
+``block``, each bounded to ``block * block`` cells.  A's and B's tiles meet on
+their shared inner tile index, and every pair of tiles is multiplied by itself
+with NumPy (BLAS in float64 when the integer bound makes that exact, int64
+otherwise).  Spark then adds up the cells of one place, so nothing held in a
+task grows with the matrices.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal, getcontext
 
 import numpy as np
 import pandas as pd
@@ -69,156 +69,130 @@ EXACT_FLOAT_LIMIT = 2 ** 53
 BLOCK_SCHEMA = "pair_id long, row_idx long, col_idx long, value long"
 
 
-def _block_sums(block: int, dense: bool):
-    """Sum the tile products of one output tile and emit its cells (non-zero only unless dense)."""
+def _tile_products(block: int):
+    """Multiply one pair of tiles after the other and emit the non-zero cells of each product."""
 
     def tile(r, c, v):
         t = np.zeros((block, block), dtype=np.int64)
-        if r is not None and len(r):
-            np.add.at(t, (np.asarray(r), np.asarray(c)), np.asarray(v, dtype=np.int64))
+        np.add.at(t, (np.asarray(r), np.asarray(c)), np.asarray(v, dtype=np.int64))
         return t
 
-    def run(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
-        pair_id, bi, bj = (int(x) for x in key)
-        total = np.zeros((block, block), dtype=np.int64)
-        for row in part.itertuples(index=False):
-            if row.a_r is None or row.b_r is None or not len(row.a_r) or not len(row.b_r):
-                continue
-            a, b = tile(row.a_r, row.a_c, row.a_v), tile(row.b_r, row.b_c, row.b_v)
-            bound = float(np.abs(a).max()) * float(np.abs(b).max()) * block
-            if bound < EXACT_FLOAT_LIMIT:
-                total += np.rint(a.astype(np.float64) @ b.astype(np.float64)).astype(np.int64)
-            else:
-                total += a @ b
-        rows_in, cols_in = int(part["rows_in"].iloc[0]), int(part["cols_in"].iloc[0])
-        view = total[:rows_in, :cols_in]
-        if dense:
-            i, j = np.indices(view.shape)
-            i, j = i.ravel(), j.ravel()
-        else:
-            i, j = np.nonzero(view)
-        return pd.DataFrame({
-            "pair_id": np.full(len(i), pair_id, dtype=np.int64),
-            "row_idx": i.astype(np.int64) + bi * block,
-            "col_idx": j.astype(np.int64) + bj * block,
-            "value": view[i, j].astype(np.int64),
-        })
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for row in part.itertuples(index=False):
+                a, b = tile(row.a_r, row.a_c, row.a_v), tile(row.b_r, row.b_c, row.b_v)
+                bound = float(np.abs(a).max()) * float(np.abs(b).max()) * block
+                if bound < EXACT_FLOAT_LIMIT:
+                    product = np.rint(a.astype(np.float64) @ b.astype(np.float64)).astype(np.int64)
+                else:
+                    product = a @ b
+                i, j = np.nonzero(product)
+                yield pd.DataFrame({
+                    "pair_id": np.full(len(i), row.pair_id, dtype=np.int64),
+                    "row_idx": i + row.bi * block, "col_idx": j + row.bj * block, "value": product[i, j],
+                })
 
     return run
 
 
-def _products(checks: DataFrame, shapes: DataFrame, entries: DataFrame, block: int, dense: bool) -> DataFrame:
-    ok = broadcast_if_small(checks.where(F.col("status") == "ok").select("pair_id", "n_rows", "n_cols"))
-    sides = broadcast_if_small(shapes.select("matrix_id", "pair_id", "side"))
+def _products(checks: DataFrame, shapes: DataFrame, entries: DataFrame, block: int) -> DataFrame:
+    """Non-zero cells of each tile pair's product; the cells of one place are still to be added up."""
     cells = (
         entries.where(F.col("value").isNotNull() & (F.col("value") != 0))
-        .join(sides, "matrix_id")
-        .join(ok.select("pair_id"), "pair_id", "left_semi")
+        .join(shapes.select("matrix_id", "pair_id", "side"), "matrix_id")
+        .join(checks.where(F.col("status") == "ok").select("pair_id"), "pair_id", "left_semi")
     )
     a = _blocks(cells.where(F.col("side") == "A"), "bi", "bk", "a", block)
-    b = _blocks(cells.where(F.col("side") == "B"), "bt", "bj", "b", block)
-    pairs = a.join(b, (a["pair_id"] == b["pair_id"]) & (a["bk"] == b["bt"])).select(
-        a["pair_id"], "bi", "bj", "a_r", "a_c", "a_v", "b_r", "b_c", "b_v"
-    )
-    if dense:
-        # Every output tile of every valid product, so tiles with no entries still emit zeros.
-        tiles = ok.where((F.col("n_rows") > 0) & (F.col("n_cols") > 0)).select(
-            "pair_id",
-            F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n_rows") - 1) / block))).alias("bi"),
-            "n_cols",
-        ).select("pair_id", "bi", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n_cols") - 1) / block)))
-                 .alias("bj"))
-        pairs = pairs.unionByName(tiles, allowMissingColumns=True)
-    shaped = pairs.join(ok, "pair_id").select(
-        "*",
-        F.least(F.lit(block), F.col("n_rows") - F.col("bi") * block).alias("rows_in"),
-        F.least(F.lit(block), F.col("n_cols") - F.col("bj") * block).alias("cols_in"),
-    ).drop("n_rows", "n_cols")
-    return shaped.groupBy("pair_id", "bi", "bj").applyInPandas(_block_sums(block, dense), BLOCK_SCHEMA)
+    b = _blocks(cells.where(F.col("side") == "B"), "bk", "bj", "b", block)
+    return a.join(b, ["pair_id", "bk"]).drop("bk").mapInPandas(_tile_products(block), BLOCK_SCHEMA)
+
+
+def _added_up(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("pair_id", "row_idx", "col_idx").agg(F.sum("value").alias("value"))
 
 
 def sparse_products(checks: DataFrame, shapes: DataFrame, entries: DataFrame,
                     block: int = DEFAULT_BLOCK) -> DataFrame:
     """Non-zero cells of A x B for every pair whose checks are 'ok'; exact integers."""
-    return _products(checks, shapes, entries, block, dense=False)
+    return _added_up(_products(checks, shapes, entries, block)).where(F.col("value") != 0)
 
 
 def dense_products(checks: DataFrame, shapes: DataFrame, entries: DataFrame,
                    block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Every cell of each valid product's shape, zeros included, one output tile per task group."""
-    return _products(checks, shapes, entries, block, dense=True)
+    """Every cell of each valid product's shape, zeros included."""
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    rows = checks.where("status = 'ok' and n_rows > 0 and n_cols > 0").select("pair_id", "n_cols", every("n_rows").alias("row_idx"))
+    # Rows are dealt out before their cells are made, so a large product fills many tasks.
+    zeros = rows.repartition("pair_id", "row_idx").select(
+        "pair_id", "row_idx", every("n_cols").alias("col_idx"), F.lit(0).cast("long").alias("value"))
+    return _added_up(_products(checks, shapes, entries, block).unionByName(zeros))
 
 
 # ---- quadratics -------------------------------------------------------------
 
-_NUM = r"([+-]?[0-9]+(?:[.][0-9]+)?)"
+_NUM = r"[+-]?[0-9]+(?:[.][0-9]+)?"
 COEFFICIENTS = rf"^{_NUM}[{T.WS}]+{_NUM}[{T.WS}]+{_NUM}$"
-EXACT = "decimal(30,10)"
+POINT = "struct<x:double,y:double>"
 
 
-def parse_coefficients(col: Column) -> Column:
-    """``struct(a, b, c)`` as exact decimals, or NULL when the text is not three numbers."""
+def coefficients(col: Column) -> Column:
+    """The three numbers of a curve as text, of any length, or NULL when it is not three numbers."""
     s = T.trim_ws(col)
-    ok = s.rlike(COEFFICIENTS)
-    parts = [F.regexp_extract(s, COEFFICIENTS, i).try_cast(EXACT) for i in (1, 2, 3)]
-    valid = ok & parts[0].isNotNull() & parts[1].isNotNull() & parts[2].isNotNull()
-    return F.when(valid, F.struct(parts[0].alias("a"), parts[1].alias("b"), parts[2].alias("c")))
+    return F.when(s.rlike(COEFFICIENTS), F.split(s, rf"[{T.WS}]+"))
 
 
-def _value_at(curve: Column, x: Column) -> Column:
-    a, b, c = (curve[k].cast("double") for k in "abc")
-    return a * x * x + b * x + c
+def _exact(*texts: list[str]) -> list[Decimal]:
+    """The numbers in ``texts``, with the precision set so that sums and products of four of them are exact."""
+    getcontext().prec = 60 + 4 * sum(len(x) for text in texts for x in text)
+    return [Decimal(x) for text in texts for x in text]
 
 
 def intersections(pairs: DataFrame) -> DataFrame:
-    """Meeting points of the two quadratics of each pair."""
-    p = pairs.select("pair_id", parse_coefficients(F.col("f")).alias("f"), parse_coefficients(F.col("g")).alias("g"))
-    A = F.col("f.a") - F.col("g.a")
-    B = F.col("f.b") - F.col("g.b")
-    C = F.col("f.c") - F.col("g.c")
-    p = p.withColumn("A", A).withColumn("B", B).withColumn("C", C)
-    D = F.col("B") * F.col("B") - F.lit(4) * F.col("A") * F.col("C")
-    p = p.withColumn("D", D)
-    Ad, Bd, Cd, Dd = (F.col(k).cast("double") for k in ("A", "B", "C", "D"))
-
-    def pt(x: Column) -> Column:
-        return F.struct(x.alias("x"), _value_at(F.col("f"), x).alias("y"))
-
-    empty = F.array().cast("array<struct<x:double,y:double>>")
-    root_lo = (-Bd - F.sqrt(Dd)) / (F.lit(2.0) * Ad)
-    root_hi = (-Bd + F.sqrt(Dd)) / (F.lit(2.0) * Ad)
-    points = (
-        F.when((F.col("A") == 0) & (F.col("B") == 0), empty)
-        .when(F.col("A") == 0, F.array(pt(-Cd / Bd)))
-        .when(F.col("D") < 0, empty)
-        .when(F.col("D") == 0, F.array(pt(-Bd / (F.lit(2.0) * Ad))))
-        .otherwise(F.array(pt(F.least(root_lo, root_hi)), pt(F.greatest(root_lo, root_hi))))
-    )
-    invalid = F.col("f").isNull() | F.col("g").isNull()
-    identical = (F.col("A") == 0) & (F.col("B") == 0) & (F.col("C") == 0)
-    status = F.when(invalid, "invalid").when(identical, "identical").otherwise("ok")
-    pts = F.when(~invalid & ~identical, points)
-    return p.select("pair_id", status.alias("status"), pts.alias("points")).withColumn(
-        "n_points", F.size("points").cast("int")
-    ).withColumn("n_points", F.when(F.col("points").isNotNull(), F.col("n_points")))
+    """Meeting points of the two quadratics of each pair.
+
+    No built-in type holds numbers of any length, so tasks compute with exact decimals.
+    """
+    @F.udf(f"array<{POINT}>", useArrow=True)
+    def meet(f, g):
+        if f is None or g is None:
+            return None
+        a, b, c, a2, b2, c2 = _exact(f, g)
+        da, db, dc = a - a2, b - b2, c - c2
+        root = db * db - 4 * da * dc
+        if not da:
+            xs = [-dc / db] if db else []
+        elif root > 0:
+            xs = sorted((-db + sign * root.sqrt()) / (2 * da) for sign in (-1, 1))
+        else:
+            xs = [] if root else [-db / (2 * da)]
+        # Adding zero turns -0.0 into 0.0.
+        return [(float(x) + 0.0, float((a * x + b) * x + c) + 0.0) for x in xs]
+
+    @F.udf("boolean", useArrow=True)
+    def same(f, g):
+        if f is None or g is None:
+            return None
+        numbers = _exact(f, g)
+        return numbers[:3] == numbers[3:]
+
+    curves = pairs.select("pair_id", coefficients(F.col("f")).alias("f"), coefficients(F.col("g")).alias("g"))
+    met = curves.select("pair_id", same("f", "g").alias("same"), meet("f", "g").alias("points"))
+    status = F.when(F.col("same").isNull(), "invalid").when(F.col("same"), "identical").otherwise("ok")
+    return met.select("pair_id", status.alias("status"), F.when(~F.col("same"), F.col("points")).alias("points")).withColumn(
+        "n_points", F.when(F.col("points").isNotNull(), F.size("points")))
 
 
 def vertices(pairs: DataFrame) -> DataFrame:
     """Extremum of each parsable curve; NULL coordinates for a line."""
-    curves = pairs.select(
-        "pair_id",
-        F.explode(F.array(
-            F.struct(F.lit("f").alias("curve"), parse_coefficients(F.col("f")).alias("q")),
-            F.struct(F.lit("g").alias("curve"), parse_coefficients(F.col("g")).alias("q")),
-        )).alias("e"),
-    ).select("pair_id", "e.curve", "e.q").where(F.col("q").isNotNull())
-    a, b, c = (F.col(f"q.{k}").cast("double") for k in "abc")
-    line = F.col("q.a") == 0
-    return curves.select(
-        "pair_id", "curve",
-        F.when(~line, -b / (F.lit(2.0) * a)).alias("vertex_x"),
-        F.when(~line, c - b * b / (F.lit(4.0) * a)).alias("vertex_y"),
-    )
+    @F.udf(POINT, useArrow=True)
+    def vertex(curve):
+        a, b, c = _exact(curve)
+        return (float(-b / (2 * a)) + 0.0, float(c - b * b / (4 * a)) + 0.0) if a else None
+
+    each = F.explode(F.create_map(F.lit("f"), coefficients(F.col("f")), F.lit("g"), coefficients(F.col("g"))))
+    curves = pairs.select("pair_id", each.alias("curve", "numbers")).where("numbers is not null")
+    return curves.withColumn("at", vertex("numbers")).select(
+        "pair_id", "curve", F.col("at.x").alias("vertex_x"), F.col("at.y").alias("vertex_y"))
 
 
 # ---- moments ----------------------------------------------------------------

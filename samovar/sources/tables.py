@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+    ArrayType, BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
     TimestampType,
 )
 
@@ -50,6 +50,8 @@ SCHEMAS: dict[str, StructType] = {
     ),
     "quadratic_pairs": _schema(("pair_id", LongType()), ("f", StringType()), ("g", StringType())),
     "sample_values": _schema(("value_id", LongType()), ("series_id", StringType()), ("x", DoubleType())),
+    "sentiment_labels": _schema(("text_id", LongType()), ("text", StringType()), ("sentiment", IntegerType())),
+    "name_labels": _schema(("text_id", LongType()), ("text", StringType()), ("names", ArrayType(StringType()))),
 }
 
 CHAT_COLUMNS = [f.name for f in SCHEMAS["chat_messages"].fields]

@@ -1,5 +1,7 @@
 """Gazetteer mentions against a sequential longest-match scan."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from samovar.operators import entities as E
@@ -57,7 +59,17 @@ def test_gazetteer_jobs_on_export(spark, data_dir):
     assert all(0 < w <= 1.0 for w in weights.values())
     lists = {r.session_id: r.entities for r in nlp.session_entities(spark, data_dir).collect()}
     assert set(lists) == set(processed)
-    assert sum(len(v) for v in lists.values()) == len(want)
+    listed = Counter((sid, e) for sid, _, e in want)
+    assert not listed - Counter((sid, e) for sid, names in lists.items() for e in names)
+
+
+def test_found_names_fill_in_between_listed_ones(spark):
+    schema = "session_id long, author string, position int, entity string"
+    # Made-up mentions for the test.
+    listed = spark.createDataFrame([(1, "x", 2, "a b")], schema)
+    more = spark.createDataFrame([(1, "x", 1, "c a"), (1, "x", 3, "b"), (1, "x", 4, "d"), (2, "x", 2, "a")], schema)
+    got = {(r.session_id, r.position, r.entity) for r in E.add_mentions(listed, more).collect()}
+    assert got == {(1, 2, "a b"), (1, 4, "d"), (2, 2, "a")}
 
 
 def test_model_sentiment_runs_in_batches(spark, data_dir):

@@ -187,3 +187,20 @@ def test_intersections_match_numpy_roots(spark):
         assert r.status == "ok" and [round(p.x, 6) for p in r.points] == [round(x, 6) for x in want], (fs, gs)
         for p in r.points:
             assert math.isclose(p.y, np.polyval(f, p.x), rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_curves_of_long_numbers_are_exact(spark):
+    tiny, huge = "0." + "0" * 40 + "1", "9" * 30
+    rows = [
+        (1, "0.001 0.0015 0.0005", "0 0 0"), (2, f"1 0 {tiny}", "1 0 0"), (3, f"0 1 -{huge}", "0 0 0"),
+        (4, f"{huge} 0 -{huge}", "0 0 0"), (5, f"1 {tiny} 0", "1.0 0 0"), (6, f"1 0 {tiny}", f"1 0 {tiny}0"),
+        (7, "1 0 " + "1" * 5000, "1 0 0"), (8, f"{tiny} 0 0", "0 0 0"),
+    ]
+    df = spark.createDataFrame(rows, "pair_id long, f string, g string")
+    got = {r.pair_id: (r.status, r.points and [p.x for p in r.points], r.n_points) for r in N.intersections(df).collect()}
+    assert got == {
+        1: ("ok", [-1.0, -0.5], 2), 2: ("ok", [], 0), 3: ("ok", [1e30], 1), 4: ("ok", [-1.0, 1.0], 2),
+        5: ("ok", [0.0], 1), 6: ("identical", None, None), 7: ("ok", [], 0), 8: ("ok", [0.0], 1),
+    }
+    tops = {(r.pair_id, r.curve): r.vertex_x for r in N.vertices(df).collect()}
+    assert tops[8, "f"] == 0.0 and tops[3, "f"] is None and len(tops) == 2 * len(rows)
