@@ -14,14 +14,18 @@ from samovar.llm.graph import components
 from samovar.sources.files import materialize
 
 THRESHOLD = 0.98
+# Cosines of the search are single precision and rounded to this many places; links are confirmed in double precision.
+PLACES = 6
 # Neighbours kept per vector.  A list full of links is enlarged to its whole component afterwards.
 NEIGHBOURS = 8
 # Random hyperplane cells that the first lists come from, and the vectors a cell holds on average.
-CELLS = 4
+CELLS = 8
 CELL_SIZE = 48
 # Vectors compared at once; larger groups are split at random, anew each round.
 GROUP = 256
 MAX_ROUNDS = 8
+# Growth of the links held in a round at which the lists count as settled.
+SETTLED = 0.001
 # Vectors whose links are found by brute force after each round, and the share of them to reach.
 AUDITED = 200
 RECALL = 0.99
@@ -53,39 +57,52 @@ def _edges(a: np.ndarray, b: np.ndarray, cosine: np.ndarray) -> pa.Table:
     return pa.table({"a": a.astype(np.int64), "b": b.astype(np.int64), "cosine": cosine.astype(float)})
 
 
+def distinct_vectors(units: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per different vector of a label, and which one stands for each vec_id.
+
+    The first table has vec_id (the smallest of the copies), label, unit and copies (how many
+    there are), the second vec_id and first_id.  Copies are told by 128 bits of hash and combined before the shuffle.
+    """
+    keys = [F.xxhash64("label", "unit").alias("k1"), F.xxhash64(F.lit(1), "unit", "label").alias("k2")]
+    marks = units.select("vec_id", *keys)
+    first = materialize(marks.groupBy("k1", "k2").agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies")))
+    different = units.join(first.select(F.col("first_id").alias("vec_id"), "copies"), "vec_id")
+    return materialize(different), marks.join(first, ["k1", "k2"]).select("vec_id", "first_id")
+
+
 def _nearest_in_groups(members: DataFrame) -> DataFrame:
-    """The nearest others of each vector among the members of its groups.
+    """The nearest others of each vector among the members of its groups, if they are as near as its ``bound``.
 
-    ``members`` has bucket (what one task handles), group, vec_id and unit.
+    ``members`` has bucket (what one task handles), group, vec_id, unit and bound.
     """
     def compare(rows: pa.Table) -> pa.Table:
         group, ids = rows.column("group").to_numpy(), rows.column("vec_id").to_numpy()
-        units = _matrix(rows.column("unit"))
+        units, bound = _matrix(rows.column("unit")), rows.column("bound").to_numpy()
         order = np.lexsort((ids, group))
         cuts = np.flatnonzero(np.concatenate(([True], group[order][1:] != group[order][:-1], [True])))
         found = [_edges(np.empty(0), np.empty(0), np.empty(0))]
         for start, end in zip(cuts[:-1], cuts[1:]):
             for at in range(start, end, GROUP):
-                # A vector can come to a group along several links.
-                mine, first = np.unique(ids[order[at:min(end, at + GROUP)]], return_index=True)
+                mine = order[at:min(end, at + GROUP)]
                 if len(mine) < 2:
                     continue
-                own = units[order[at:min(end, at + GROUP)][first]]
-                cosine = own @ own.T
+                cosine = np.round((units[mine] @ units[mine].T).astype(float), PLACES)
                 np.fill_diagonal(cosine, -2)
                 k = min(NEIGHBOURS, len(mine) - 1)
-                top = np.argpartition(-cosine, k - 1, 1)[:, :k]
-                found.append(_edges(np.repeat(mine, k), mine[top].ravel(), np.take_along_axis(cosine, top, 1).ravel()))
+                # Of equally near ones the smallest ids count, so that the lists of a crowd agree.
+                top = np.argpartition(np.arange(len(mine)) * 1e-10 - cosine, k - 1, 1)[:, :k]
+                near = np.take_along_axis(cosine, top, 1)
+                row, place = np.nonzero(near >= bound[mine][:, None])
+                found.append(_edges(ids[mine[row]], ids[mine[top[row, place]]], near[row, place]))
         return pa.concat_tables(found)
 
     return members.groupBy("bucket").applyInArrow(compare, _EDGE)
 
 
 def _best(edges: DataFrame) -> DataFrame:
-    """Each vector's NEIGHBOURS nearest of all edges found, in either direction."""
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine"))
+    """Each vector's NEIGHBOURS nearest of all edges found."""
     nearest = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
-    return both.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).withColumn(
+    return edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).withColumn(
         "place", F.row_number().over(nearest)).where(F.col("place") <= NEIGHBOURS).drop("place")
 
 
@@ -107,9 +124,9 @@ def _first_lists(units: DataFrame, sizes: dict, buckets: int) -> DataFrame:
                 [*batch.columns, pa.array(codes.tolist(), pa.list_(pa.int64()))], names=[*batch.schema.names, "cells"])
 
     label = units.schema["label"].dataType.simpleString()
-    coded = units.mapInArrow(cells, f"vec_id long, label {label}, unit array<double>, cells array<long>")
+    coded = units.mapInArrow(cells, f"vec_id long, label {label}, unit array<float>, cells array<long>")
     members = coded.select("vec_id", "unit", F.posexplode("cells").alias("cell", "code"), "label").select(
-        "vec_id", "unit", F.xxhash64("label", "cell", "code").alias("group"))
+        "vec_id", "unit", F.xxhash64("label", "cell", "code").alias("group"), F.lit(-1.0).alias("bound"))
     return _nearest_in_groups(members.withColumn("bucket", F.pmod("group", F.lit(buckets))))
 
 
@@ -122,7 +139,10 @@ def _descend(units: DataFrame, lists: DataFrame, turn: int, buckets: int) -> Dat
     met = lists.join(fame, "b").select(
         F.col("a").alias("vec_id"), F.xxhash64("b", F.pmod(F.xxhash64("a", F.lit(turn)), "parts")).alias("group"))
     own = lists.select(F.col("b").alias("vec_id"), F.xxhash64("a", F.lit(0).cast("long")).alias("group"))
-    members = met.unionByName(own).distinct().join(units.select("vec_id", "unit"), "vec_id")
+    full = F.count(F.lit(1)) >= NEIGHBOURS
+    bounds = lists.groupBy(F.col("a").alias("vec_id")).agg(F.when(full, F.min("cosine")).otherwise(-1.0).alias("bound"))
+    known = units.select("vec_id", "unit").join(bounds, "vec_id", "left").fillna(-1.0, "bound")
+    members = met.unionByName(own).distinct().join(known, "vec_id")
     return _nearest_in_groups(members.withColumn("bucket", F.pmod("group", F.lit(buckets))))
 
 
@@ -147,22 +167,33 @@ def _audit(units: DataFrame, total: int) -> DataFrame:
     return materialize(units.mapInArrow(search, "a long, b long"))
 
 
+def _confirmed(units: DataFrame, lists: DataFrame) -> DataFrame:
+    """The edges that are links, by their cosine in double precision."""
+    likely = lists.where(F.col("cosine") >= THRESHOLD - 10**-PLACES * 2).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = likely.join(units.select(F.col("vec_id").alias("a"), F.col("unit").alias("x")), "a").join(
+        units.select(F.col("vec_id").alias("b"), F.col("unit").alias("y")), "b")
+    cosine = F.aggregate(F.zip_with("x", "y", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+    return materialize(pairs.where(cosine >= THRESHOLD).select("a", "b"))
+
+
 def _whole_lists(units: DataFrame, groups: DataFrame) -> DataFrame:
-    """Number of links of each vector, from comparing every component with itself in blocks."""
+    """Number of links of each different vector, from comparing every component with itself in blocks."""
     sizes = groups.groupBy("component_id").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     dealt = groups.join(sizes, "component_id").join(units, F.col("node") == F.col("vec_id")).withColumn(
         "own", F.pmod(F.xxhash64("vec_id"), "blocks"))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    rows = dealt.select("component_id", "vec_id", "label", "unit", F.col("own").alias("i"), every.alias("j"), F.lit(True).alias("counts"))
-    columns = dealt.select("component_id", "vec_id", "label", "unit", every.alias("i"), F.col("own").alias("j"), F.lit(False).alias("counts"))
+    columns = ["component_id", "vec_id", "unit", "copies"]
+    left = dealt.select(*columns, F.col("own").alias("i"), every.alias("j"), F.lit(True).alias("counts"))
+    right = dealt.select(*columns, every.alias("i"), F.col("own").alias("j"), F.lit(False).alias("counts"))
 
     def count(part: pa.Table) -> pa.Table:
         left = part.column("counts").to_numpy(zero_copy_only=False)
-        ids, units = part.column("vec_id").to_numpy(), _matrix(part.column("unit"))
+        ids, units, copies = part.column("vec_id").to_numpy(), _matrix(part.column("unit")), part.column("copies").to_numpy()
         near = (units[left] @ units[~left].T >= THRESHOLD) & (ids[left][:, None] != ids[~left])
-        return pa.table({"vec_id": ids[left], "n_links": near.sum(1).astype(np.int64)})
+        return pa.table({"vec_id": ids[left], "n_links": near @ copies[~left]})
 
-    return rows.unionByName(columns).groupBy("component_id", "i", "j").applyInArrow(
+    return left.unionByName(right).groupBy("component_id", "i", "j").applyInArrow(
         count, "vec_id long, n_links long").groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
 
 
@@ -176,15 +207,16 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     components or have no label link with nothing.  Rows repeated under one
     vec_id count as one vector; other columns are ignored.
 
-    Neighbour lists start from random cells and are refined by introducing the
-    neighbours of each vector to one another.  After every round the links of
-    a fixed number of vectors are found by brute force, and rounds go on until
-    RECALL of these lie within components found, or lists stop improving.
+    Equal vectors take part as one.  Neighbour lists start from random cells and
+    are refined by introducing the neighbours of each vector to one another,
+    until a round adds hardly any link.  Then the links of a fixed number of
+    vectors, found by brute force, are looked up in the components; rounds go
+    on while fewer than RECALL of them are there.
     Lists are short, so those of large groups are full of links; they are then
     enlarged to the whole component, which is compared in blocks, and only the
     numbers of links leave the tasks.
     """
-    units = materialize(unit_vectors(vectors).dropDuplicates(["vec_id"]))
+    units, copies = distinct_vectors(materialize(unit_vectors(vectors).dropDuplicates(["vec_id"])))
     sizes = {r["label"]: r["n"] for r in units.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     ids = vectors.select(F.col("vec_id").cast("long"))
     if not sizes:
@@ -193,18 +225,27 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     buckets = max(8, total // 1_000)
     truth = _audit(units, total)
     wanted = truth.count()
-    lists = materialize(_best(_first_lists(units, sizes, buckets)))
+    rough = units.select("vec_id", "label", F.col("unit").cast("array<float>").alias("unit"))
+    lists = materialize(_best(_first_lists(rough, sizes, buckets)))
+    held = 0
     for turn in range(MAX_ROUNDS):
-        better = materialize(_best(lists.unionByName(_descend(units, lists, turn, buckets))))
-        changed = better.join(lists, ["a", "b"], "left_anti").count()
-        lists = better
-        groups = materialize(components(lists.where(F.col("cosine") >= THRESHOLD)))
+        lists = materialize(_best(lists.unionByName(_descend(rough, lists, turn, buckets))))
+        before, held = held, lists.where(F.col("cosine") >= THRESHOLD).count()
+        settled = held - before <= SETTLED * held
+        if not settled and turn < MAX_ROUNDS - 1:
+            continue
+        groups = materialize(components(_confirmed(units, lists)))
         joined = truth.join(groups.toDF("a", "ca"), "a").join(groups.toDF("b", "cb"), "b").where("ca = cb").count()
-        if joined >= RECALL * wanted and (changed < 0.05 * NEIGHBOURS * total or turn >= 2):
+        if joined >= RECALL * wanted:
             break
-    links = _whole_lists(units, groups)
+    found = (
+        units.select("vec_id", "copies").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+        .join(_whole_lists(units, groups), "vec_id", "left")
+        .select(F.col("vec_id").alias("first_id"), F.coalesce("component_id", "vec_id").alias("component_id"),
+                (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    )
     return (
-        ids.join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left").join(links, "vec_id", "left")
+        ids.join(copies.join(found, "first_id"), "vec_id", "left")
         .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
         .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
     )

@@ -115,6 +115,13 @@ def test_drop_rows_keeps_nulls(spark):
     assert Counter(r["doc_id"] for r in left.collect()) == Counter([None, *range(2, 50, 2)])
 
 
+def test_equal_vectors_count_each_copy(spark):
+    rows = [(i, [1.0, 2.0, 3.0], i % 2) for i in range(40)] + [(40, [1.0, 2.0, 3.1], 0), (41, [2.0, 4.0, 6.0], 0), (42, [-3.0, 1.0, 0.0], 0)]
+    got = {r["vec_id"]: tuple(r)[1:] for r in vector_links.link_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert got == {i: (19, 1, i == 1) if i % 2 and i < 40 else (21, 0, i == 0) for i in range(42)} | {42: (0, 42, True)}
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(40, 16))
