@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from samovar.functions import text as T
-from samovar.operators.lexicon import broadcast_if_small, lexicon_words
+from samovar.operators.lexicon import lexicon_words
 from samovar.sources.files import materialize
 
 
@@ -58,7 +58,7 @@ def mentions(processed: DataFrame, entries: DataFrame) -> DataFrame:
         .select("session_id", "author", F.explode(grams).alias("g"))
         .select("session_id", "author", "g.pos", "g.k", "g.gram")
     )
-    table = broadcast_if_small(entries.withColumnRenamed("entity", "gram"))
+    table = entries.withColumnRenamed("entity", "gram")
     matched = cands.join(table, ["gram", "k"])
     item = F.struct(F.col("pos"), (-F.col("k")).alias("neg_k"), F.col("gram").alias("entity"))
     grouped = matched.groupBy("session_id", "author").agg(F.array_sort(F.collect_list(item)).alias("m"))
@@ -168,7 +168,7 @@ def heavy_hitters(found: DataFrame, share: float = 0.01) -> DataFrame:
         .mapInPandas(_frequent_items(k), "entity string, n long")
     )
     total = summary.where(F.col("entity").isNull()).agg(F.sum("n")).first()[0] or 0
-    candidates = broadcast_if_small(summary.where(F.col("entity").isNotNull()).select("entity").distinct())
+    candidates = summary.where(F.col("entity").isNotNull()).select("entity").distinct()
     exact = entity_counts(found.join(candidates, "entity", "left_semi"))
     return exact.where(F.col("n_mentions") >= F.lit(share * total)).select(
         "entity", F.col("n_mentions").cast("double").alias("n_mentions_est")

@@ -1,10 +1,9 @@
 """Word lists, the lemma dictionary and token lookups against them.
 
 Lookups are joins: a message's tokens are exploded with their positions,
-joined to the word table and regrouped by the row's key.  The word table is
-broadcast only after its row count is checked against ``max_rows``;
-a larger dictionary takes a shuffle join, where adaptive execution splits
-skewed (very common) tokens.  When the input is already hash-partitioned on
+joined to the word table and regrouped by the row's key.  Spark broadcasts the
+word table if its size in bytes allows; a larger dictionary takes a shuffle
+join, where adaptive execution splits skewed (very common) tokens.  When the input is already hash-partitioned on
 its key (as sessions are after merging), the regroup needs no new shuffle.
 """
 
@@ -15,27 +14,10 @@ from pyspark.sql import functions as F
 
 from samovar.functions import text as T
 
-MAX_BROADCAST_ROWS = 2_000_000
-
 # Colloquial spellings added to the Russian stop list.
 EXTRA_RUSSIAN_STOP_WORDS = ["чё", "че"]
 
 
-_checked_rows: dict[int, int] = {}
-
-
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``table`` for broadcast when its checked row count is at most ``max_rows``.
-
-    The count is one small job per distinct lookup plan and is remembered by the
-    plan's semantic hash, so jobs that share a lookup table check it once.
-    """
-    key = table.semanticHash()
-    if key not in _checked_rows:
-        _checked_rows[key] = table.count()
-    return F.broadcast(table) if _checked_rows[key] <= max_rows else table
-
-
 def lexicon_words(word_lists: DataFrame) -> DataFrame:
     """``(list_name, word)``: lines trimmed of white space, lower-cased, blanks and repeats dropped."""
     return (
@@ -76,7 +58,7 @@ def count_listed_tokens(df: DataFrame, keys: list[str], tokens_col: str, words:
     counted; a word on two lists counts for both.  Rows with no hit stay with 0.
     """
     exploded = explode_tokens(df, tokens_col, keys)
-    table = broadcast_if_small(words.select(F.col("word").alias("tok"), "list_name"))
+    table = words.select(F.col("word").alias("tok"), "list_name")
     joined = exploded.join(table, "tok", "left")
     aggs = [F.count_if(F.col("list_name") == name).alias(out) for name, out in labels.items()]
     return joined.groupBy(*keys).agg(*aggs)

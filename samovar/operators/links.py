@@ -2,8 +2,8 @@
 
 A posted link is resolved by joining to the table of fetched pages instead of
 fetching it: the page's latest fetch gives the image when its status is 200.
-The page table holds one row per distinct URL after folding fetches, so it is
-broadcast after a checked size and otherwise joined by a shuffle on ``url``.
+The page table holds one row per distinct URL after folding fetches; Spark
+broadcasts it if its size in bytes allows and otherwise shuffles on ``url``.
 """
 
 from __future__ import annotations
@@ -12,10 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samovar.functions import text as T
-from samovar.operators.lexicon import broadcast_if_small
 
 GIF_HOST = "gifbox.example"
-MAX_PAGE_BROADCAST_ROWS = 5_000_000
 
 
 def host_link_pattern(host: str = GIF_HOST) -> str:
@@ -81,7 +79,7 @@ def latest_fetch(images: DataFrame) -> DataFrame:
 
 
 def _with_latest(links: DataFrame, images: DataFrame) -> DataFrame:
-    pages = broadcast_if_small(latest_fetch(images), MAX_PAGE_BROADCAST_ROWS)
+    pages = latest_fetch(images)
     return links.join(pages, links["link"] == pages["url"], "left")
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samovar.functions import text as T
-from samovar.operators.lexicon import broadcast_if_small
 
 DEFAULT_BLOCK = 256
 
@@ -34,7 +33,7 @@ def pair_checks(shapes: DataFrame, entries: DataFrame) -> DataFrame:
         F.max(F.when(F.col("side") == "B", F.col("n_rows"))).alias("k2"),
         F.max(F.when(F.col("side") == "B", F.col("n_cols"))).alias("n"),
     )
-    dims = broadcast_if_small(shapes.select("matrix_id", "pair_id", "n_rows", "n_cols"))
+    dims = shapes.select("matrix_id", "pair_id", "n_rows", "n_cols")
     outside = (
         (F.col("row_idx") < 0) | (F.col("row_idx") >= F.col("n_rows"))
         | (F.col("col_idx") < 0) | (F.col("col_idx") >= F.col("n_cols"))

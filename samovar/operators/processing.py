@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from samovar.functions import text as T
 from samovar.functions.timeparse import utc_hour
-from samovar.operators.lexicon import broadcast_if_small, count_listed_tokens, explode_tokens
+from samovar.operators.lexicon import count_listed_tokens, explode_tokens
 
 # Sentiment classes and their labels (neutral, positive, negative).
 SENTIMENT_LABELS = {0: "нейтрально", 1: "позитив", 2: "негатив"}
@@ -25,7 +25,7 @@ def _lemma_tokens(sessions: DataFrame, lemmas: DataFrame, keys: list[str]) -> Da
     """Exploded lower-cased tokens with ``lem``: the first-parse lemma, or the token itself."""
     toks = sessions.withColumn("_toks", T.tokens(F.lower("content")))
     exploded = explode_tokens(toks, "_toks", keys)
-    table = broadcast_if_small(lemmas.select(F.col("token").alias("tok"), "lemma"))
+    table = lemmas.select(F.col("token").alias("tok"), "lemma")
     return exploded.join(table, "tok", "left").withColumn("lem", F.coalesce("lemma", "tok"))
 
 
@@ -48,7 +48,7 @@ def process_sessions(sessions: DataFrame, lemmas: DataFrame, stop_words: DataFra
         *keys, "pos",
         F.posexplode_outer(T.tokens(T.normalize_text("lem"))).alias("sub_pos", "word"),
     )
-    stops = broadcast_if_small(stop_words.select("word", F.lit(True).alias("_stop")))
+    stops = stop_words.select("word", F.lit(True).alias("_stop"))
     marked = sub.join(stops, "word", "left")
     keep = F.col("word").isNotNull() & F.col("_stop").isNull()
     return _regroup(marked, keys, keep, ["pos", "sub_pos"], "word")
@@ -58,7 +58,7 @@ def remove_stopwords(df: DataFrame, stop_words: DataFrame, key: str = "id", text
     """Delete punctuation, lower-case, drop stop words; keep order and repeats."""
     toks = df.select(key, T.tokens(T.normalize_text(text_col)).alias("_toks"))
     exploded = explode_tokens(toks, "_toks", [key]).withColumnRenamed("tok", "word")
-    stops = broadcast_if_small(stop_words.select("word", F.lit(True).alias("_stop")))
+    stops = stop_words.select("word", F.lit(True).alias("_stop"))
     marked = exploded.join(stops, "word", "left")
     keep = F.col("word").isNotNull() & F.col("_stop").isNull()
     return _regroup(marked, [key], keep, ["pos"], "word").withColumnRenamed("content", "text")

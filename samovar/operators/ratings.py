@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samovar.functions import text as T
-from samovar.operators.lexicon import broadcast_if_small, lexicon_words
+from samovar.operators.lexicon import lexicon_words
 from samovar.sources.files import shared_dir
 
 MIN_RATING, MAX_RATING = 1, 10
@@ -98,7 +98,7 @@ def normalize_titles(books: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Lower-cased runs of 2+ word characters without stop words, joined by one space."""
     toks = books.select("isbn", T.word_tokens_min2(F.lower("title")).alias("_t"))
     exploded = toks.select("isbn", F.posexplode_outer("_t").alias("pos", "word"))
-    stops = broadcast_if_small(stop_words.select("word", F.lit(True).alias("_stop")))
+    stops = stop_words.select("word", F.lit(True).alias("_stop"))
     marked = exploded.join(stops, "word", "left")
     keep = F.col("word").isNotNull() & F.col("_stop").isNull()
     item = F.when(keep, F.struct("pos", "word"))
@@ -236,9 +236,8 @@ def feature_table(targets: DataFrame, tfidf: DataFrame, indexes: DataFrame, z: D
     width = tfidf.agg(F.max("term_index")).first()[0]
     width = 0 if width is None else width + 1
     vecs = tfidf.groupBy("isbn").agg(F.map_from_entries(F.collect_list(F.struct("term_index", "weight"))).alias("m"))
-    idx = broadcast_if_small(indexes)
-    a = idx.where(F.col("column_name") == "author").select(F.col("value").alias("author"), F.col("idx").alias("author_idx"))
-    p = idx.where(F.col("column_name") == "publisher").select(
+    a = indexes.where(F.col("column_name") == "author").select(F.col("value").alias("author"), F.col("idx").alias("author_idx"))
+    p = indexes.where(F.col("column_name") == "publisher").select(
         F.col("value").alias("publisher"), F.col("idx").alias("publisher_idx"))
     if width > 0:
         dense = F.transform(

@@ -199,7 +199,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     ).first()
     rows.append(("regression", rd["n"], rd["d"]))
     return spark.createDataFrame(
-        [(m, int(n), float(d or 0.0)) for m, n, d in rows], "model string, n_rows long, max_abs_difference double"
+        [(m, int(n), d) for m, n, d in rows], "model string, n_rows long, max_abs_difference double"
     )
 
 
