@@ -21,7 +21,7 @@ NEIGHBOURS = 8
 # Random hyperplane cells that the first lists come from, and the vectors a cell holds on average.
 CELLS = 8
 CELL_SIZE = 48
-# Vectors compared at once; larger groups are split at random, anew each round.
+# Vectors compared at once; larger groups are halved along random directions until they fit.
 GROUP = 256
 MAX_ROUNDS = 8
 # Growth of the links held in a round at which the lists count as settled.
@@ -57,6 +57,20 @@ def _edges(a: np.ndarray, b: np.ndarray, cosine: np.ndarray) -> pa.Table:
     return pa.table({"a": a.astype(np.int64), "b": b.astype(np.int64), "cosine": cosine.astype(float)})
 
 
+def _halved(units: np.ndarray, seed: int) -> Iterator[np.ndarray]:
+    """Row numbers in parts of at most GROUP, cut at the medians of random directions, so that near rows mostly stay together."""
+    directions = np.random.default_rng(seed)
+    parts = [np.arange(len(units))]
+    while parts:
+        part = parts.pop()
+        if len(part) <= GROUP:
+            yield np.sort(part)
+            continue
+        along = units[part] @ directions.normal(size=units.shape[1]).astype(units.dtype)
+        order = np.argsort(along, kind="stable")
+        parts += [part[order[:len(part) // 2]], part[order[len(part) // 2:]]]
+
+
 def distinct_vectors(units: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per different vector of a label, and which one stands for each vec_id.
 
@@ -82,8 +96,9 @@ def _nearest_in_groups(members: DataFrame) -> DataFrame:
         cuts = np.flatnonzero(np.concatenate(([True], group[order][1:] != group[order][:-1], [True])))
         found = [_edges(np.empty(0), np.empty(0), np.empty(0))]
         for start, end in zip(cuts[:-1], cuts[1:]):
-            for at in range(start, end, GROUP):
-                mine = order[at:min(end, at + GROUP)]
+            whole = order[start:end]
+            for part in _halved(units[whole], abs(int(group[whole[0]]))):
+                mine = whole[part]
                 if len(mine) < 2:
                     continue
                 cosine = np.round((units[mine] @ units[mine].T).astype(float), PLACES)

@@ -139,6 +139,19 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(n, n + 5))
 
 
+def test_pairs_in_a_crowded_cell_meet(spark):
+    rng = np.random.default_rng(5)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    around = lambda centre, cosine, n: unit(cosine * centre + (1 - cosine**2) ** 0.5 * unit(rng.normal(size=(n, 32))))
+    topic = around(unit(rng.normal(size=32)), 0.8, 1_000)
+    vectors = np.concatenate((topic, around(topic, 0.995, 1_000)))  # i and i + 1,000 are a pair
+    members = spark.createDataFrame(
+        [(0, 1, i, v.tolist(), -1.0) for i, v in enumerate(vectors)],
+        "bucket long, group long, vec_id long, unit array<float>, bound double")
+    met = {(r["a"], r["b"]) for r in vector_links._nearest_in_groups(members).collect()}
+    assert sum((i, i + 1_000) in met for i in range(1_000)) > 600
+
+
 def test_secrets_match_the_rules(spark):
     # Credentials made up for the test.
     texts = ['é password = "abc" token: abcdef12', "AKIA" + "A1" * 8 + " " + "AKIA" + "B" * 5, "0123456789abcdef" * 2,
