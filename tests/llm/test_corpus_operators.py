@@ -139,7 +139,7 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(n, n + 5))
 
 
-def test_pairs_in_a_crowded_cell_meet(spark):
+def test_pairs_in_a_crowded_cell_meet_and_count_in_the_audit(spark):
     rng = np.random.default_rng(5)
     unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
     around = lambda centre, cosine, n: unit(cosine * centre + (1 - cosine**2) ** 0.5 * unit(rng.normal(size=(n, 32))))
@@ -151,6 +151,16 @@ def test_pairs_in_a_crowded_cell_meet(spark):
     met = {(r["a"], r["b"]) for r in vector_links._nearest_in_groups(members).collect()}
     assert sum((i, i + 1_000) in met for i in range(1_000)) > 600
 
+    crowd = around(unit(rng.normal(size=32)), 0.999, 1_000)
+    units = spark.createDataFrame(
+        [(i, 0, v.tolist()) for i, v in enumerate(np.concatenate((vectors[:20], vectors[1_000:1_020], crowd)))],
+        "vec_id long, label int, unit array<float>")
+    whole = [(i, 40) for i in range(40, 1_040)]
+    pairs = [(i, i % 20) for i in range(40)]
+    for groups, complete in ((whole + pairs, True), (whole, False)):
+        groups = spark.createDataFrame(groups, "node long, component_id long")
+        assert vector_links._complete(units, groups, 1_040, 0) == complete
+
 
 def test_secrets_match_the_rules(spark):
     # Credentials made up for the test.
