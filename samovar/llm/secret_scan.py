@@ -18,6 +18,8 @@ PATTERNS = {
 BASE = ["assign", "access", "hex"]
 # A value seen with more owners than this is a widely copied example.
 MAX_LIVE_OWNERS = 2
+# So is one in more documents than this, even if all have the same owner.
+MAX_LIVE_DOCS = 10
 PLACEHOLDER = "<secret>"
 
 _SPAN = "struct<start:int,rank:int,kind:string,end:int,hash:string>"
@@ -65,7 +67,7 @@ def candidates(docs: DataFrame, owner: str) -> DataFrame:
 
 
 def live_spans(found: DataFrame) -> DataFrame:
-    """Spans whose value few owners have: row_id, doc_id, text_key, span and n_owners.
+    """Spans whose value few owners and few documents have: row_id, doc_id, text_key, span, n_owners and n_docs.
 
     Values are counted by distinct documents and owners over the whole corpus;
     copies are combined before each shuffle.
@@ -73,10 +75,11 @@ def live_spans(found: DataFrame) -> DataFrame:
     each = found.select("row_id", "doc_id", "text_key", "owner", F.explode("spans").alias("span")).withColumn(
         "hash", F.col("span.hash"))
     spread = (
-        each.groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("hash").agg(F.count(F.lit(1)).alias("n_owners"))
+        each.groupBy("hash", "owner").agg(F.count_distinct(F.struct("doc_id", "text_key")).alias("n"))
+        .groupBy("hash").agg(F.count(F.lit(1)).alias("n_owners"), F.sum("n").alias("n_docs"))
     )
-    return each.join(spread.where(F.col("n_owners") <= MAX_LIVE_OWNERS), "hash").drop("hash", "owner")
+    live = (F.col("n_owners") <= MAX_LIVE_OWNERS) & (F.col("n_docs") <= MAX_LIVE_DOCS)
+    return each.join(spread.where(live), "hash").drop("hash", "owner")
 
 
 def scan_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
@@ -85,13 +88,14 @@ def scan_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
     Three base kinds are always reported: ``assign`` (a password, secret, token
     or key given a value), ``access`` (access-key ids) and ``hex`` (long
     hexadecimal runs).  ``opaque`` strings, which merely look random, are added
-    only where at most MAX_LIVE_OWNERS owners have them: a value that many
-    owners share is an example copied from somewhere, not a live credential.
+    only where at most MAX_LIVE_OWNERS owners and MAX_LIVE_DOCS documents have
+    them: a value that many share is an example copied from somewhere, not a
+    live credential.
 
     Returns one row per input row: doc_id, base (array of base spans), spans
     (base and added ones, each with start, end, kind and value hash; positions
     count code points, end exclusive) and n_live (spans whose value few owners
-    have).  Null and empty texts have no spans; rows without an owner count as
+    and documents have).  Null and empty texts have no spans; rows without an owner count as
     one owner; repeated rows stay; other columns are ignored.
     """
     found = candidates(docs, owner)

@@ -182,6 +182,17 @@ def test_secrets_match_the_rules(spark):
     assert cleaned[4:] == [None, "", "opaque <secret>", *texts[7:]]
 
 
+def test_a_value_in_many_documents_of_one_owner_is_an_example(spark):
+    # Credentials made up for the test.
+    few, many = "Zz9" + "x7Q" * 8, "Yy1" + "k3P" * 8
+    texts = [f"{few} {i}" for i in range(10)] + [f"{many} {i}" for i in range(11)]
+    docs = table(spark, texts, sources=["one"] * len(texts))
+    found = secret_scan.scan_secrets(docs.union(docs)).select("doc_id", "n_live").distinct().collect()
+    assert {r["doc_id"]: r["n_live"] for r in found} == {i: int(i < 10) for i in range(21)}
+    cleaned = [r["text"] for r in secret_scan.redact_secrets(docs).orderBy("doc_id").collect()]
+    assert cleaned == [f"<secret> {i}" for i in range(10)] + texts[10:]
+
+
 def test_urls_take_the_longest_rule(spark):
     urls = [None, "", "no scheme", "http://A.Example.ORG/es/x?q#f", "https://example.org/en/12", "https://example.org/en/2",
             "http://fr.com", "http://fr.com/de/", "http://notexample.org#x", "ftp://com/fr/a"]
