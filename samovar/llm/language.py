@@ -213,9 +213,11 @@ def identify(docs: DataFrame, models: ByteModels | None) -> DataFrame:
 def keep_identified(docs: DataFrame, models: ByteModels | None) -> DataFrame:
     """The documents that are text in some language, with ``lang`` set to the predicted one.
 
-    Rows whose prediction is ``und`` go: null and empty texts and those without a letter.  All
-    other columns stay as they are.
+    Null and empty texts and those without a letter go.  When nothing was learned, ``lang`` stays
+    as it is.  So do all other columns.
     """
+    if models is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
     found = _predict(docs.select(others.alias("key"), "text"), models, with_text=True).where(F.col("lang_pred") != UNKNOWN)
     own = {"lang": F.col("lang_pred").alias("lang"), "text": F.col("text")}

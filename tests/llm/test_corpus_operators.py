@@ -57,6 +57,8 @@ def test_language_learns_and_rejects(spark):
     assert [(r["doc_id"], r["lang"], r["text"]) for r in kept] == [(0, "en", odd[0]), (1, "fr", odd[1]), (5, "fr", odd[5])]
     assert language.learn_languages(table(spark, [None, ""])) is None
     assert {r["lang_pred"] for r in language.identify(table(spark, odd), None).collect()} == {"und"}
+    unlabelled = language.keep_identified(table(spark, odd), None).orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["lang"], r["text"]) for r in unlabelled] == [(i, None, odd[i]) for i in (0, 1, 5)]
 
 
 def test_code_lengths_are_those_of_a_probability_model():
