@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samovar.llm import exact_dedup, language, packing, quality, secret_scan, sentence_pieces, shingle_join, url_filter, vector_links
+from samovar.llm import (
+    exact_dedup, language, packing, phrase_mining, quality, secret_scan, sentence_pieces, sharding, shingle_join,
+    url_filter, vector_links, whitening,
+)
 from samovar.sources.tables import table_path
 
 # Which addresses to train on; the longest rule that fits an address decides.
@@ -98,3 +101,25 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, with the check that they decode to its text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return sentence_pieces.encode_pieces(_table(spark, data_dir, "documents"), model)
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases of two and three words that belong together most."""
+    return phrase_mining.collocations(_table(spark, data_dir, "documents"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard and place in it; shards hold about equally many bytes."""
+    return sharding.shard_documents(_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's whitened components, a row each; deviations beyond 64 bits are null."""
+    found = whitening.whiten(_table(spark, data_dir, "embeddings"))
+    return found.select(
+        "vec_id", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "axis"), "n",
+        F.expr("try_cast(deviation as long)").alias("deviation"), "identity_error",
+    ).select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "axis.whitened", "axis.explained",
+             "identity_error")
