@@ -66,7 +66,7 @@ def _word_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             if not len(starts):
                 continue
             document = np.searchsorted(offsets, starts, "right") - 1
-            piece = np.cumsum(_ENDS_PIECE[data], dtype=np.int64)[starts] + document
+            piece = np.searchsorted(np.flatnonzero(_ENDS_PIECE[data]), starts) + document
             places = np.arange(len(starts)) + np.cumsum(np.diff(piece, prepend=piece[0]) > 0)
             bounds = np.concatenate(([0], np.cumsum(ends - starts)))
             words = pa.LargeStringArray.from_buffers(
