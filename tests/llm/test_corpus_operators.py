@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from samovar.llm import exact_dedup, language, packing, quality, secret_scan, shingle_join, url_filter, vector_links
@@ -230,6 +231,18 @@ def test_packing_places_every_token_once(spark):
     assert len({p["sequence_id"] for p in pieces}) == -(-total // packing.WINDOW)
 
 
+def test_token_ids_equal_the_librarys_on_odd_texts():
+    """Random strings of letters, marks that combine with them, signs, white space and special tokens, made up for the test."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rng, library = random.Random(7), Tokenizer.from_file(path)
+    parts = [*"aAzZjJwW09 \t\n'.,!<|>-_\u030a\u030c\u0301éÉßÄ×÷ÿİ\x85\xa0\u2003\x1c½日ſ\u212a", "'s", "'re", "<|endoftext|>", "don't"]
+    texts = ["J\u030c", "W\u030a", None, ""] + ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(5_000)]
+    for text, ids in zip(texts, packing.encode_texts(pa.array(texts), path), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids, text
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(6)
     texts = [words(rng, 40, ENGLISH) if i % 2 else words(rng, 40, ["!!", "buy", "$$", *ENGLISH[:4]]) for i in range(300)]
