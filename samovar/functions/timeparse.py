@@ -54,6 +54,12 @@ def shift_hours(col: Column | str, hours: int) -> Column:
     return c + F.make_dt_interval(F.lit(0), F.lit(hours))
 
 
+def utc_date(col: Column | str) -> Column:
+    """Date of a timestamp read in UTC, whatever the session time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / F.lit(86400)).cast("int"))
+
+
 def utc_hour(col: Column | str) -> Column:
     """Hour of day, 0 to 23, of a timestamp read in UTC, whatever the session time zone."""
     c = F.col(col) if isinstance(col, str) else col

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samovar.functions import text as T
-from samovar.functions.timeparse import utc_hour
-from samovar.operators.sessions import DEFAULT_CHUNK_SECONDS, MICROS
+from samovar.functions.timeparse import shift_hours, utc_date, utc_hour
+from samovar.operators.messages import MOSCOW_OFFSET_HOURS
+from samovar.operators.sessions import DEFAULT_CHUNK_SECONDS, GAP_SECONDS, MICROS
 from samovar.sources.files import materialize
 
 TOP_KEYWORDS = 20
@@ -151,3 +152,38 @@ def influence(messages: DataFrame) -> DataFrame:
         moved, spare = state.agg(F.sum("moved"), F.coalesce(F.sum(F.when(F.col("silent"), F.col("score"))), F.lit(0.0))).first()
         state = state.drop("moved")
     return state.select("member_id", "n_mentions", "score")
+
+
+def reply_pairs(ingested: DataFrame, max_gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Who answers whom: pairs of members with the number of answers and their mean time.
+
+    A message answers the one directly before it in its channel if another
+    member wrote that at most ``max_gap_seconds`` earlier.  Times are cut to
+    whole seconds, and messages without a time play no part.  A channel is
+    looked through in chunks; only their last messages meet in one task.
+    """
+    timed = ingested.where("ts is not null").select("channel", "author_id", "id", F.unix_micros("ts").alias("us"))
+    timed = timed.withColumn("chunk", _chunk("us"))
+    message = F.struct("us", "id", "author_id")
+    before = F.lag(message).over(Window.partitionBy("channel", "chunk").orderBy("us", "id"))
+    last = timed.groupBy("channel", "chunk").agg(F.max(message).alias("last")).select(
+        "channel", "chunk", F.lag("last").over(Window.partitionBy("channel").orderBy("chunk")).alias("carried"))
+    pairs = timed.withColumn("before", before).join(last, ["channel", "chunk"]).select(
+        "author_id", "us", F.coalesce("before", "carried").alias("before"))
+    seconds = F.floor((F.col("us") - F.col("before.us")) / MICROS)
+    return pairs.select("author_id", F.col("before.author_id").alias("answered_id"), seconds.alias("seconds")).where(
+        (F.col("author_id") != F.col("answered_id")) & (F.col("seconds") <= max_gap_seconds)
+    ).groupBy("author_id", "answered_id").agg(
+        F.count(F.lit(1)).alias("n_answers"), F.avg("seconds").alias("mean_seconds"))
+
+
+def retention(ingested: DataFrame) -> DataFrame:
+    """For the members who first wrote in a month, how many of them write in each later one (Moscow time)."""
+    month = F.trunc(utc_date(shift_hours("ts", MOSCOW_OFFSET_HOURS)), "month")
+    active = ingested.where("ts is not null").select("author_id", month.alias("month")).distinct()
+    cohorts = active.groupBy("author_id").agg(F.min("month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("n_members"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    return active.join(cohorts, "author_id").groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("n_active")).join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "n_members", "n_active", (F.col("n_active") / F.col("n_members")).alias("share"))

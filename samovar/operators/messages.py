@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samovar.functions import text as T
@@ -50,15 +50,19 @@ def ingest(raw_with_order: DataFrame, columns: list[str] | None = None) -> DataF
     return out
 
 
+def without_markup(column: str) -> Column:
+    """Text without tags and links."""
+    return T.strip_urls(T.strip_tags(column))
+
+
 def clean_messages(ingested: DataFrame) -> DataFrame:
     """Strip tags and links, drop empty messages, keep the alphabet, shift to Moscow time.
 
     The step order matters: a link-only message is dropped, while a message of
     punctuation survives as '' after the alphabet step.
     """
-    stripped = T.strip_urls(T.strip_tags("content"))
     return (
-        ingested.select("id", "author", "ts", stripped.alias("content"))
+        ingested.select("id", "author", "ts", without_markup("content").alias("content"))
         .where(F.col("content").isNotNull() & (F.col("content") != ""))
         .select(
             "id",

@@ -15,7 +15,7 @@ from decimal import Decimal, getcontext
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samovar.functions import text as T
@@ -212,3 +212,29 @@ def moments(samples: DataFrame, key: str, value: str) -> DataFrame:
         F.when(varies, _round2(F.skewness(value))).alias("skewness"),
         F.when(varies, _round2(F.kurtosis(value))).alias("kurtosis"),
     )
+
+
+def moment_summaries(samples: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Per group of ``keys``: n, total, extremes and central moments, from which any union of groups follows."""
+    n, spread = F.count(value), F.var_pop(value)
+    shape = lambda c: F.coalesce(F.nanvl(c, F.lit(0.0)), F.lit(0.0))
+    return samples.groupBy(*keys).agg(
+        n.alias("n"), F.sum(value).alias("total"), F.min(value).alias("low"), F.max(value).alias("high"),
+        (n * spread).alias("m2"), (n * shape(F.skewness(value)) * F.pow(spread, 1.5)).alias("m3"),
+        (n * F.when(F.min(value) != F.max(value), F.kurtosis(value) + 3).otherwise(0.0) * spread * spread).alias("m4"))
+
+
+def merged_moments(summaries: DataFrame, keys: list[str]) -> DataFrame:
+    """n, mean, skewness and kurtosis (as in ``moments``) of larger groups, from their summaries alone."""
+    whole = Window.partitionBy(*keys)
+    d = F.col("total") / F.col("n") - F.sum("total").over(whole) / F.sum("n").over(whole)
+    rows = summaries.where("n > 0").withColumn("d", d)
+    n, d, m2, m3, m4 = (F.col(c) for c in ("n", "d", "m2", "m3", "m4"))
+    size, varies = F.sum("n"), F.min("low") != F.max("high")
+    second = F.sum(m2 + n * d * d) / size
+    third = F.sum(m3 + 3 * d * m2 + n * d * d * d) / size
+    fourth = F.sum(m4 + 4 * d * m3 + 6 * d * d * m2 + n * d * d * d * d) / size
+    return rows.groupBy(*keys).agg(
+        size.alias("n"), (F.sum("total") / size).alias("mean"),
+        F.when(varies, _round2(third / F.pow(second, 1.5))).alias("skewness"),
+        F.when(varies, _round2(fourth / (second * second) - 3)).alias("kurtosis"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from samovar.operators import ratings as R
 from samovar.operators import recommend as M
+from samovar.operators import similar
 from samovar.sources.files import fresh_folder, materialize
 from samovar.sources.tables import read_table, with_row_order
 
@@ -212,6 +213,11 @@ def personal_book_recommendations(spark: SparkSession, data_dir: str) -> DataFra
     return M.top_unrated(model, users, clean_books(spark, data_dir), rated, 10)
 
 
+def similar_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten books most similar to each rated book by how the same readers rated both."""
+    return similar.similar_books(clean_ratings(spark, data_dir))
+
+
 def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation error of each candidate setting, on a split of the training rows only."""
     rows = []

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from samovar.operators import links as G
+from samovar.operators.as_of import latest_before
 from samovar.plans.chat import ingested
 from samovar.sources.files import fresh_folder
 from samovar.sources.tables import read_table
@@ -63,6 +65,17 @@ def gif_link_resolution_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.resolution_stats(_links(spark, data_dir), _images(spark, data_dir))
 
 
+def gif_images_when_posted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each posted link with the image that its page showed then, by the page's latest fetch up to that time."""
+    messages = ingested(spark, data_dir, ["author", "content", "created_at"])
+    links = G.first_link(G.link_messages(messages)).where("link is not null").withColumnRenamed("link", "url")
+    posted = links.join(messages.select("id", "ts"), "id")
+    fetches = _images(spark, data_dir).select("url", F.col("fetched_at").alias("ts"), "status", "image_url")
+    return latest_before(posted, fetches, "url", "ts").select(
+        "id", "author", F.col("url").alias("link"), F.col("event.ts").alias("fetched_at"),
+        F.when(F.col("event.status") == 200, F.col("event.image_url")).alias("image_url"))
+
+
 def _top(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.top_images(G.image_counts(resolved(spark, data_dir)), 20)
 

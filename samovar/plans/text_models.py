@@ -8,7 +8,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samovar.operators import lemmas as L
 from samovar.operators import text_models as M
+from samovar.operators.lexicon import first_parse_lemmas
 from samovar.operators.ratings import split_side
 from samovar.sources.files import fresh_folder
 from samovar.sources.tables import read_table
@@ -62,3 +64,22 @@ def name_recognizer(spark: SparkSession, data_dir: str) -> DataFrame:
     M.name_scores(result).write.parquet(f"{folder}/errors")
     log.info("name_recognizer: %s", spark.read.parquet(f"{folder}/errors").first())
     return result
+
+
+def lemma_guesser(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out word forms with the lemma that the saved endings give them; the accuracy is logged and saved.
+
+    A lemma is held out with all its forms, so none of them was seen in learning.
+    """
+    forms = first_parse_lemmas(read_table(spark, data_dir, "word_forms")).withColumn("side", split_side("lemma"))
+    folder = fresh_folder(spark, "lemma_model")
+    L.learn_endings(forms.where("side = 'train'")).write.parquet(f"{folder}/endings")
+    held_out = forms.where("side = 'test'").select("token", "lemma")
+    guesses = L.guess_lemmas(held_out, spark.read.parquet(f"{folder}/endings"))
+    held_out.join(guesses, "token").write.parquet(f"{folder}/guesses")
+    result = spark.read.parquet(f"{folder}/guesses")
+    right = lambda c: F.avg((F.col("lemma") == F.col(c)).cast("double"))
+    result.agg(right("guess").alias("accuracy"), right("token").alias("unchanged_accuracy"),
+               F.count(F.lit(1)).alias("n_rows")).write.parquet(f"{folder}/errors")
+    log.info("lemma_guesser: %s", spark.read.parquet(f"{folder}/errors").first())
+    return result

@@ -51,6 +51,11 @@ SCHEMAS: dict[str, StructType] = {
     "quadratic_pairs": _schema(("pair_id", LongType()), ("f", StringType()), ("g", StringType())),
     "sample_values": _schema(("value_id", LongType()), ("series_id", StringType()), ("x", DoubleType())),
     "sentiment_labels": _schema(("text_id", LongType()), ("text", StringType()), ("sentiment", IntegerType())),
+    "word_forms": _schema(
+        ("token", StringType()), ("parse_rank", IntegerType()), ("lemma", StringType()),
+        ("tag", StringType()), ("score", DoubleType()),
+    ),
+    "forum_posts": _schema(("post_id", LongType()), ("thread_id", LongType()), ("text", StringType())),
     "name_labels": _schema(("text_id", LongType()), ("text", StringType()), ("names", ArrayType(StringType()))),
 }
 

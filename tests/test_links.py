@@ -151,3 +151,25 @@ def test_og_image_reads_attributes_and_hidden_text_in_order(spark):
     }
     df = spark.createDataFrame([(h, w) for h, w in pages.items()], "html string, want string")
     assert df.select(G.og_image(F.col("html")), "want").collect() == [(w, w) for w in pages.values()]
+
+
+def test_latest_fetch_before_posting_equals_a_plain_loop(spark):
+    """A page that most messages link to, fetched often, next to rare and unfetched ones; made up for the test."""
+    import datetime as dt
+    import random
+
+    from samovar.operators.as_of import latest_before
+
+    rng = random.Random(6)
+    at = lambda minutes: dt.datetime(2024, 1, 1) + dt.timedelta(minutes=minutes)
+    posts = [(i, rng.choice(["hot"] * 8 + ["rare", "never", None]), at(rng.randrange(3_000)) if rng.random() < 0.95 else None)
+             for i in range(400)]
+    fetches = [("hot", at(m), m) for m in rng.sample(range(100, 3_000), 40)] + [("rare", at(1_500), -1)]
+    got = latest_before(spark.createDataFrame(posts, "id long, url string, ts timestamp"),
+                        spark.createDataFrame(fetches, "url string, ts timestamp, image long"), "url", "ts").collect()
+    want = {}
+    for i, url, ts in posts:
+        before = [(t, image) for u, t, image in fetches if ts is not None and u == url and t <= ts]
+        want[i] = max(before)[1] if before else None
+    assert len(got) == len(posts)
+    assert {r.id: r.event and r.event.image for r in got} == want

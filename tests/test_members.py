@@ -94,3 +94,46 @@ def test_influence_solves_its_equations(spark):
     want = np.linalg.solve(np.eye(len(ids)) - 0.85 * passed.T, np.full(len(ids), 0.15 / len(ids)))
     assert np.allclose([got[i].score for i in ids], want, rtol=1e-4)
     assert [got[i].n_mentions for i in ids] == w.sum(0).tolist()
+
+
+def test_replies_and_retention_follow_a_plain_walk(spark, data_dir):
+    rows = chat.ingested(spark, data_dir, ["channel", "author_id", "created_at"]).where("ts is not null").collect()
+    rows.sort(key=lambda r: (r.channel, r.ts, r.id))
+    seconds = defaultdict(list)
+    for a, b in zip(rows, rows[1:]):
+        gap = (b.ts - a.ts) // dt.timedelta(seconds=1)
+        if a.channel == b.channel and a.author_id != b.author_id and gap <= 1200:
+            seconds[b.author_id, a.author_id].append(gap)
+    got = {(r.author_id, r.answered_id): (r.n_answers, r.mean_seconds) for r in members.reply_network(spark, data_dir).collect()}
+    assert got.keys() == seconds.keys()
+    assert all(n == len(seconds[k]) and math.isclose(mean, sum(seconds[k]) / n) for k, (n, mean) in got.items())
+
+    months = defaultdict(set)
+    for r in rows:
+        local = r.ts + dt.timedelta(hours=3)
+        months[r.author_id].add(12 * local.year + local.month - 1)
+    cohorts = Counter(min(m) for m in months.values())
+    active = Counter((min(m), x - min(m)) for m in months.values() for x in m)
+    got = {(12 * r.cohort_month.year + r.cohort_month.month - 1, r.months_since): r
+           for r in members.member_retention(spark, data_dir).collect()}
+    assert {k: (r.n_members, r.n_active) for k, r in got.items()} == {k: (cohorts[k[0]], n) for k, n in active.items()}
+    assert all(r.share == r.n_active / r.n_members for r in got.values())
+
+
+def test_trends_from_summaries_equal_direct_moments(spark, data_dir):
+    lengths = defaultdict(list)
+    for r in chat.cleaned(spark, data_dir).collect():
+        if r.author is not None and r.created_at is not None:
+            day = r.created_at.date()
+            for period, start in (("day", day), ("month", day.replace(day=1)), ("year", day.replace(month=1, day=1))):
+                lengths[r.author, period, start].append(len(r.content.split()))
+    got = {(r.author, r.period, r.period_start): r for r in members.message_length_trends(spark, data_dir).collect()}
+    assert got.keys() == lengths.keys()
+    for key, values in lengths.items():
+        r, x = got[key], np.array(values, float)
+        assert r.n == len(x) and math.isclose(r.mean_words, x.mean())
+        if len(set(values)) == 1:
+            assert r.skewness is None and r.kurtosis is None
+        else:
+            z = (x - x.mean()) / x.std()
+            assert abs(r.skewness - (z**3).mean()) <= 0.0051 and abs(r.kurtosis - (z**4).mean() + 3) <= 0.0051
