@@ -82,20 +82,3 @@ def html_escape(col: Column | str) -> Column:
     for raw, ref in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#x27;")):
         out = F.replace(out, F.lit(raw), F.lit(ref))
     return out
-
-
-# Character references decoded in attribute values: name or number, then the character.
-CHARACTER_REFERENCES = [
-    ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&nbsp;", "\u00a0"),
-    ("&#39;", "'"), ("&#x27;", "'"), ("&#34;", '"'), ("&#x22;", '"'), ("&#47;", "/"),
-    ("&#x2F;", "/"), ("&#x2f;", "/"), ("&#60;", "<"), ("&#62;", ">"), ("&#38;", "&"),
-    ("&#x26;", "&"), ("&amp;", "&"),
-]
-
-
-def html_unescape(col: Column | str) -> Column:
-    """Decode the common character references; '&amp;' last so nothing decodes twice."""
-    out = _c(col)
-    for ref, raw in CHARACTER_REFERENCES:
-        out = F.replace(out, F.lit(ref), F.lit(raw))
-    return out

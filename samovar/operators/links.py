@@ -8,6 +8,10 @@ broadcasts it if its size in bytes allows and otherwise shuffles on ``url``.
 
 from __future__ import annotations
 
+import re
+from html import unescape
+from html.entities import html5
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,30 +37,51 @@ def first_link(messages: DataFrame, host: str = GIF_HOST) -> DataFrame:
     return messages.select("id", "author", F.regexp_substr("content", F.lit(host_link_pattern(host))).alias("link"))
 
 
-# Lenient HTML scanning: comments and script or style bodies hold no elements.
-# One pass from left to right, so whichever opens first hides the other.
-_HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
-# Ordinary characters are taken in whole runs, so long tags need no deep recursion.
-_META_TAG = r"""(?is)<meta\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+# Lenient HTML scanning, from left to right: comments, script and style elements, and other
+# tags.  Each is taken whole, so what looks like a tag inside one of them is none.  Quotes only
+# count after an equals sign; other characters are taken in runs, so long tags need no deep recursion.
+_MARKUP = (r"""(?is)<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z)"""
+           r"""|<[a-z](?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>""")
+_META_TAG = r"(?i)^<meta[\s/>]"
 _ATTRIBUTE = r"""(?is)(?<![^\s"'>/=])([^\s"'>/=]++)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))"""
+_REFERENCE = re.compile(r"&(?:#\d+;?|#[xX][\da-fA-F]+;?|[A-Za-z][A-Za-z\d]*(?:;|(?!=)))")
 
 
-def _attr_value(tag: Column, name: str) -> Column:
-    """Value of the first attribute ``name`` (any case; quoted either way or bare); NULL when absent.
-
-    Attributes are read in order, so text inside another one's value is no attribute.
-    """
-    names, *values = [F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), F.lit(i)) for i in (1, 2, 3, 4)]
+def _attr_value(attributes: tuple[Column, ...], name: str) -> Column:
+    """Value of the first attribute ``name`` (any case; quoted either way or bare); NULL when absent."""
+    names, *values = attributes
     at = F.array_position(F.transform(names, F.lower), name)
     return F.when(at > 0, F.concat(*[F.get(v, at.cast("int") - 1) for v in values]))
 
 
+def decode_references(value: str) -> str:
+    """Decode all character references of an attribute's value in one pass.
+
+    As in browsers, a name counts only whole, and not without its semicolon
+    before an equals sign, so the parameters of an address keep their names.
+    """
+    def decoded(found: re.Match) -> str:
+        reference = found[0]
+        return unescape(reference) if reference[1] == "#" else html5.get(reference[1:], reference)
+
+    return _REFERENCE.sub(decoded, value) if "&" in value else value
+
+
 def og_image(html: Column, prop: str = "og:image") -> Column:
     """``content`` of the first ``<meta>`` whose ``property`` equals ``prop``, decoded."""
-    tags = F.regexp_extract_all(F.regexp_replace(html, _HIDDEN, ""), F.lit(_META_TAG), 0)
-    matching = F.filter(tags, lambda t: T.html_unescape(_attr_value(t, "property")) == prop)
-    first = F.get(matching, 0)
-    return T.html_unescape(_attr_value(first, "content"))
+    def attributes(tag: Column) -> Column:
+        found = tuple(F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), F.lit(i)) for i in (1, 2, 3, 4))
+        return F.struct(_attr_value(found, "property").alias("property"), _attr_value(found, "content").alias("content"))
+
+    @F.udf("string", useArrow=True)
+    def first_content(metas):
+        for meta in metas or []:
+            if meta["property"] is not None and decode_references(meta["property"]) == prop:
+                return meta["content"] and decode_references(meta["content"])
+        return None
+
+    tags = F.filter(F.regexp_extract_all(html, F.lit(_MARKUP), 0), lambda tag: tag.rlike(_META_TAG))
+    return first_content(F.transform(tags, attributes))
 
 
 def page_images(pages: DataFrame) -> DataFrame:

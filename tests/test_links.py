@@ -173,3 +173,34 @@ def test_latest_fetch_before_posting_equals_a_plain_loop(spark):
         want[i] = max(before)[1] if before else None
     assert len(got) == len(posts)
     assert {r.id: r.event and r.event.image for r in got} == want
+
+
+def test_page_image_agrees_with_a_lenient_parser(spark):
+    """Odd forms of markup, made up for the test, read as Python's own HTML parser reads them."""
+    from html.parser import HTMLParser
+
+    class First(HTMLParser):
+        found = None
+
+        def handle_starttag(self, tag, attrs):
+            if tag == "meta" and self.found is None and dict(reversed(attrs)).get("property") == "og:image":
+                self.found = (dict(reversed(attrs)).get("content"),)
+
+    tag = '<meta property="og:image" content="{}">'
+    pages = [tag.format(v) for v in ("&eacute;&copy;", "&#61;&#x2014;", "&#38;amp;", "a?x=1&amp;copy=2", "&unknown;", "", "日 &lt;")]
+    pages += [
+        '<meta-x property="og:image" content="no">' + tag.format("yes"),
+        """<a title="<meta property=og:image content=w>">""" + tag.format("yes"),
+        "<p don't><meta property=og:image content=bare><p isn't>", "<META CONTENT='q\"q' PROPERTY='og:image' />",
+        "<!-- " + tag.format("no") + " -->" + tag.format("yes"), "<script>'" + tag.format("no") + "'</script>" + tag.format("yes"),
+        "<style >" + tag.format("no") + "</style><scripted>" + tag.format("yes"), '<meta property="og:image">' + tag.format("no"),
+        '<meta property="og:image:width" content="1">', '<meta name="a>b" property = "og&#58;image" content = "x">',
+        "<div " + "a=b " * 20_000 + ">" + tag.format("yes"), "no markup", "< meta property=og:image content=no>"]
+    want = []
+    for page in pages:
+        parser = First()
+        parser.feed(page)
+        want.append(parser.found and parser.found[0])
+    table = spark.createDataFrame(list(enumerate(pages)) + [(len(pages), None)], "id long, html string")
+    got = [r[0] for r in table.orderBy("id").select(G.og_image(F.col("html"))).collect()]
+    assert got == want + [None]
