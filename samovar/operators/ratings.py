@@ -179,26 +179,28 @@ def category_indexes(books: DataFrame, columns: tuple[str, ...] = ("author", "pu
     return out
 
 
+def _term_counts(titles: DataFrame) -> DataFrame:
+    """Count of each term in each title; ``titles`` has ``isbn`` and ``title_norm``."""
+    terms = titles.select("isbn", F.explode(F.split(F.col("title_norm"), " ")).alias("term"))
+    return terms.where(F.col("term") != "").groupBy("isbn", "term").agg(F.count(F.lit(1)).alias("tf"))
+
+
+def title_vocabulary(titles: DataFrame, vocab_size: int = VOCABULARY_SIZE) -> DataFrame:
+    """The most frequent terms of titles: term, term_index (0 is the most frequent) and idf."""
+    totals = _term_counts(titles).groupBy("term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df"))
+    order = [F.col("total").desc(), F.col("term").asc()]
+    idf = F.log(F.lit(1.0 + titles.count()) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
+    return totals.orderBy(*order).limit(vocab_size).select(
+        "term", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("term_index"), idf.alias("idf"))
+
+
 def title_tfidf(titles: DataFrame, vocab_size: int = VOCABULARY_SIZE) -> DataFrame:
     """Sparse L2-normalised TF-IDF rows ``(isbn, term, term_index, weight)``.
 
-    ``titles`` has ``isbn`` and ``title_norm``.  The vocabulary is a top-k of
-    term totals (at most ``vocab_size`` rows), so it is broadcast safely.
+    The vocabulary has at most ``vocab_size`` rows, so it is broadcast safely.
     """
-    n = titles.count()
-    terms = titles.select("isbn", F.explode(F.split(F.col("title_norm"), " ")).alias("term")).where(
-        F.col("term") != ""
-    )
-    tf = terms.groupBy("isbn", "term").agg(F.count(F.lit(1)).alias("tf"))
-    totals = tf.groupBy("term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df"))
-    top = totals.orderBy(F.col("total").desc(), F.col("term").asc()).limit(vocab_size)
-    vocab = top.select(
-        "term", "df",
-        (F.row_number().over(Window.orderBy(F.col("total").desc(), F.col("term").asc())) - 1)
-        .cast("int").alias("term_index"),
-    )
-    idf = F.log(F.lit(1.0 + n) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
-    raw = tf.join(F.broadcast(vocab), "term").withColumn("raw", F.col("tf") * idf)
+    vocab = F.broadcast(title_vocabulary(titles, vocab_size))
+    raw = _term_counts(titles).join(vocab, "term").withColumn("raw", F.col("tf") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("isbn")))
     return raw.select("isbn", "term", "term_index", (F.col("raw") / norm).alias("weight")).where(
         F.col("weight") != 0

@@ -12,15 +12,15 @@ training rows and saved with the linear model, so it scores raw book rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
-    IDF, CountVectorizer, Imputer, Normalizer, OneHotEncoder, RegexTokenizer, SQLTransformer,
-    StandardScaler, StopWordsRemover, StringIndexer, VectorAssembler,
+    CountVectorizerModel, ElementwiseProduct, FeatureHasher, Imputer, Normalizer, RegexTokenizer, SQLTransformer,
+    StandardScaler, VectorAssembler,
 )
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,7 +30,12 @@ from samovar.functions.text import WORD
 from samovar.operators.ratings import MAX_RATING, MIN_RATING, global_index
 from samovar.sources.files import materialize
 
-MAX_ITEM_FACTOR_ROWS = 5_000_000
+# Books that a task scores together, users that a task scores against them, and users in one matrix product.
+BOOKS_PER_BLOCK = 20_000
+USERS_PER_TASK = 20_000
+USERS_AT_ONCE = 256
+# Indicators that authors and publishers are hashed to.
+CATEGORY_WIDTH = 1 << 14
 
 
 def clip(c: Column, lo: float = MIN_RATING, hi: float = MAX_RATING) -> Column:
@@ -43,6 +48,11 @@ def mean_absolute_error(scored: DataFrame, label: str, prediction: str = "predic
     return scored.agg(F.avg(F.abs(F.col(label) - F.col(prediction))).alias("mae"), F.count(F.lit(1)).alias("n"))
 
 
+def _unseen(key: str) -> Column:
+    """A negative id, which has no factors; unseen keys get many, so they don't meet in one task."""
+    return (-1 - F.pmod(F.xxhash64(key), F.lit(1 << 30))).cast("int")
+
+
 class FactorizationModel:
     """Fitted biases, id tables and ALS factors."""
 
@@ -53,8 +63,8 @@ class FactorizationModel:
         """Adds ``prediction`` to rows with ``user_id`` and ``isbn``; every row is scored."""
         scored = (
             pairs.join(self.users, "user_id", "left").join(self.items, "isbn", "left")
-            .withColumn("uid", F.coalesce("uid", F.lit(-1)))
-            .withColumn("iid", F.coalesce("iid", F.lit(-1)))
+            .withColumn("uid", F.coalesce("uid", _unseen("user_id")))
+            .withColumn("iid", F.coalesce("iid", _unseen("isbn")))
         )
         scored = self.als.transform(scored).withColumnRenamed("prediction", "_pq")
         pred = (
@@ -75,7 +85,7 @@ class FactorizationModel:
         mean = spark.read.parquet(f"{path}/mean").first()[0]
         return FactorizationModel(
             mean, spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/items"),
-            ALSModel.load(f"{path}/als"),
+            ALSModel.read().session(spark).load(f"{path}/als"),
         )
 
 
@@ -102,114 +112,130 @@ def fit_factorization(train: DataFrame, rank: int = 8, reg: float = 0.1, max_ite
     return FactorizationModel(mean, users, items, als.fit(resid))
 
 
+def _book_blocks(model: FactorizationModel, books: DataFrame, per_block: int) -> DataFrame:
+    """Every book's block, bias b, factors q and their length; the books that can score highest come first."""
+    factors = model.als.itemFactors.select(F.col("id").alias("iid"), "features")
+    none = F.array_repeat(F.lit(0.0), model.als.rank)
+    rows = books.select("isbn").join(model.items, "isbn", "left").join(factors, "iid", "left").select(
+        "isbn", F.coalesce("b_item", F.lit(0.0)).alias("b"), F.coalesce(F.col("features").cast("array<double>"), none).alias("q"))
+    rows = rows.withColumn("length", _length("q"))
+    ranked = global_index(rows, [F.desc(F.col("b") + F.col("length")), F.col("isbn")], "place")
+    return materialize(ranked.withColumn("block", F.floor(F.col("place") / per_block)).drop("place"))
+
+
+def _length(vector: str) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
+
+
+def _best_in_block(mean: float, n: int):
+    """Top ``n`` books of one block for a group of users; books they have rated are passed over."""
+
+    def run(users: pa.Table, books: pa.Table) -> pa.Table:
+        books = books.sort_by("isbn")
+        isbns, bias = books.column("isbn").combine_chunks(), books.column("b").to_numpy()
+        factors = np.array(books.column("q").to_pylist()).reshape(len(isbns), -1)
+        found = []
+        for at in range(0, users.num_rows if len(isbns) else 0, USERS_AT_ONCE):
+            some = users.slice(at, USERS_AT_ONCE)
+            # Rounded, so that equal books score the same wherever they stand in a product.
+            scores = np.round(np.clip(
+                mean + some.column("bu").to_numpy()[:, None] + bias + np.array(some.column("p").to_pylist()) @ factors.T,
+                MIN_RATING, MAX_RATING), 12)
+            rated = some.column("rated").combine_chunks()
+            owner = np.repeat(np.arange(len(rated)), pc.fill_null(pc.list_value_length(rated), 0).to_numpy())
+            scores[owner, pc.index_in(rated.flatten(), value_set=isbns).to_numpy()] = -np.inf
+            tenth = -np.partition(-scores, min(n, len(isbns)) - 1, axis=1)[:, min(n, len(isbns)) - 1]
+            for user, row, least in zip(some.column("user_id").to_pylist(), scores, tenth):
+                best = np.flatnonzero((row >= least) & (row > -np.inf))
+                best = best[np.argsort(-row[best], kind="stable")[:n]]
+                found.append((np.full(len(best), user), best, row[best]))
+        user, book, score = (np.concatenate(c) for c in zip(*found)) if found else ([], [], [])
+        return pa.table({"user_id": pa.array(user, pa.int64()), "isbn": isbns.take(pa.array(book, pa.int64())),
+                         "score": pa.array(score, pa.float64())})
+
+    return run
+
+
 def top_unrated(model: FactorizationModel, users: DataFrame, books: DataFrame, rated: DataFrame,
-                n: int = 10, max_books_per_block: int = MAX_ITEM_FACTOR_ROWS) -> DataFrame:
+                n: int = 10, books_per_block: int = BOOKS_PER_BLOCK) -> DataFrame:
     """Each user's ``n`` best-scored catalogue books among those not rated, exactly.
 
-    The book side (factors and biases, one row per book) is shipped to the
-    tasks in blocks of at most ``max_books_per_block`` books, each block
-    size-checked; users are scored against a block in Arrow batches with NumPy
-    and only each user's top ``n`` per block leave the task, so no row is
-    emitted per user-book pair.  With several blocks, the per-block winners
-    (``n`` per user and block) are ranked once more per user.  ``rated`` is
-    ``(user_id, isbn)`` for every rated pair.
+    Books are cut into blocks, those first that can score highest.  All users
+    are scored against the first block.  The lengths of a user's and a block's
+    factors bound what any book there can score, so a user meets a further
+    block only if that could still reach their ``n``-th score.  Users and blocks
+    meet in grouped tasks, which pass on each user's best books only.
+    ``rated`` is ``(user_id, isbn)`` for every rated pair.
     """
-    factors = model.als.itemFactors.select(F.col("id").alias("iid"), "features")
-    book_side = (
-        books.select("isbn").join(model.items, "isbn", "left").join(factors, "iid", "left")
-        .select("isbn", F.coalesce("b_item", F.lit(0.0)).alias("b"), "features")
-    )
-    n_books = book_side.count()
-    n_blocks = max(1, -(-n_books // max_books_per_block))
-    ufac = model.als.userFactors.select(F.col("id").alias("uid"), F.col("features").alias("p"))
-    rated_lists = rated.groupBy("user_id").agg(F.collect_set("isbn").alias("rated"))
-    people = materialize(
-        users.select("user_id").distinct()
-        .join(model.users, "user_id", "left").join(ufac, "uid", "left")
-        .join(rated_lists, "user_id", "left")
-        .select("user_id", F.coalesce("b_user", F.lit(0.0)).alias("bu"), "p", "rated")
-    )
-    block_of = F.pmod(F.xxhash64("isbn"), F.lit(n_blocks))
-    parts = []
-    for block in range(n_blocks):
-        rows = book_side.where(block_of == block).collect()
-        parts.append(_score_block(model, people, rows, n))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    if n_blocks == 1:
-        return out
-    best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("isbn").asc())
-    return out.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
-        "user_id", F.col("rank").cast("int"), "isbn", "score"
-    )
-
-
-def _score_block(model: FactorizationModel, people: DataFrame, rows: list, n: int) -> DataFrame:
-    """Top ``n`` unrated books of one catalogue block per user."""
-    rank = model.als.rank
-    isbns = np.array([r.isbn for r in rows], dtype=object)
-    order = np.argsort(isbns)
-    isbns = isbns[order]
-    bias = np.array([r.b for r in rows], dtype=np.float64)[order]
-    q = np.array([r.features if r.features is not None else [0.0] * rank for r in rows], dtype=np.float64)
-    q = q.reshape(len(rows), rank)[order]
     mean = float(model.mean)
-    shipped = people.sparkSession.sparkContext.broadcast((isbns, bias, q))
-
-    def score(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        isbns, bias, q = shipped.value
-        index = {s: i for i, s in enumerate(isbns)}
-        for part in parts:
-            out = []
-            for row in part.itertuples(index=False):
-                p = np.zeros(rank) if row.p is None else np.asarray(row.p, dtype=np.float64)
-                s = np.clip(mean + row.bu + bias + q @ p, MIN_RATING, MAX_RATING)
-                keep = np.ones(len(isbns), dtype=bool)
-                if row.rated is not None:
-                    for b in row.rated:
-                        j = index.get(b)
-                        if j is not None:
-                            keep[j] = False
-                cand = np.nonzero(keep)[0]
-                if len(cand) == 0:
-                    continue
-                k = min(n, len(cand))
-                top = cand[np.lexsort((cand, -s[cand]))[:k]]
-                out.append(pd.DataFrame({
-                    "user_id": row.user_id, "rank": np.arange(1, k + 1, dtype=np.int32),
-                    "isbn": isbns[top].astype(str), "score": s[top],
-                }))
-            if out:
-                yield pd.concat(out, ignore_index=True)
-
-    return people.mapInPandas(score, "user_id long, rank int, isbn string, score double")
-
-
-def regression_pipeline(stop_words: list[str], reg: float = 0.1, vocab_size: int = 1000) -> Pipeline:
-    """Feature steps and a squared-loss linear model with an L2 penalty."""
+    catalogue = _book_blocks(model, books, books_per_block)
+    factors = model.als.userFactors.select(F.col("id").alias("uid"), F.col("features").cast("array<double>").alias("p"))
+    none = F.array_repeat(F.lit(0.0), model.als.rank)
+    people = materialize(
+        users.select("user_id").distinct().join(model.users, "user_id", "left").join(factors, "uid", "left")
+        .select("user_id", F.coalesce("b_user", F.lit(0.0)).alias("bu"), F.coalesce("p", none).alias("p")))
+    chunks = 1 + people.count() // USERS_PER_TASK
+    seen = rated.join(catalogue.select("isbn", "block"), "isbn").groupBy("user_id", "block").agg(
+        F.collect_set("isbn").alias("rated"))
+
+    def best_of(pairs: DataFrame) -> DataFrame:
+        """Scores of the best books for pairs of user_id and block."""
+        wanted = pairs.join(people, "user_id").join(seen, ["user_id", "block"], "left").withColumn(
+            "chunk", F.pmod(F.xxhash64("user_id"), F.lit(chunks)))
+        needed = wanted.select("block", F.col("chunk").alias("part")).distinct()
+        shelves = catalogue.join(needed, "block").select(F.col("block").alias("shelf"), "part", "isbn", "b", "q")
+        return wanted.groupBy("block", "chunk").cogroup(shelves.groupBy("shelf", "part")).applyInArrow(_best_in_block(mean, n), "user_id long, isbn string, score double")
+
+    found = best_of(people.select("user_id", F.lit(0).cast("long").alias("block")))
+    limits = catalogue.where("block > 0").groupBy("block").agg(F.max("b").alias("b"), F.max("length").alias("length"))
+    if not limits.isEmpty():
+        found = materialize(found)
+        reached = found.groupBy("user_id").agg(F.when(F.count(F.lit(1)) == n, F.min("score")).alias("least"))
+        blocks = limits.agg(F.collect_list(F.struct("block", "b", "length")).alias("blocks"))  # a row for each block
+        reach = lambda x: clip(F.lit(mean) + F.col("bu") + x["b"] + _length("p") * x["length"] + 1e-9)
+        open_blocks = F.filter("blocks", lambda x: F.col("least").isNull() | (reach(x) >= F.col("least")))
+        more = people.join(reached, "user_id", "left").join(F.broadcast(blocks)).select(
+            "user_id", F.explode(open_blocks).alias("x")).select("user_id", "x.block")
+        found = found.unionByName(best_of(more))
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "isbn")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
+        "user_id", "rank", "isbn", "score")
+
+
+def regression_pipeline(vocabulary: DataFrame, reg: float = 0.1) -> Pipeline:
+    """Feature steps and a squared-loss linear model with an L2 penalty.
+
+    ``vocabulary`` (see ``title_vocabulary``) gives the title terms and their
+    weights; as it holds no stop words, none are counted.  Authors and
+    publishers are hashed to indicators of a fixed width, so the model doesn't
+    grow with them and takes values it has never seen.
+    """
+    terms = vocabulary.orderBy("term_index").collect()  # at most VOCABULARY_SIZE
+    spelled = CountVectorizerModel.from_vocabulary([t["term"] for t in terms] or [""], "title_tokens", "title_tf")
     return Pipeline(stages=[
         SQLTransformer(statement=(
             "SELECT *, CAST(year AS DOUBLE) AS year_d, CAST(n_ratings AS DOUBLE) AS n_d, "
             "COALESCE(title, '') AS title_s FROM __THIS__"
         )),
         RegexTokenizer(inputCol="title_s", outputCol="title_tokens", pattern=rf"[{WORD}]{{2,}}", gaps=False),
-        StopWordsRemover(inputCol="title_tokens", outputCol="title_words", stopWords=stop_words),
-        CountVectorizer(inputCol="title_words", outputCol="title_tf", vocabSize=vocab_size),
-        IDF(inputCol="title_tf", outputCol="title_idf"),
-        Normalizer(inputCol="title_idf", outputCol="title_vec", p=2.0),
-        StringIndexer(inputCols=["author", "publisher"], outputCols=["author_i", "publisher_i"],
-                      handleInvalid="keep"),
-        OneHotEncoder(inputCols=["author_i", "publisher_i"], outputCols=["author_v", "publisher_v"],
-                      handleInvalid="keep"),
+        spelled,
+        ElementwiseProduct(inputCol="title_tf", outputCol="title_weights",
+                           scalingVec=Vectors.dense([t["idf"] for t in terms] or [0.0])),
+        Normalizer(inputCol="title_weights", outputCol="title_vec", p=2.0),
+        FeatureHasher(inputCols=["author", "publisher"], outputCol="categories", numFeatures=CATEGORY_WIDTH),
         Imputer(inputCols=["year_d"], outputCols=["year_f"], strategy="mean"),
         VectorAssembler(inputCols=["year_f", "n_d"], outputCol="numbers"),
         StandardScaler(inputCol="numbers", outputCol="numbers_z", withMean=True, withStd=True),
-        VectorAssembler(inputCols=["title_vec", "author_v", "publisher_v", "numbers_z"], outputCol="features"),
+        VectorAssembler(inputCols=["title_vec", "categories", "numbers_z"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="y", regParam=reg, elasticNetParam=0.0, maxIter=100),
     ])
 
 
+def load_regression(spark: SparkSession, path: str) -> PipelineModel:
+    """A saved regression pipeline, loaded in the given session."""
+    return PipelineModel.read().session(spark).load(path)
+
+
 def predictions_only(model: PipelineModel, books: DataFrame) -> DataFrame:
     """isbn, target and prediction from a fitted regression pipeline."""
     return model.transform(books).select("isbn", F.col("y").cast("double"), F.col("prediction").cast("double"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+import logging
+
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from samovar.operators import similar
 from samovar.sources.files import fresh_folder, materialize
 from samovar.sources.tables import read_table, with_row_order
 
+log = logging.getLogger(__name__)
+
 FACTORIZATION_MAE_LIMIT = 1.3
 REGRESSION_MAE_LIMIT = 1.5
 
@@ -103,9 +106,16 @@ def _regression_split(spark: SparkSession, data_dir: str):
     return books.where("_side = 'train'").drop("_side"), books.where("_side = 'test'").drop("_side")
 
 
-def _stop_list(spark: SparkSession, data_dir: str) -> list[str]:
-    words = R.english_stop_words(read_table(spark, data_dir, "word_lists"))
-    return [r.word for r in words.collect()]
+def _training_vocabulary(spark: SparkSession, data_dir: str, train: DataFrame) -> DataFrame:
+    """Title terms and weights of the training books only."""
+    return R.title_vocabulary(normalize_titles(spark, data_dir).join(train.select("isbn"), "isbn", "left_semi"))
+
+
+def _report_error(folder: str, name: str, scored: DataFrame, label: str) -> None:
+    """Save the mean absolute error beside the predictions and log it."""
+    error = M.mean_absolute_error(scored, label)
+    error.write.parquet(f"{folder}/errors")
+    log.info("%s: %s", name, scored.sparkSession.read.parquet(f"{folder}/errors").first())
 
 
 def train_factorization(spark: SparkSession, data_dir: str):
@@ -117,7 +127,7 @@ def train_factorization(spark: SparkSession, data_dir: str):
 def train_regression(spark: SparkSession, data_dir: str):
     """Fit the regression pipeline on training books; returns model, train, test."""
     train, test = _regression_split(spark, data_dir)
-    model = M.regression_pipeline(_stop_list(spark, data_dir)).fit(train)
+    model = M.regression_pipeline(_training_vocabulary(spark, data_dir, train)).fit(train)
     return model, train, test
 
 
@@ -129,7 +139,9 @@ def rating_factorization(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = M.FactorizationModel.load(spark, folder + "/model")
     scored = loaded.predict(test).select("user_id", "isbn", F.col("rating").cast("double"), "prediction")
     scored.write.parquet(folder + "/predictions")
-    return spark.read.parquet(folder + "/predictions")
+    result = spark.read.parquet(folder + "/predictions")
+    _report_error(folder, "rating_factorization", result, "rating")
+    return result
 
 
 def book_rating_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,9 +149,11 @@ def book_rating_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     model, train, test = train_regression(spark, data_dir)
     folder = fresh_folder(spark, "book_rating_regression")
     model.write().save(folder + "/model")
-    loaded = PipelineModel.load(folder + "/model")
+    loaded = M.load_regression(spark, folder + "/model")
     M.predictions_only(loaded, test).write.parquet(folder + "/predictions")
-    return spark.read.parquet(folder + "/predictions")
+    result = spark.read.parquet(folder + "/predictions")
+    _report_error(folder, "book_rating_regression", result, "y")
+    return result
 
 
 REPORT_SCHEMA = "model string, n_rows long, mae double, constant_mae double, limit double, passed boolean"
@@ -163,7 +177,7 @@ def held_out_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     reg.write().save(folder + "/regression")
     rtest.write.parquet(folder + "/regression_test")
     rheld = spark.read.parquet(folder + "/regression_test")
-    rscored = PipelineModel.load(folder + "/regression").transform(rheld)
+    rscored = M.load_regression(spark, folder + "/regression").transform(rheld)
     rerr = M.mean_absolute_error(rscored, "y").first()
     rconst = M.constant_error(rtrain, rheld, "y")
     rows.append(("regression", rerr["n"], rerr["mae"], rconst, REGRESSION_MAE_LIMIT))
@@ -193,7 +207,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     reg.transform(rtest).select("isbn", "title", "author", "publisher", "year", "n_ratings", "y",
                                 F.col("prediction").alias("p0")).write.parquet(folder + "/regression_before")
     reg.write().save(folder + "/regression")
-    loaded = PipelineModel.load(folder + "/regression")
+    loaded = M.load_regression(fresh, folder + "/regression")
     rb = fresh.read.parquet(folder + "/regression_before")
     rd = loaded.transform(rb).agg(
         F.count(F.lit(1)).alias("n"), F.max(F.abs(F.col("p0") - F.col("prediction"))).alias("d")
@@ -231,7 +245,7 @@ def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
             rows.append(("factorization", f"rank={rank},reg={reg}", float(mae)))
 
     rtrain, _ = _regression_split(spark, data_dir)
-    pipeline = M.regression_pipeline(_stop_list(spark, data_dir))
+    pipeline = M.regression_pipeline(_training_vocabulary(spark, data_dir, rtrain))
     lr = pipeline.getStages()[-1]
     grid = ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.1, 1.0]).build()
     tvs = TrainValidationSplit(

@@ -67,6 +67,6 @@ def test_blocked_catalogue_gives_the_same_recommendations(spark, data_dir):
     users = books.clean_ratings(spark, data_dir).select("user_id")
     catalogue = books.clean_books(spark, data_dir)
     one = M.top_unrated(model, users, catalogue, rated, 10)
-    many = M.top_unrated(model, users, catalogue, rated, 10, max_books_per_block=64)
+    many = M.top_unrated(model, users, catalogue, rated, 10, books_per_block=64)
     cols = ["user_id", "rank", "isbn"]
     assert sorted(map(tuple, one.select(*cols).collect())) == sorted(map(tuple, many.select(*cols).collect()))
