@@ -12,13 +12,13 @@ from samovar.operators import processing as P
 from samovar.operators import sessions as S
 from samovar.sources.files import fresh_folder
 from samovar.sources.tables import read_table
+from samovar.streaming.sessions import SessionTable
 from samovar.streaming.views import ChatViews, stream_export
 
 
-def session_view(current: DataFrame) -> DataFrame:
-    """Kept sessions of messages with an author and a parsed time."""
-    timed = current.where(F.col("author").isNotNull() & F.col("ts").isNotNull())
-    return S.keep_min_words(S.build_sessions(M.clean_messages(timed))).select(*S.SESSION_COLUMNS)
+def timed_sessions(sessions: DataFrame) -> DataFrame:
+    """Kept sessions with an author and a time."""
+    return S.keep_min_words(sessions).where("author is not null and started_at is not null").select(*S.SESSION_COLUMNS)
 
 
 def processed_view(lemmas: DataFrame, stops: DataFrame):
@@ -60,8 +60,11 @@ def _run(spark: SparkSession, data_dir: str, job: str, name: str, view) -> DataF
 
 
 def streaming_chat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions kept current by a stream over the export, upserted per author bucket."""
-    return _run(spark, data_dir, "streaming_chat_sessions", "sessions", session_view)
+    """Sessions kept current by a stream over the export; a batch changes only sessions near its messages."""
+    state = fresh_folder(spark, "streaming_chat_sessions")
+    table = SessionTable(spark, state + "/state", timed_sessions)
+    stream_export(spark, _source(data_dir), table, state + "/checkpoint")
+    return table.read()
 
 
 def streaming_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +78,8 @@ def streaming_gif_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, "streaming_gif_counts", "gif_counts", gif_count_view(images))
 
 
-def processed_session_views(spark: SparkSession, data_dir: str, state_dir: str) -> ChatViews:
-    """The saved processed-session table, refreshed by ``ChatViews.apply`` per arriving run."""
-    return ChatViews(spark, state_dir, {"processed": processed_view(*_lookups(spark, data_dir))})
+def processed_session_table(spark: SparkSession, data_dir: str, state_dir: str) -> SessionTable:
+    """The saved processed-session table, refreshed by ``SessionTable.apply`` per arriving run."""
+    lemmas, stops = _lookups(spark, data_dir)
+    return SessionTable(spark, state_dir, lambda sessions: P.process_sessions(
+        S.keep_min_words(sessions), lemmas, stops).select("session_id", "author", "created_at", "content"))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from samovar.operators import messages as M
 from samovar.sources.tables import CHAT_COLUMNS, SCHEMAS
+from samovar.streaming.sessions import SessionTable
 
 DEFAULT_BUCKETS = 16
 NULL_AUTHOR_BUCKET = -1
@@ -102,7 +103,7 @@ def with_arrival_position(df: DataFrame) -> DataFrame:
     return df.withColumn("file", F.col("_metadata.file_path")).withColumn("row", F.col("_metadata.row_index"))
 
 
-def stream_export(spark: SparkSession, source: str, views: ChatViews, checkpoint: str,
+def stream_export(spark: SparkSession, source: str, views: ChatViews | SessionTable, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> None:
     """Read Parquet export files under ``source`` (a folder or glob) as a stream until caught up.
 

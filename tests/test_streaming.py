@@ -1,14 +1,18 @@
 """Streams over the export, in several batches and across a restart, equal the batch jobs."""
 
+import datetime as dt
+import random
 import tempfile
 from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from samovar.operators import messages as M
+from samovar.operators import sessions as S
 from samovar.plans import chat, gifs
-from samovar.sources.tables import read_table
 from samovar.streaming import chat as streaming
+from samovar.streaming.sessions import SessionTable
 from samovar.streaming.views import ChatViews, stream_export
 
 
@@ -32,20 +36,20 @@ def test_sessions_stream_in_batches_with_restart(spark, data_dir):
     split_export(data_dir, f"{scratch}/all", 5)
     Path(source).mkdir()
     files = sorted(Path(f"{scratch}/all").iterdir())
-    views = ChatViews(spark, f"{scratch}/state", {"sessions": streaming.session_view})
+    table = SessionTable(spark, f"{scratch}/state", streaming.timed_sessions)
     for f in files[:2]:
         f.rename(f"{source}/{f.name}")
-    stream_export(spark, source, views, f"{scratch}/checkpoint", max_files_per_trigger=1)
+    stream_export(spark, source, table, f"{scratch}/checkpoint", max_files_per_trigger=1)
     for f in files[2:]:
         f.rename(f"{source}/{f.name}")
-    stream_export(spark, source, views, f"{scratch}/checkpoint", max_files_per_trigger=1)
-    assert len(list(Path(f"{scratch}/state/landing").glob("run=*"))) == 5
+    stream_export(spark, source, table, f"{scratch}/checkpoint", max_files_per_trigger=1)
+    assert len(list(Path(f"{scratch}/state/messages").glob("run=*"))) == 5
 
     batch = chat.chat_sessions(spark, data_dir).where("author is not null")
     timed_ids = chat.ingested(spark, data_dir).where("ts is null").select(F.col("id").alias("session_id"))
     batch = batch.join(timed_ids, "session_id", "left_anti")
     cols = ["session_id", "author", "started_at", "created_at", "content", "n_messages"]
-    assert rows_of(views.read("sessions"), cols) == rows_of(batch, cols)
+    assert rows_of(table.read(), cols) == rows_of(batch, cols)
 
 
 def test_gif_counts_and_hourly_stream_equal_batch(spark, data_dir):
@@ -64,14 +68,38 @@ def test_gif_counts_and_hourly_stream_equal_batch(spark, data_dir):
         chat.author_hourly_activity(spark, data_dir), ["author", "hour", "sessions"])
 
 
-def test_replaying_a_run_changes_nothing(spark, tiny_dir):
-    scratch = tempfile.mkdtemp(prefix="replay-")
-    views = ChatViews(spark, f"{scratch}/state", {"sessions": streaming.session_view})
-    rows = read_table(spark, tiny_dir, "chat_messages")
-    rows = rows.withColumn("file", F.col("_metadata.file_path")).withColumn("row", F.col("_metadata.row_index"))
-    first, second = rows.where("row < 700"), rows.where("row >= 700")
-    views.apply(first, 0)
-    views.apply(second, 1)
-    once = rows_of(views.read("sessions"), ["session_id", "content", "n_messages"])
-    views.apply(second, 1)
-    assert rows_of(views.read("sessions"), ["session_id", "content", "n_messages"]) == once
+def made_up_export(n):
+    """Messages made up for the test: bursts of three authors over four months, some without author or time."""
+    rng, start = random.Random(8), dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(n):
+        at = start + dt.timedelta(days=rng.choice([1, 2, 31, 62, 95]), seconds=600 * rng.randrange(60) + rng.randrange(3))
+        rows.append((i, rng.choice(["a", "a", "a", "b", "c", None]), f"word{i} one two three", rng.choice([at.isoformat()] * 19 + [None])))
+    return rows
+
+
+def test_runs_change_only_sessions_near_their_messages(spark):
+    """Late, replaced, moved and bridging messages give the batch result, and other months' files stay."""
+    scratch = tempfile.mkdtemp(prefix="runs-")
+    schema = "id long, author string, content string, created_at string"
+    rows = made_up_export(240)
+    rng = random.Random(9)
+    again = [(i, a, f"edited {i} one two", rng.choice([t, t, "2024-01-02T03:00:00"])) for i, a, _, t in rng.sample(rows[:150], 20)]
+    late = [(900, "a", "only in march one two", "2024-03-03T05:00:00"), (901, "a", "", "2024-03-03T05:10:00")]
+    runs = [rows[:150], rows[150:] + again, late]
+    finish = lambda sessions: sessions.select(*S.SESSION_COLUMNS)
+    table = SessionTable(spark, f"{scratch}/state", finish)
+    arrived = []
+    for run, part in enumerate(runs):
+        frame = spark.createDataFrame([(*r, "f", i) for i, r in enumerate(part)], schema + ", file string, row long")
+        files = {p for p in Path(f"{scratch}/state").glob("finished/*/*.parquet")}
+        table.apply(frame, run)
+        arrived += [(*r, len(arrived) + i) for i, r in enumerate(part)]
+        raw = spark.createDataFrame(arrived, schema + ", row_order long")
+        batch = finish(S.build_sessions(M.clean_messages(M.ingest(raw, M.ANALYSIS_COLUMNS))))
+        want = sorted(map(tuple, batch.collect()), key=str)
+        assert sorted(map(tuple, table.read().collect()), key=str) == want
+    changed = files ^ {p for p in Path(f"{scratch}/state").glob("finished/*/*.parquet")}
+    assert {p.parent.name for p in changed} == {"slot=2024-03-01"}
+    table.apply(frame, run)  # the last run once more, as after a stop
+    assert sorted(map(tuple, table.read().collect()), key=str) == want
