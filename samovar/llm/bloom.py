@@ -61,4 +61,5 @@ def drop_rows(rows: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
     blocks = block_count(dropped.count())
     bloom = blocked_bloom(dropped.select(F.col(key).alias("key")), blocks)
     possible = F.coalesce(may_contain(bloom.scalar(), F.col(key), blocks), F.lit(False))
-    return rows.where(~possible).unionByName(rows.where(possible).join(dropped.select(key), key, "left_anti").select(*rows.columns))
+    return rows.where(~possible).unionByName(rows.where(possible).join(dropped.select(key), key, "left_anti").select(
+        *[F.col(f"`{c}`") for c in rows.columns]))

@@ -59,8 +59,9 @@ def locate(template: Template, turns: list[Turn]) -> tuple[str, list[tuple[int,
         spans.append((len(before), len(now)))
         if role == LEARNED_ROLE:
             one, two = (template([*turns[:i], (role, probe)]) for probe in _PROBES)
-            at = next(k for k in range(min(len(before), len(one) - 1), len(one)) if one[k] != two[k])
-            learned.append((at, len(now) - (len(one) - at - 1)))
+            at = next((k for k in range(min(len(before), len(one) - 1), len(one)) if one[k] != two[k]), None)
+            if at is not None:  # else the template leaves the text out
+                learned.append((at, len(now) - (len(one) - at - 1)))
         before = now
     return before, spans, learned, None
 

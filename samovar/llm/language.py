@@ -130,7 +130,8 @@ def build_models(languages: np.ndarray, windows: np.ndarray, counts: np.ndarray)
     for order in range(ORDER + 1):
         found, inverse = np.unique(keys[order], return_inverse=True)
         weight = np.bincount(inverse, counts)
-        room = max(1, MAX_CONTEXTS - total_kept)
+        # Half of the room left goes to longer contexts, so many languages can't fill it with short ones.
+        room = max(1, (MAX_CONTEXTS - total_kept) // (1 if order == ORDER else 2))
         keep = np.sort(np.argsort(-weight, kind="stable")[:room])
         slot = np.full(len(found), -1)
         slot[keep] = np.arange(len(keep))

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from samovar.functions.arrays import ranges
 from samovar.llm.columns import text_bytes
 from samovar.llm.text_arrays import run_bounds, text_runs
 
@@ -95,15 +96,10 @@ class UnitEncoder:
         self._keep(pa.concat_arrays([self.units, new]), lengths, ids)
         if len(self.units) > MAX_UNITS:  # go on with those of this run
             each = lengths[at]
-            self._keep(units, each, ids[_ranges(starts[at], each)])
+            self._keep(units, each, ids[ranges(starts[at], each)])
         return starts[at], lengths[at], ids
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """All numbers from each start on, as many as its length, one range after the other."""
-    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-
-
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> UnitEncoder:
     """A worker's encoder, loaded once."""
@@ -131,7 +127,7 @@ def _units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     whole = np.zeros(len(starts), bool)
     whole[np.searchsorted(starts, np.flatnonzero(odd), "right") - 1] = True
     starts, lengths = starts[whole], (ends - starts)[whole]
-    at = _ranges(starts, lengths)
+    at = ranges(starts, lengths)
     folded[at] = data[at]
     # Neighbouring digits are of two kinds in turn, so each is a unit.
     second = kinds[1::2]
@@ -155,7 +151,7 @@ def encode_texts(texts: pa.Array, path: str) -> list[bytes]:
         first, lengths, ids = encoder(units.dictionary)
         each = lengths[codes]
         end = np.concatenate(([0], np.cumsum(each)))
-        tokens = ids[_ranges(first[codes], each)]
+        tokens = ids[ranges(first[codes], each)]
         cuts = end[np.searchsorted(starts, offsets)]
         found += [tokens[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
     return found

@@ -271,7 +271,8 @@ def _whole_lists(units: DataFrame, groups: DataFrame) -> DataFrame:
 def link_vectors(vectors: DataFrame) -> DataFrame:
     """Link vectors of equal label whose cosine is at least 0.98, and group what links.
 
-    ``vectors`` has vec_id, embedding (all of one length) and label.  Returns
+    ``vectors`` has vec_id, embedding and label.  Vectors of another
+    length count as ones of another label.  Returns
     one row per input row: vec_id, n_links (vectors linked with it),
     component_id (smallest vec_id that links reach) and kept (it is that
     vector itself).  Vectors that are null or zero, hold null or non-finite
@@ -287,13 +288,18 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     numbers of links leave the tasks.
     """
     units, copies = distinct_vectors(materialize(unit_vectors(vectors).dropDuplicates(["vec_id"])))
+    narrow, width = units.agg(F.min(F.size("unit")), F.max(F.size("unit"))).first()
+    if narrow != width:  # each length is a label of its own, and zeros at the end change no cosine
+        size = F.size("unit")
+        units = materialize(units.withColumns({
+            "label": F.concat_ws("/", "label", size.cast("string")),
+            "unit": F.concat("unit", F.array_repeat(F.lit(0.0), F.lit(width) - size))}))
     sizes = {r["label"]: r["n"] for r in units.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     ids = vectors.select(F.col("vec_id").cast("long"))
     if not sizes:
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     total = sum(sizes.values())
     buckets = max(8, total // 1_000)
-    width = units.select(F.size("unit")).first()[0]
     rough = units.select("vec_id", "label", F.col("unit").cast("array<float>").alias("unit"))
     held = np.zeros(2)
     for turn in count():

@@ -30,3 +30,9 @@ def test_template_that_rewrites_history_is_found():
     text, spans, learned, broken = locate(last_answer_only, turns)
     assert broken == 2 and len(spans) == 2 and text == "<user>a<user>c"
     assert locate(bracket_template, turns)[3] is None
+
+
+def test_template_may_leave_out_what_is_learned():
+    output, spans, learned, broken = locate(
+        lambda turns: "".join(f"[{role}]" for role, _ in turns), [("user", "a"), ("assistant", "b")])
+    assert (output, spans, learned, broken) == ("[user][assistant]", [(0, 6), (6, 17)], [], None)

@@ -268,3 +268,25 @@ def test_pieces_equal_the_library(spark, name):
         text = texts[row["doc_id"]] or ""
         assert np.frombuffer(bytes(row["ids"]), "<u4").tolist() == model.encode(text)
         assert row["same_text"] and row["n_pieces"] == len(model.encode(text))
+
+
+def test_vectors_of_several_lengths_link_within_their_length(spark):
+    rows = [(0, [1.0, 0.0], 1), (1, [1.0, 0.0, 0.0], 1), (2, [0.999, 0.01], 1), (3, [1.0, 0.001, 0.0], 1), (4, [1.0, 0.0], 2)]
+    got = vector_links.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == {0: (1, 0), 1: (1, 1), 2: (1, 0), 3: (1, 1), 4: (0, 4)}
+
+
+def test_rows_are_dropped_from_tables_with_odd_column_names(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "id long, `odd.name` string")
+    assert [r[1] for r in drop_rows(rows, rows.where("id = 1").select("id"), "id").collect()] == ["b", "c"]
+
+
+def test_many_languages_leave_room_for_long_contexts():
+    """Twelve languages of random letters, made up for the test."""
+    rng = np.random.default_rng(3)
+    windows = rng.integers(97, 220, (12, 4_000, 4)) @ np.array([1 << 24, 1 << 16, 1 << 8, 1])
+    names = np.repeat([f"l{i}" for i in range(12)], 4_000)
+    models = language.build_models(names, windows.ravel(), np.ones(48_000, np.int64))
+    size = int(models.symbols.max()) + 1
+    assert len(np.unique(models.context)) > language.MAX_CONTEXTS / 3
+    assert models.bits.shape[1] <= (language.MAX_CONTEXTS + 1) * size
