@@ -1,8 +1,11 @@
 """Guessed lemmas and misspelt words."""
 
 import random
+from collections import Counter
+from itertools import combinations
 
 from samovar.operators import lemmas as L
+from samovar.operators import topics
 from samovar.operators.spelling import one_edit_away
 from samovar.plans import forum, text_models
 
@@ -45,3 +48,24 @@ def test_misspelt_words_count_all_uses(spark, tiny_dir):
     used = (texts + " " + " ".join(r.content for r in chat.cleaned(spark, tiny_dir).collect())).lower().split()
     assert rows and all(r.n_uses == used.count(r.word) and distance_is_one(r.word, r.meant) for r in rows)
     assert any(r.is_obscene for r in rows)
+
+
+def test_topics_follow_threads_and_only_words_count(spark, data_dir):
+    thread = {r.post_id: r.thread_id for r in spark.read.parquet(f"{data_dir}/forum_posts.parquet").collect()}
+    topic = {r.post_id: r.topic for r in forum.forum_topics(spark, data_dir).collect()}
+    assert set(topic.values()) <= set(range(20))
+    pairs = Counter((thread[a] == thread[b], topic[a] == topic[b]) for a, b in combinations(topic, 2))
+    assert pairs[True, True] >= 0.5 * (pairs[True, True] + pairs[True, False])
+    assert pairs[False, True] <= 0.25 * (pairs[False, True] + pairs[False, False])
+
+
+def test_word_order_does_not_change_the_topic(spark):
+    rng = random.Random(2)
+    themes = [[f"{t}{i}" for i in range(12)] for t in "abcdef"]
+    texts = [rng.choices(rng.choice(themes), k=8) for _ in range(150)] + [["unknown"]]
+    rows = [(i, rng.sample(t, len(t))) for _ in range(2) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "id long, words array<string>")
+    model = topics.fit_topics(table, topics=6)
+    assert len({(r.id, r.topic) for r in topics.main_topics(model, table, "id").collect()}) == len(texts)
+    strongest = topics.strongest_words(model, 5).collect()
+    assert len(strongest) == 30 and all(r.word and r.weight > 0 for r in strongest)
