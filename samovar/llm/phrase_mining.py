@@ -21,7 +21,7 @@ from samovar.llm.text_arrays import run_bounds, text_runs
 from samovar.sources.files import fresh_folder
 
 # The relation is kept in chunks of whole documents of about this much text, one row per chunk.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 12 << 20
 MIN_COUNT = 10
 # Exact products of counts: a phrase may occur up to 10^15 times.
 EXACT = "decimal(15,0)"
