@@ -18,7 +18,8 @@ from samovar.operators import lexicon as L
 from samovar.operators import messages as M
 from samovar.operators import processing as P
 from samovar.operators import sessions as S
-from samovar.sources.files import fresh_folder, read_chat_csv, read_csv_table, write_csv
+from samovar.sources.csv_records import read_chat_csv
+from samovar.sources.files import fresh_folder, read_csv_table, write_csv
 from samovar.sources.tables import read_table, with_row_order
 
 log = logging.getLogger(__name__)

@@ -1,4 +1,4 @@
-"""Text-file sources and sinks: chat exports as CSV, word lists, shared folders."""
+"""Text-file sources and sinks: CSV tables, word lists, shared folders."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samovar.functions.text import trim_ws
-from samovar.sources.tables import SCHEMAS
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -54,32 +53,6 @@ def fresh_folder(spark: SparkSession, job: str) -> str:
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def read_chat_csv(spark: SparkSession, path: str, na_values: list[str] | None = None) -> DataFrame:
-    """Read a chat export written as CSV with a header and quoted multi-line fields.
-
-    Text such as 'NA' or 'null' stays text unless listed in ``na_values``; a
-    bare empty field is NULL and a quoted one is ''.  A multi-line CSV file
-    cannot be split between tasks, so each file is read whole by one task; its
-    rows keep their file order in ``row_order`` (file path, position in file).
-    Large exports should be converted to Parquet once.
-    """
-    df = (
-        spark.read.schema(SCHEMAS["chat_messages"])
-        .option("header", True).option("multiLine", True)
-        .option("escape", '"').option("mode", "PERMISSIVE")
-        .option("emptyValue", "").option("nullValue", "\u0000")
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-        .csv(path)
-        .withColumn("row_order", F.struct(
-            F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row")
-        ))
-    )
-    for value in na_values or []:
-        df = df.withColumn("content", F.when(F.col("content") == value, None).otherwise(F.col("content")))
-    return df
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """Write UTF-8 CSV with a header; '' is written as a quoted empty field, NULL as a bare one."""
     (
