@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samovar.operators import ratings as R
 from samovar.operators import recommend as M
 from samovar.operators import similar
+from samovar.operators.tuning import successive_halving
 from samovar.sources.files import fresh_folder, materialize
 from samovar.sources.tables import read_table, with_row_order
 
@@ -232,32 +231,58 @@ def similar_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar.similar_books(clean_ratings(spark, data_dir))
 
 
-def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation error of each candidate setting, on a split of the training rows only."""
-    rows = []
-    train, _ = _factorization_split(spark, data_dir)
+FACTORIZATION_SETTINGS = [{"rank": rank, "reg": reg} for rank in (4, 8) for reg in (0.05, 0.2)]
+REGRESSION_SETTINGS = [{"reg": reg} for reg in (0.01, 0.1, 1.0)]
+
+
+def tune_factorization(train: DataFrame) -> list:
+    """Fits of successive halving for the factorisation model, on a split of the training ratings."""
     inner = R.split_side("user_id", "isbn", seed=R.SPLIT_SEED + 1)
-    fit_rows, val_rows = train.where(inner == "train"), train.where(inner == "test")
-    for rank in (4, 8):
-        for reg in (0.05, 0.2):
-            m = M.fit_factorization(fit_rows, rank=rank, reg=reg)
-            mae = M.mean_absolute_error(m.predict(val_rows), "rating").first()["mae"]
-            rows.append(("factorization", f"rank={rank},reg={reg}", float(mae)))
-
-    rtrain, _ = _regression_split(spark, data_dir)
-    pipeline = M.regression_pipeline(_training_vocabulary(spark, data_dir, rtrain))
-    lr = pipeline.getStages()[-1]
-    grid = ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.1, 1.0]).build()
-    tvs = TrainValidationSplit(
-        estimator=pipeline, estimatorParamMaps=grid, trainRatio=0.8, seed=11,
-        evaluator=RegressionEvaluator(labelCol="y", metricName="mae"),
-    )
-    fitted = tvs.fit(rtrain)
-    for params, mae in zip(grid, fitted.validationMetrics):
-        rows.append(("regression", f"regParam={params[lr.regParam]}", float(mae)))
-
-    result = spark.createDataFrame(rows, "model string, params string, validation_mae double")
-    best = result.groupBy("model").agg(F.min("validation_mae").alias("best"))
-    return result.join(best, "model").select(
-        "model", "params", "validation_mae", (F.col("validation_mae") == F.col("best")).alias("chosen")
-    )
+    held_out = train.where(inner == "test")
+
+    def error(setting: dict, rows: DataFrame) -> float:
+        scored = M.fit_factorization(rows, **setting).predict(held_out)
+        return M.mean_absolute_error(scored, "rating").first()["mae"]
+
+    return successive_halving(FACTORIZATION_SETTINGS, train.where(inner == "train"), ["user_id"], error)
+
+
+def tune_regression(train: DataFrame, vocabulary: DataFrame) -> list:
+    """Fits of successive halving for the regression model, on a split of the training books."""
+    inner = R.split_side("isbn", seed=R.SPLIT_SEED + 1)
+    held_out = train.where(inner == "test")
+
+    def error(setting: dict, rows: DataFrame) -> float:
+        scored = M.regression_pipeline(vocabulary, **setting).fit(rows).transform(held_out)
+        return M.mean_absolute_error(scored, "y").first()["mae"]
+
+    return successive_halving(REGRESSION_SETTINGS, train.where(inner == "train"), ["isbn"], error)
+
+
+def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation error of each setting tried by successive halving; both models are saved with the chosen ones.
+
+    Only training rows take part in the choice.  The saved models are fitted on
+    all of them, and their error on the held-out rows stands beside the choice.
+    """
+    folder = fresh_folder(spark, "hyperparameter_search")
+    ratings, held_ratings = _factorization_split(spark, data_dir)
+    books, held_books = _regression_split(spark, data_dir)
+    vocabulary = materialize(_training_vocabulary(spark, data_dir, books))
+    tried = {"factorization": tune_factorization(ratings), "regression": tune_regression(books, vocabulary)}
+    best = {name: [t for t in fits if t[0] == fits[-1][0]][0] for name, fits in tried.items()}
+
+    M.fit_factorization(ratings, **best["factorization"][2]).save(f"{folder}/factorization")
+    M.regression_pipeline(vocabulary, **best["regression"][2]).fit(books).write().save(f"{folder}/regression")
+    scored = {
+        "factorization": (M.FactorizationModel.load(spark, f"{folder}/factorization").predict(held_ratings), "rating"),
+        "regression": (M.load_regression(spark, f"{folder}/regression").transform(held_books), "y"),
+    }
+    held_out = {name: M.mean_absolute_error(*s).first()["mae"] for name, s in scored.items()}
+    rows = [
+        (name, ",".join(f"{k}={v}" for k, v in fit[2].items()), fit[0], fit[1], fit[3], fit is best[name],
+         held_out[name] if fit is best[name] else None, f"{folder}/{name}" if fit is best[name] else None)
+        for name, fits in tried.items() for fit in fits]
+    return spark.createDataFrame(
+        rows, "model string, params string, round int, share double, validation_mae double, chosen boolean, "
+              "held_out_mae double, saved_as string")

@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from samovar.operators import recommend as M
+from samovar.operators.tuning import successive_halving
 from samovar.plans import books
 
 
@@ -55,10 +57,35 @@ def test_hyperparameter_search_chooses_one_per_model(spark, data_dir):
     chosen = got.where("chosen").groupBy("model").count().collect()
     assert {r.model for r in chosen} == {"factorization", "regression"}
     assert got.where(F.col("validation_mae").isNull()).count() == 0
+    limits = {"factorization": books.FACTORIZATION_MAE_LIMIT, "regression": books.REGRESSION_MAE_LIMIT}
+    for r in got.where("chosen").collect():
+        assert r.share == 1.0 and r.held_out_mae <= limits[r.model]
+        last = got.where((F.col("model") == r.model) & (F.col("round") == r["round"]))
+        assert r.validation_mae == last.agg(F.min("validation_mae")).first()[0]
+    saved = got.where("chosen and model = 'factorization'").first()
+    rank = int(saved.params.split(",")[0].removeprefix("rank="))
+    assert M.FactorizationModel.load(spark, saved.saved_as).als.rank == rank
+
+
+def test_successive_halving_reads_more_rows_for_fewer_settings(spark):
+    rows = spark.range(4_000).select((F.col("id") % 1_000).alias("key"), "id")
+    seen = {}
+
+    def error(setting, part):
+        keys = {r["key"] for r in part.select("key").distinct().collect()}
+        assert part.count() == 4 * len(keys)  # whole keys
+        seen.setdefault(len(keys), set()).add(setting["x"])
+        return float("nan") if setting["x"] == 3 else abs(setting["x"] - 5.2)
+
+    tried = successive_halving([{"x": x} for x in range(7)], rows, ["key"], error)
+    assert [len(seen[n]) for n in sorted(seen)] == [7, 4, 2]
+    assert max(seen) == 1_000 and abs(min(seen) - 250) < 60
+    assert [(t[0], t[1], t[2]["x"]) for t in tried[-2:]] == [(3, 1.0, 5), (3, 1.0, 6)]
+    assert tried[6][2] == {"x": 3}  # no number: last of its round
+    assert [t[:3] for t in successive_halving([{"x": 1}], rows, ["key"], error)] == [(1, 1.0, {"x": 1})]
 
 
 def test_blocked_catalogue_gives_the_same_recommendations(spark, data_dir):
-    from samovar.operators import recommend as M
     from samovar.operators.ratings import normalize_isbn
 
     model, _, _ = books.train_factorization(spark, data_dir)
