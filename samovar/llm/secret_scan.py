@@ -21,6 +21,8 @@ MAX_LIVE_OWNERS = 2
 # So is one in more documents than this, even if all have the same owner.
 MAX_LIVE_DOCS = 10
 PLACEHOLDER = "<secret>"
+# Matches of a text that are placed together: appending to a list copies it, so long lists grow by blocks.
+BLOCK = 128
 
 _SPAN = "struct<start:int,rank:int,kind:string,end:int,hash:string>"
 
@@ -36,7 +38,7 @@ def _spans(text: Column, kind: str) -> Column:
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
     found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"), value.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
+    none = F.array().cast(f"array<{_SPAN}>").alias("spans")
 
     def step(state: Column, match: Column) -> Column:
         begin = state["at"] + F.length(match["gap"])
@@ -47,7 +49,17 @@ def _spans(text: Column, kind: str) -> Column:
             F.length(match["value"]) >= least, F.concat(state["spans"], F.array(span))
         ).otherwise(state["spans"]).alias("spans"))
 
-    return F.when(text.rlike(pattern), F.aggregate(found, start, step, lambda s: s["spans"])).otherwise(
+    def block(state: Column, matches: Column) -> Column:
+        placed = F.aggregate(matches, F.struct(state["at"].alias("at"), none), step)
+        # In an array of one, so that a block is placed once though two fields are read from it.
+        return F.get(F.transform(F.array(placed), lambda p: F.struct(
+            p["at"].alias("at"), F.concat(state["spans"], p["spans"]).alias("spans"))), F.lit(0))
+
+    def place(matches: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.size(matches), F.lit(BLOCK)), lambda at: F.slice(matches, at, F.lit(BLOCK)))
+        return F.aggregate(blocks, F.struct(F.lit(0).alias("at"), none), block, lambda s: s["spans"])
+
+    return F.when(text.rlike(pattern), F.get(F.transform(F.array(found), place), F.lit(0))).otherwise(
         F.array().cast(f"array<{_SPAN}>"))
 
 
