@@ -28,9 +28,10 @@ def one_edit_away(unknown: DataFrame, known: DataFrame) -> DataFrame:
 
     Both tables have distinct non-empty words in ``word``, and no word is in both.
     Words longer than any known one by two letters or more can't match and are left out first.
+    A word has many keys, so the tables are merged by key rather than sent whole to every task.
     """
     longest = known.agg(F.coalesce(F.max(F.length("word")), F.lit(0))).first()[0]
     near = unknown.where(F.length("word") <= longest + 1)
     left = near.select("word", F.explode(_keys(F.col("word"), "whole/", "cut/")).alias("key"))
     right = known.select(F.col("word").alias("meant"), F.explode(_keys(F.col("word"), "cut/", "whole/")).alias("key"))
-    return left.join(right, "key").select("word", "meant").distinct()
+    return left.join(right.hint("merge"), "key").select("word", "meant").distinct()

@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from samovar.operators import lemmas as L
 from samovar.operators import topics
 from samovar.operators.spelling import one_edit_away
@@ -69,3 +71,10 @@ def test_word_order_does_not_change_the_topic(spark):
     assert len({(r.id, r.topic) for r in topics.main_topics(model, table, "id").collect()}) == len(texts)
     strongest = topics.strongest_words(model, 5).collect()
     assert len(strongest) == 30 and all(r.word and r.weight > 0 for r in strongest)
+
+
+def test_word_keys_are_not_sent_whole_to_every_task(spark):
+    words = lambda *ws: spark.range(1).select(F.explode(F.array(*map(F.lit, ws))).alias("word"))
+    pairs = one_edit_away(words("кит", "лес"), words("кот", "лист"))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert list(map(tuple, pairs.collect())) == [("кит", "кот")]
