@@ -153,3 +153,8 @@ def test_sessions_do_not_depend_on_partitioning(spark, data_dir):
     for parts in (1, 13):
         again = S.build_sessions(clean.repartition(parts)).select("session_id", "content", "n_messages").collect()
         assert sorted(map(tuple, again)) == sorted(map(tuple, base))
+
+
+def test_session_jobs_clean_messages_once(spark, tiny_dir):
+    plan = chat.all_sessions(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan and "regexp_replace" not in plan
