@@ -1,26 +1,33 @@
 """Table-scale numerics: matrix products, quadratic curves and sample moments.
 
-Matrix products run tile-wise.  Entries are grouped into square tiles of side
-``block``, each bounded to ``block * block`` cells.  A's and B's tiles meet on
-their shared inner tile index, and every pair of tiles is multiplied by itself
-with NumPy (BLAS in float64 when the integer bound makes that exact, int64
-otherwise).  Spark then adds up the cells of one place, so nothing held in a
-task grows with the matrices.
+The product of two matrices is cut into square blocks of side ``block``.  The
+entries of A's rows and B's columns of a block are sent to it as tiles, sorted
+along the inner dimension, and a task adds up one pair of tiles after the other
+with NumPy.  So it holds one block and two tiles, however large the matrices
+are, its work follows the entries, and finished cells are not shuffled.  Only
+with a very long inner dimension several tasks share a block, whose cells Spark
+then adds up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from decimal import Decimal, getcontext
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samovar.functions import text as T
+from samovar.functions.arrays import ranges
+from samovar.sources.files import materialize
 
-DEFAULT_BLOCK = 256
+DEFAULT_BLOCK = 2048
+# Tiles along the inner dimension that one task adds up for a block.
+TILES_PER_TASK = 512
+# Tasks that blocks are dealt to, at most.
+MAX_TASKS = 20_000
 
 
 # ---- matrices ---------------------------------------------------------------
@@ -49,82 +56,123 @@ def pair_checks(shapes: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(entries: DataFrame, row_name: str, col_name: str, prefix: str, block: int) -> DataFrame:
-    """Entries grouped into ``block`` x ``block`` tiles, with in-tile coordinates as arrays."""
-    return entries.groupBy(
-        "pair_id",
-        F.floor(F.col("row_idx") / block).alias(row_name),
-        F.floor(F.col("col_idx") / block).alias(col_name),
-    ).agg(
-        F.collect_list((F.col("row_idx") % block).cast("int")).alias(f"{prefix}_r"),
-        F.collect_list((F.col("col_idx") % block).cast("int")).alias(f"{prefix}_c"),
-        F.collect_list(F.col("value")).alias(f"{prefix}_v"),
-    )
-
-
-# Largest integer a float64 holds exactly; block sums below it are computed with BLAS.
+# Largest integer a float64 holds exactly; products of tiles below it are computed with BLAS.
 EXACT_FLOAT_LIMIT = 2 ** 53
+# BLAS does so many multiplications of full tiles in the time of one between single entries.
+DENSE_GAIN = 256
+# Single multiplications, and cells of a finished block, that are held at once.
+AT_ONCE = 1 << 20
 
 BLOCK_SCHEMA = "pair_id long, row_idx long, col_idx long, value long"
 
 
-def _tile_products(block: int):
-    """Multiply one pair of tiles after the other and emit the non-zero cells of each product."""
-
-    def tile(r, c, v):
-        t = np.zeros((block, block), dtype=np.int64)
-        np.add.at(t, (np.asarray(r), np.asarray(c)), np.asarray(v, dtype=np.int64))
-        return t
-
-    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            for row in part.itertuples(index=False):
-                a, b = tile(row.a_r, row.a_c, row.a_v), tile(row.b_r, row.b_c, row.b_v)
-                bound = float(np.abs(a).max()) * float(np.abs(b).max()) * block
-                if bound < EXACT_FLOAT_LIMIT:
-                    product = np.rint(a.astype(np.float64) @ b.astype(np.float64)).astype(np.int64)
-                else:
-                    product = a @ b
-                i, j = np.nonzero(product)
-                yield pd.DataFrame({
-                    "pair_id": np.full(len(i), row.pair_id, dtype=np.int64),
-                    "row_idx": i + row.bi * block, "col_idx": j + row.bj * block, "value": product[i, j],
-                })
+def _add_product(total: np.ndarray, a: tuple, b: tuple, inner: int) -> None:
+    """Add the product of two tiles, each given as rows, columns and values of its entries, to ``total``."""
+    (i, k, x), (row, j, y) = a, b
+    by_row = np.argsort(row, kind="stable")
+    row, j, y = row[by_row], j[by_row], y[by_row]
+    first = np.searchsorted(row, k)
+    lengths = np.searchsorted(row, k, "right") - first
+    if lengths.sum() * DENSE_GAIN > total.size * inner:
+        left, right = np.zeros((len(total), inner), np.int64), np.zeros((inner, total.shape[1]), np.int64)
+        np.add.at(left, (i, k), x)
+        np.add.at(right, (row, j), y)
+        if float(np.abs(left).max()) * float(np.abs(right).max()) * inner < EXACT_FLOAT_LIMIT:
+            total += np.rint(left.astype(np.float64) @ right.astype(np.float64)).astype(np.int64)
+        else:
+            total += left @ right
+        return
+    done = np.cumsum(lengths)
+    cuts = np.unique(np.append(np.searchsorted(done, np.arange(0, lengths.sum(), AT_ONCE), "right"), len(done)))
+    for start, end in zip(np.append(0, cuts[:-1]), cuts):
+        some = lengths[start:end]
+        at = ranges(first[start:end], some)
+        np.add.at(total.reshape(-1), np.repeat(i[start:end].astype(np.int64) * total.shape[1], some) + j[at],
+                  np.repeat(x[start:end], some) * y[at])
+
+
+def _block_products(block: int, inner: int, zeros: bool):
+    """Cells of each block from its tiles, which come sorted by block and inner tile, A's before B's."""
+
+    def cells(place: tuple, total: np.ndarray) -> Iterator[pa.RecordBatch]:
+        pair, bi, bj, part = place
+        step = max(1, AT_ONCE // total.shape[1])
+        for top in range(0, len(total), step):
+            some = total[top:top + step]
+            i, j = np.indices(some.shape).reshape(2, -1) if zeros and part == 0 else np.nonzero(some)
+            yield pa.record_batch({
+                "pair_id": np.full(len(i), pair), "row_idx": i + (bi * block + top), "col_idx": j + bj * block, "value": some[i, j]})
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = total = left = None
+        for batch in batches:
+            keys = zip(*(batch.column(c).to_pylist() for c in ("pair_id", "bi", "bj", "part", "bk", "side", "n_rows", "n_cols")))
+            for at, (*here, bk, side, n_rows, n_cols) in enumerate(keys):
+                if here != place:
+                    if place:
+                        yield from cells(place, total)
+                    place, left = here, None
+                    total = np.zeros((min(block, n_rows - here[1] * block), min(block, n_cols - here[2] * block)), np.int64)
+                tile = tuple(batch.column(c)[at].values.to_numpy() for c in "rcv") if side else None
+                if side == "A":
+                    left = bk, tile
+                elif side == "B" and left and left[0] == bk:
+                    _add_product(total, left[1], tile, inner)
+        if place:
+            yield from cells(place, total)
 
     return run
 
 
-def _products(checks: DataFrame, shapes: DataFrame, entries: DataFrame, block: int) -> DataFrame:
-    """Non-zero cells of each tile pair's product; the cells of one place are still to be added up."""
-    cells = (
-        entries.where(F.col("value").isNotNull() & (F.col("value") != 0))
-        .join(shapes.select("matrix_id", "pair_id", "side"), "matrix_id")
-        .join(checks.where(F.col("status") == "ok").select("pair_id"), "pair_id", "left_semi")
-    )
-    a = _blocks(cells.where(F.col("side") == "A"), "bi", "bk", "a", block)
-    b = _blocks(cells.where(F.col("side") == "B"), "bk", "bj", "b", block)
-    return a.join(b, ["pair_id", "bk"]).drop("bk").mapInPandas(_tile_products(block), BLOCK_SCHEMA)
-
-
-def _added_up(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("pair_id", "row_idx", "col_idx").agg(F.sum("value").alias("value"))
+def _products(checks: DataFrame, shapes: DataFrame, entries: DataFrame, block: int, zeros: bool) -> DataFrame:
+    """Cells of A x B for every pair whose checks are 'ok': all of them, or without ``zeros`` the others."""
+    inner = max(1, block // 4)
+    depth = shapes.where("side = 'A'").groupBy("pair_id").agg(
+        F.greatest(F.ceil(F.max("n_cols") / (inner * TILES_PER_TASK)), F.lit(1)).alias("parts"))
+    pairs = materialize(checks.where("status = 'ok' and n_rows > 0 and n_cols > 0").drop("status").join(depth, "pair_id"))
+    count = lambda n: F.ceil(F.col(n) / block)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), count(n) - 1))
+    size = pairs.agg(F.sum(count("n_rows") * count("n_cols") * F.col("parts").cast("double")).alias("blocks"), F.max("parts").alias("parts")).first()
+
+    known = entries.where(F.col("value").isNotNull() & (F.col("value") != 0)).join(
+        shapes.select("matrix_id", "pair_id", "side"), "matrix_id").join(pairs.select("pair_id"), "pair_id", "left_semi")
+
+    def tiles(side: str, height: int, width: int, row: str, column: str) -> DataFrame:
+        place = lambda c, n: F.floor(F.col(c) / n)
+        within = lambda c, n: F.collect_list((F.col(c) % n).cast("int"))
+        return known.where(F.col("side") == side).groupBy(
+            "pair_id", "side", place("row_idx", height).alias(row), place("col_idx", width).alias(column)
+        ).agg(within("row_idx", height).alias("r"), within("col_idx", width).alias("c"), F.collect_list("value").alias("v")).join(pairs, "pair_id")
+
+    sent = tiles("A", block, inner, "bi", "bk").withColumn("bj", every("n_cols")).unionByName(
+        tiles("B", inner, block, "bk", "bj").withColumn("bi", every("n_rows")))
+    if zeros:  # blocks without entries have cells too
+        sent = sent.unionByName(pairs.withColumn("bi", every("n_rows")).withColumn("bj", every("n_cols")).withColumn(
+            "bk", F.lit(0).cast("long")), allowMissingColumns=True)
+    sent = sent.withColumn("part", F.floor(F.col("bk") / TILES_PER_TASK))
+
+    def multiplied(tiles: DataFrame) -> DataFrame:
+        place = ["pair_id", "bi", "bj", "part"]
+        # A fixed number of tasks, as a block's cells take far more room than its tiles.
+        return tiles.repartition(int(min(size["blocks"] or 1, MAX_TASKS)), *place).sortWithinPartitions(*place, "bk", "side").mapInArrow(
+            _block_products(block, inner, zeros), BLOCK_SCHEMA)
+
+    if (size["parts"] or 1) == 1:
+        return multiplied(sent)
+    shared = multiplied(sent.where("parts > 1")).groupBy("pair_id", "row_idx", "col_idx").agg(F.sum("value").alias("value"))
+    return multiplied(sent.where("parts = 1")).unionByName(shared if zeros else shared.where("value != 0"))
 
 
 def sparse_products(checks: DataFrame, shapes: DataFrame, entries: DataFrame,
                     block: int = DEFAULT_BLOCK) -> DataFrame:
     """Non-zero cells of A x B for every pair whose checks are 'ok'; exact integers."""
-    return _added_up(_products(checks, shapes, entries, block)).where(F.col("value") != 0)
+    return _products(checks, shapes, entries, block, zeros=False)
 
 
 def dense_products(checks: DataFrame, shapes: DataFrame, entries: DataFrame,
                    block: int = DEFAULT_BLOCK) -> DataFrame:
     """Every cell of each valid product's shape, zeros included."""
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    rows = checks.where("status = 'ok' and n_rows > 0 and n_cols > 0").select("pair_id", "n_cols", every("n_rows").alias("row_idx"))
-    # Rows are dealt out before their cells are made, so a large product fills many tasks.
-    zeros = rows.repartition("pair_id", "row_idx").select(
-        "pair_id", "row_idx", every("n_cols").alias("col_idx"), F.lit(0).cast("long").alias("value"))
-    return _added_up(_products(checks, shapes, entries, block).unionByName(zeros))
+    return _products(checks, shapes, entries, block, zeros=True)
 
 
 # ---- quadratics -------------------------------------------------------------

@@ -47,6 +47,22 @@ def test_random_products_match_numpy(spark, block):
     assert {(r.pair_id, r.row_idx, r.col_idx, r.value) for r in sparse} == {w for w in want if w[3]}
 
 
+def test_blocks_shared_by_tasks_are_added_up(spark, monkeypatch):
+    monkeypatch.setattr(N, "TILES_PER_TASK", 2)
+    a, b = np.arange(26).reshape(2, 13) - 9, np.arange(65).reshape(13, 5) % 7 - 3
+    shapes, entries = as_tables(spark, [(a, b), (b[:2], b[:5].T[:, :2])])
+    for products, zeros in ((N.dense_products, True), (N.sparse_products, False)):
+        got = products(N.pair_checks(shapes, entries), shapes, entries, block=4).where("pair_id = 1").collect()
+        assert sorted(r[1:] for r in got) == [(*at, v) for at, v in np.ndenumerate(a @ b) if v or zeros]
+
+
+def test_finished_cells_are_not_shuffled(spark, capsys):
+    shapes, entries = as_tables(spark, random_pairs())
+    N.dense_products(N.pair_checks(shapes, entries), shapes, entries).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("MapInArrow") < plan.index("Exchange")
+
+
 def test_constant_series_has_no_moments_however_partitioned(spark):
     rows = spark.range(3_000).select(F.lit("k").alias("k"), F.lit(0.1).alias("x")).repartition(40)
     assert N.moments(rows, "k", "x").collect() == [("k", 3_000, None, None)]
