@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from samovar.operators import text_models as M
 from samovar.plans import text_models as plans
 from samovar.sources.tables import read_table
@@ -38,3 +40,21 @@ def test_name_scores_count_repeats(spark):
     rows = [(1, ["Аба", "Аба"], ["аба"]), (2, [], ["эба"]), (3, ["Иба"], [])]
     got = M.name_scores(spark.createDataFrame(rows, "text_id long, names array<string>, found array<string>")).first()
     assert (got.precision, got.recall, got.f1) == (1 / 2, 1 / 3, 2 / 5)
+
+
+def test_words_are_classed_as_by_the_fitted_model_and_only_names_are_shuffled(spark, capsys):
+    # Made-up chat texts for the test.
+    texts = [(i, f"вчера {name} сказал, что {other} спит", [name, other]) for i, (name, other) in enumerate(
+        [("Аба Эб", "Иб"), ("Юба", "Оба Уб"), ("Яб", "Аба")])]
+    labelled = spark.createDataFrame(texts, "text_id long, text string, names array<string>")
+    model = M.fit_names(labelled)
+    words = M._words(labelled, "text_id", "text", "names")
+    key = ["text_id", "pos", F.col("prediction").cast("int")]
+    assert sorted(M._classes(model, words).select(key).collect()) == sorted(model.transform(words).select(key).collect())
+
+    found = M.find_names(model, labelled, "text_id", "text")
+    got = sorted((r.text_id, r.position, r.entity) for r in found.collect())
+    assert got == [(0, 1, "аба эб"), (0, 5, "иб"), (1, 1, "юба"), (1, 4, "оба уб"), (2, 1, "яб"), (2, 4, "аба")]
+    found.explain()
+    before_shuffle = capsys.readouterr().out.partition("Exchange")[2]
+    assert "Filter" in before_shuffle.partition("ArrowEvalPython")[0] and "ArrowEvalPython" in before_shuffle
