@@ -5,26 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from samovar.operators import lexicon as L
 from samovar.operators import links as G
 from samovar.operators import processing as P
 from samovar.plans import chat, gifs
+from samovar.sources.files import materialize
 
 
 def author_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per author with messages, sessions, words, lexicon hits, images and peak hour.
 
     Every figure is a grouped aggregate keyed by author, so the parts are
-    joined on that key; missing figures are 0, and the peak hour is NULL for
+    joined on that key.  Messages and sessions, which several figures read, are
+    worked out once and stored.  Missing figures are 0, and the peak hour is NULL for
     an author with no timed session.
     """
-    authors = chat.cleaned(spark, data_dir).where(F.col("author").isNotNull()).groupBy("author").agg(
+    clean = materialize(chat.cleaned(spark, data_dir))
+    authors = clean.where(F.col("author").isNotNull()).groupBy("author").agg(
         F.count(F.lit(1)).alias("n_messages")
     )
-    processed = chat.processed(spark, data_dir)
+    processed = materialize(chat.processed(spark, data_dir, clean))
     sessions = processed.where(F.col("author").isNotNull()).groupBy("author").agg(
         F.count(F.lit(1)).alias("n_sessions")
     )
-    lexicon = chat.author_lexicon_usage(spark, data_dir).select(
+    obscene = L.word_list(chat.word_lists(spark, data_dir), "obscene")
+    lexicon = P.per_author_lexicon(P.lexicon_hits(processed, obscene)).select(
         "author", F.col("total_words").alias("n_words"), F.col("total_hits").alias("n_hits")
     )
     images = G.image_counts(gifs.resolved(spark, data_dir)).groupBy("author").agg(
