@@ -163,9 +163,9 @@ def heavy_hitters(found: DataFrame, share: float = 0.01) -> DataFrame:
     then counted exactly in pass two, so every count listed is exact.
     """
     k = int(math.ceil(2 / share))
+    found = materialize(found.select("entity").where(F.col("entity").isNotNull()))  # read by both passes
     summary = materialize(
-        found.select("entity").where(F.col("entity").isNotNull())
-        .mapInPandas(_frequent_items(k), "entity string, n long")
+        found.mapInPandas(_frequent_items(k), "entity string, n long")
     )
     total = summary.where(F.col("entity").isNull()).agg(F.sum("n")).first()[0] or 0
     candidates = summary.where(F.col("entity").isNotNull()).select("entity").distinct()

@@ -86,3 +86,16 @@ def test_heavy_hitters_bounded_summary(spark):
     found = spark.createDataFrame(rows, "entity string").repartition(7)
     got = {r.entity: r.n_mentions_est for r in E.heavy_hitters(found, 0.01).collect()}
     assert got == {"hot": 400.0, "warm": 15.0}
+
+
+def test_heavy_hitters_work_mentions_out_once(spark):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def name(i):
+        worked_out.add(1)
+        return f"name{i % 3}"
+
+    found = spark.range(30).select(name("id").alias("entity"))
+    assert {r.entity: r.n_mentions_est for r in E.heavy_hitters(found).collect()} == {f"name{i}": 10.0 for i in range(3)}
+    assert worked_out.value == 30
