@@ -32,36 +32,27 @@ def gazetteer_entries(word_lists: DataFrame, list_name: str = "entity") -> DataF
     )
 
 
-def _ngrams(toks: F.Column, k: int) -> F.Column:
-    starts = F.when(F.size(toks) >= k, F.sequence(F.lit(0), F.size(toks) - k)).otherwise(
-        F.array().cast("array<int>")
-    )
-    return F.transform(
-        starts,
-        lambda i: F.struct(
-            i.alias("pos"), F.lit(k).alias("k"), F.array_join(F.slice(toks, i + 1, k), " ").alias("gram")
-        ),
-    )
-
-
 def mentions(processed: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per mention: ``(session_id, author, position, entity)``; non-overlapping, longest first."""
     max_k = entries.agg(F.max("k")).first()[0] or 0
     if max_k == 0:
         return processed.select("session_id", "author", F.lit(None).cast("int").alias("position"),
                                 F.lit(None).cast("string").alias("entity")).where(F.lit(False))
-    # Tokenise once into a column: the n-gram lambdas read it many times.
-    toks = F.col("_toks")
-    grams = F.flatten(F.array(*[_ngrams(toks, k) for k in range(1, max_k + 1)]))
-    cands = (
+    # Each word gets those after it as columns of its own row, so that n-grams are compiled expressions.
+    later = [F.slice("_toks", i + 1, F.greatest(F.size("_toks"), F.lit(1))).alias(f"w{i}") for i in range(max_k)]
+    words = (
         processed.select("session_id", "author", T.tokens("content").alias("_toks"))
-        .select("session_id", "author", F.explode(grams).alias("g"))
-        .select("session_id", "author", "g.pos", "g.k", "g.gram")
+        .select("session_id", "author", *later)
+        .select("session_id", "author", F.posexplode(F.arrays_zip(*[f"w{i}" for i in range(max_k)])).alias("pos", "w"))
     )
+    gram = lambda k: F.when(F.col("w")[f"w{k - 1}"].isNotNull(), F.struct(
+        F.lit(k).alias("k"), F.concat_ws(" ", *[F.col("w")[f"w{i}"] for i in range(k)]).alias("gram")))
+    cands = words.select("session_id", "author", "pos", F.explode(F.array(*[gram(k) for k in range(1, max_k + 1)])).alias("g")).where(
+        "g is not null").select("session_id", "author", "pos", "g.k", "g.gram")
     table = entries.withColumnRenamed("entity", "gram")
     matched = cands.join(table, ["gram", "k"])
     item = F.struct(F.col("pos"), (-F.col("k")).alias("neg_k"), F.col("gram").alias("entity"))
-    grouped = matched.groupBy("session_id", "author").agg(F.array_sort(F.collect_list(item)).alias("m"))
+    grouped = matched.groupBy("session_id", "author").agg(F.sort_array(F.collect_list(item)).alias("m"))
     init = F.struct(
         F.lit(0).alias("next"),
         F.array().cast("array<struct<position:int,entity:string>>").alias("out"),
@@ -93,7 +84,7 @@ def add_mentions(found: DataFrame, more: DataFrame) -> DataFrame:
 def entity_lists(processed: DataFrame, found: DataFrame) -> DataFrame:
     """Per session, its entities in order with repeats; ``[]`` when none was found."""
     lists = found.groupBy("session_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("position", "entity"))), lambda x: x["entity"])
+        F.transform(F.sort_array(F.collect_list(F.struct("position", "entity"))), lambda x: x["entity"])
         .alias("entities")
     )
     return processed.select("session_id", "author").join(lists, "session_id", "left").select(
