@@ -96,6 +96,7 @@ def test_heavy_hitters_work_mentions_out_once(spark):
         worked_out.add(1)
         return f"name{i % 3}"
 
-    found = spark.range(30).select(name("id").alias("entity"))
+    # Spark may not repeat this one within a pass, so each pass counts once.
+    found = spark.range(30).select(name.asNondeterministic()("id").alias("entity"))
     assert {r.entity: r.n_mentions_est for r in E.heavy_hitters(found).collect()} == {f"name{i}": 10.0 for i in range(3)}
     assert worked_out.value == 30
