@@ -12,65 +12,98 @@ from samovar.sources.files import materialize
 
 # Deviations below this size are rounding errors of a reader's mean.
 NO_DEVIATION = 1e-9
-# Products of ratings that one task works out; a book whose readers need more is split by reader.
-TASK_PRODUCTS = 8_000_000
-# A reader's ratings travel in blocks of at most this many.
+# Products of ratings that a task works out at once.
+TASK_PRODUCTS = 2_000_000
+# Ratings travel in packs of about this many.
 READER_BLOCK = 10_000
+# Books are dealt to this many blocks, or to more if a block would hold too many ratings.
+BLOCKS = 8
+BLOCK_RATINGS = 4_000_000
 
 
-def _unit_vectors(ratings: DataFrame) -> DataFrame:
-    """(user_id, book, isbn, value): each book's deviations from its readers' means, scaled to length one.
+def _unit_vectors(ratings: DataFrame, min_raters: int) -> tuple[DataFrame, DataFrame]:
+    """(user_id, book, value), each book's deviations from its readers' means scaled to length one, and (book, isbn).
 
-    ``book`` is a number that rises with isbn.  Books without any deviation drop out.
+    ``book`` is a number that rises with isbn.  Books without any deviation drop
+    out, and so do those with fewer than ``min_raters`` ratings.
     """
     means = ratings.groupBy("user_id").agg(F.avg("rating").alias("mean"))
     apart = F.col("rating") - F.col("mean")
     apart = ratings.join(means, "user_id").select(
         "user_id", "isbn", F.when(F.abs(apart) < NO_DEVIATION, 0.0).otherwise(apart).alias("apart"))
     apart = materialize(apart)
-    norms = apart.groupBy("isbn").agg(F.sqrt(F.sum(F.col("apart") * F.col("apart"))).alias("norm")).where("norm > 0")
-    books = materialize(norms.orderBy("isbn").withColumn("book", F.monotonically_increasing_id()))
-    return materialize(apart.join(books, "isbn").select(
-        "user_id", "book", "isbn", (F.col("apart") / F.col("norm")).alias("value")))
-
-
-def _best_partners(top: int, min_common: int):
-    """For a group's own ratings and all ratings of their readers: each own book's partners.
-
-    Books that lie in one group give their best partners, books split over
-    several groups their sums with every partner.
-    """
-
-    def run(group: pa.Table) -> pa.Table:
-        user = np.repeat(group.column("user_id").to_numpy(), sizes := np.array(
-            group.column("books").combine_chunks().value_lengths()))
-        own = np.repeat(group.column("own").to_numpy(), sizes)
-        split = np.repeat(group.column("split").to_numpy(), sizes)
-        book, value = (group.column(c).combine_chunks().flatten().to_numpy() for c in ("books", "values"))
-        by_user = np.argsort(user[~own], kind="stable")
-        users, partner, weight = (x[~own][by_user] for x in (user, book, value))
-        by_book = np.argsort(book[own], kind="stable")
-        readers, book, value, split = (x[own][by_book] for x in (user, book, value, split))
-        first, last = np.searchsorted(users, readers), np.searchsorted(users, readers, "right")
-        found = []
+    norms = apart.groupBy("isbn").agg(
+        F.sqrt(F.sum(F.col("apart") * F.col("apart"))).alias("norm"), F.count(F.lit(1)).alias("raters"))
+    books = materialize(norms.where((F.col("norm") > 0) & (F.col("raters") >= min_raters)).orderBy("isbn").select(
+        "isbn", "norm", F.monotonically_increasing_id().alias("book")))
+    rated = apart.join(books, "isbn").select("user_id", "book", (F.col("apart") / F.col("norm")).alias("value"))
+    return materialize(rated), books.select("book", "isbn")
+
+
+def _block_pairs(rated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Packs of ratings for every pair of book blocks: those of block ``own`` and those of block ``other``."""
+    n = rated.count()
+    blocks = max(min(BLOCKS, 1 + n // READER_BLOCK), 1 + n // BLOCK_RATINGS)
+    packs = rated.groupBy(
+        F.pmod(F.xxhash64("book"), F.lit(blocks)).alias("block"),
+        F.pmod(F.xxhash64("user_id", "book"), F.lit(1 + n // blocks // READER_BLOCK)).alias("pack"),
+    ).agg(*(F.collect_list(c).alias(f"{c.removesuffix('_id')}s") for c in ("user_id", "book", "value")))
+    packs = materialize(packs.drop("pack"))
+    every = F.explode(F.sequence(*(F.lit(x).cast("long") for x in (0, blocks - 1))))
+    # Many partitions, as a task per pair is wanted: by size alone, Spark would put several into one.
+    return tuple(
+        packs.select(mine, theirs, "users", "books", "values").repartition(4 * blocks * blocks, "own", "other")
+        for mine, theirs in ((F.col("block").alias("own"), every.alias("other")), (every.alias("own"), F.col("block").alias("other"))))
+
+
+def _flat(packs: pa.Table) -> list[np.ndarray]:
+    return [packs.column(c).combine_chunks().flatten().to_numpy() for c in ("users", "books", "values")]
+
+
+def _best_partners(top: int, min_common: int, at_once: int):
+    """For all ratings of two blocks of books: the best partners in the second block for each book of the first."""
+
+    def run(own: pa.Table, others: pa.Table) -> pa.Table:
+        users, partner, weight = _flat(others)
+        by_user = np.argsort(users, kind="stable")
+        users, weight = users[by_user], weight[by_user]
+        partners, column = np.unique(partner[by_user], return_inverse=True)
+        readers, book, value = _flat(own)
+        by_book = np.lexsort((readers, book))
+        readers, book, value = readers[by_book], book[by_book], value[by_book]
+        first = np.searchsorted(users, readers)
+        lengths = np.searchsorted(users, readers, "right") - first
+
+        def sums(a: int, b: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Partners, products and numbers of common readers for the ratings a to b of a book."""
+            done = np.cumsum(lengths[a:b])
+            if done[-1] * 8 < len(partners):
+                at = ranges(first[a:b], lengths[a:b])
+                found, place = np.unique(column[at], return_inverse=True)
+                return found, np.bincount(place, weight[at] * np.repeat(value[a:b], lengths[a:b])), np.bincount(place)
+            product, common = np.zeros(len(partners)), np.zeros(len(partners), np.int64)
+            cuts = a + np.unique(np.append(np.searchsorted(done, np.arange(0, done[-1], at_once)), b - a))
+            for c, d in zip(cuts[:-1], cuts[1:]):
+                at = ranges(first[c:d], lengths[c:d])
+                product += np.bincount(column[at], weight[at] * np.repeat(value[c:d], lengths[c:d]), len(partners))
+                common += np.bincount(column[at], minlength=len(partners))
+            return np.arange(len(partners)), product, common
+
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))]
         borders = np.append(np.flatnonzero(np.diff(book, prepend=book[:1] - 1)), len(book))
         for a, b in zip(borders[:-1], borders[1:]):
-            lengths = last[a:b] - first[a:b]
-            at = ranges(first[a:b], lengths)
-            others, place = np.unique(partner[at], return_inverse=True)
-            product = np.bincount(place, weight[at] * np.repeat(value[a:b], lengths))
-            common = np.bincount(place)
-            keep = others != book[a]
-            if not split[a]:
-                product = np.round(product, 9)
-                keep &= (common >= min_common) & (product > 0)
-            others, product, common = others[keep], product[keep], common[keep]
-            if not split[a]:
-                best = np.lexsort((others, -product))[:top]
-                others, product, common = others[best], product[best], common[best]
-            found.append((np.full(len(others), book[a]), others, product, common))
+            other, product, common = sums(a, b)
+            keep = np.flatnonzero(common >= min_common)
+            keep = keep[(product[keep] > 0) & (partners[other[keep]] != book[a])]
+            product = np.round(product[keep], 9)
+            if len(keep) > top:
+                likely = product >= np.partition(product, -top)[-top]
+                keep, product = keep[likely], product[likely]
+            best = np.lexsort((keep, -product))[:top]
+            best = best[product[best] > 0]
+            found.append((np.full(len(best), book[a]), partners[other[keep[best]]], product[best], common[keep[best]]))
         columns = [np.concatenate(c) for c in zip(*found)]
-        return pa.table(dict(zip(("book", "partner", "product", "n_common"), columns)))
+        return pa.table(dict(zip(("book", "partner", "similarity", "n_common"), columns)))
 
     return run
 
@@ -83,39 +116,19 @@ def similar_books(ratings: DataFrame, top: int = 10, min_common: int = 3) -> Dat
     readers of either; pairs with fewer than ``min_common`` common readers or
     no positive similarity don't count.  Equal similarities rank by isbn.
 
-    Books are dealt to tasks by the number of rating products they need.  A task
-    reads its readers' ratings once for all its books and keeps only the best
-    partners, so pairs of books are not shuffled.  Only a book with very many
-    readers is split between tasks, which then pass on sums per partner.
+    Books are dealt to a few blocks, and a task compares all ratings of two
+    blocks.  So a rating travels twice per block, however many books its reader
+    has rated, and only each book's best partners in a block are passed on.
 
     Returns isbn, rank, similar_isbn, similarity and n_common.
     """
-    rated = _unit_vectors(ratings.select("user_id", "isbn", "rating"))
-    readers = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    work = materialize(rated.join(readers, "user_id").groupBy("book").agg(F.sum("n").alias("products")))
-    groups = max(1, (work.agg(F.sum("products")).first()[0] or 0) // TASK_PRODUCTS)
-    parts = F.ceil(F.col("products") / TASK_PRODUCTS)
-    own = rated.join(work.select("book", parts.alias("parts")), "book").select(
-        "user_id", "book", "value", (F.col("parts") > 1).alias("split"),
-        F.when(F.col("parts") > 1, F.col("book")).otherwise(-1 - F.pmod(F.xxhash64("book"), F.lit(groups))).alias("task"),
-        F.pmod(F.xxhash64("user_id"), "parts").alias("part"))
-    own = own.withColumn("part", F.when(F.col("split"), F.col("part")).otherwise(0))
-    listed = [F.collect_list("book").alias("books"), F.collect_list("value").alias("values")]
-    mine = own.groupBy("task", "part", "user_id", "split").agg(*listed)
-    block = F.pmod(F.xxhash64("book"), F.ceil(F.col("n") / READER_BLOCK))
-    whole = rated.join(readers, "user_id").groupBy("user_id", block.alias("block")).agg(*listed).drop("block")
-    theirs = own.select("task", "part", "user_id").distinct().join(whole, "user_id")
-    rows = mine.withColumn("own", F.lit(True)).unionByName(
-        theirs.withColumn("own", F.lit(False)).withColumn("split", F.lit(False)))
-    found = rows.groupBy("task", "part").applyInArrow(
-        _best_partners(top, min_common), "book long, partner long, product double, n_common long")
-
-    pairs = found.groupBy("book", "partner").agg(
-        F.round(F.sum("product"), 9).alias("similarity"), F.sum("n_common").alias("n_common")).where(
-        (F.col("n_common") >= min_common) & (F.col("similarity") > 0))
+    rated, books = _unit_vectors(ratings.select("user_id", "isbn", "rating"), min_common)
+    own, others = _block_pairs(rated)
+    found = own.groupBy("own", "other").cogroup(others.groupBy("own", "other")).applyInArrow(
+        _best_partners(top, min_common, TASK_PRODUCTS), "book long, partner long, similarity double, n_common long")
+
     order = Window.partitionBy("book").orderBy(F.desc("similarity"), "partner")
-    best = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    names = materialize(rated.select("book", "isbn").distinct())
-    return best.join(names, "book").join(
-        names.select(F.col("book").alias("partner"), F.col("isbn").alias("similar_isbn")), "partner").select(
+    best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return best.join(books, "book").join(
+        books.select(F.col("book").alias("partner"), F.col("isbn").alias("similar_isbn")), "partner").select(
         "isbn", "rank", "similar_isbn", "similarity", "n_common")

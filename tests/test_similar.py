@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from samovar.operators import similar
 
@@ -42,3 +43,16 @@ def test_similar_books_equal_dense_products(spark, monkeypatch, products):
 
 def test_no_ratings_give_no_books(spark):
     assert similar.similar_books(spark.createDataFrame([], "user_id long, isbn string, rating double")).count() == 0
+
+
+def test_ratings_travel_no_more_often_for_readers_of_many_books(spark, monkeypatch):
+    """Each rating goes to one task per pair of blocks, and books that too few have rated go to none."""
+    monkeypatch.setattr(similar, "READER_BLOCK", 50)
+    books = spark.range(600).select(F.format_string("b%03d", "id").alias("isbn"), F.col("id").alias("b"))
+    table = spark.range(4).join(books, (F.col("id") < 3) | (F.col("b") < 10)).unionByName(
+        spark.range(9, 10).join(books.withColumn("isbn", F.concat(F.lit("rare"), "isbn")))
+    ).select(F.col("id").alias("user_id"), "isbn", (1 + F.pmod(F.xxhash64("id", "b"), F.lit(10))).cast("double").alias("rating"))
+    rated, kept = similar._unit_vectors(table, 3)
+    assert kept.count() == 600 and rated.count() == 1810
+    for side in similar._block_pairs(rated):
+        assert side.agg(F.sum(F.size("users"))).first()[0] == 1810 * similar.BLOCKS
