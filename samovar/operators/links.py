@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from samovar.functions import text as T
 
 GIF_HOST = "gifbox.example"
+# Report files that a task writes.
+REPORTS_PER_TASK = 100
 
 
 def host_link_pattern(host: str = GIF_HOST) -> str:
@@ -177,5 +179,9 @@ def html_reports(top: DataFrame) -> DataFrame:
 
 
 def write_reports(reports: DataFrame, folder: str) -> None:
-    """Write one HTML file per author, in folders named by author."""
-    reports.repartition("author").write.partitionBy("author").text(folder)
+    """Write one HTML file per author, in folders named by author.
+
+    Making a file takes far longer than filling it, so tasks are cut by the number of files.
+    """
+    tasks = 1 + reports.count() // REPORTS_PER_TASK
+    reports.repartition(tasks, "author").write.partitionBy("author").text(folder)

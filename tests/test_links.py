@@ -204,3 +204,12 @@ def test_page_image_agrees_with_a_lenient_parser(spark):
     table = spark.createDataFrame(list(enumerate(pages)) + [(len(pages), None)], "id long, html string")
     got = [r[0] for r in table.orderBy("id").select(G.og_image(F.col("html"))).collect()]
     assert got == want + [None]
+
+
+def test_report_files_are_written_by_many_tasks(spark, tmp_path):
+    n = 3 * G.REPORTS_PER_TASK
+    reports = spark.range(n).selectExpr("concat('author', id) author", "concat('<table>', id, '</table>') html")
+    G.write_reports(reports, str(tmp_path / "html"))
+    files = [f.name for f in (tmp_path / "html").glob("author=*/part-*")]
+    assert len(files) == n
+    assert len({name.split("-")[1] for name in files}) > 1
