@@ -31,9 +31,11 @@ from samovar.operators.ratings import MAX_RATING, MIN_RATING, global_index
 from samovar.sources.files import materialize
 
 # Books that a task scores together, users that a task scores against them, and users in one matrix product.
-BOOKS_PER_BLOCK = 20_000
+BOOKS_PER_BLOCK = 10_000
 USERS_PER_TASK = 20_000
 USERS_AT_ONCE = 256
+# Lengths of user factors for which it is worked out how high the books of a block can score.
+LENGTH_STEPS = 32
 # Indicators that authors and publishers are hashed to.
 CATEGORY_WIDTH = 1 << 14
 
@@ -127,28 +129,45 @@ def _length(vector: str) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
 
 
+def _likely(scores: np.ndarray, n: int, wanted: np.ndarray) -> np.ndarray:
+    """For each row of unclipped scores, a bound that its ``n`` best clipped ones from ``wanted`` on reach.
+
+    Found from the maxima of groups, which are far fewer than the scores: the
+    ``n``-th largest maximum is no higher than the ``n``-th largest score.
+    """
+    width = scores.shape[1]
+    size = max(1, min(16, width // n))
+    best = scores[:, :width // size * size].reshape(len(scores), size, -1).max(axis=1)
+    least = np.maximum(np.partition(best, -min(n, best.shape[1]), axis=1)[:, -min(n, best.shape[1])], wanted)
+    # A little lower, as scores are rounded; all scores under the scale are equal.
+    return np.where(least < MIN_RATING + 1e-9, -np.inf, np.minimum(least, MAX_RATING) - 1e-9)
+
+
 def _best_in_block(mean: float, n: int):
-    """Top ``n`` books of one block for a group of users; books they have rated are passed over."""
+    """Top ``n`` books of one block for a group of users; rated books and scores under a user's ``least`` are passed over."""
 
     def run(users: pa.Table, books: pa.Table) -> pa.Table:
         books = books.sort_by("isbn")
         isbns, bias = books.column("isbn").combine_chunks(), books.column("b").to_numpy()
-        factors = np.array(books.column("q").to_pylist()).reshape(len(isbns), -1)
+        factors = np.column_stack([np.array(books.column("q").to_pylist()).reshape(len(isbns), -1), bias, np.ones(len(isbns))])
         found = []
         for at in range(0, users.num_rows if len(isbns) else 0, USERS_AT_ONCE):
             some = users.slice(at, USERS_AT_ONCE)
-            # Rounded, so that equal books score the same wherever they stand in a product.
-            scores = np.round(np.clip(
-                mean + some.column("bu").to_numpy()[:, None] + bias + np.array(some.column("p").to_pylist()) @ factors.T,
-                MIN_RATING, MAX_RATING), 12)
+            ids, own = some.column("user_id").to_numpy(), mean + some.column("bu").to_numpy()
+            scores = np.column_stack([np.array(some.column("p").to_pylist()), np.ones(len(ids)), own]) @ factors.T
             rated = some.column("rated").combine_chunks()
             owner = np.repeat(np.arange(len(rated)), pc.fill_null(pc.list_value_length(rated), 0).to_numpy())
             scores[owner, pc.index_in(rated.flatten(), value_set=isbns).to_numpy()] = -np.inf
-            tenth = -np.partition(-scores, min(n, len(isbns)) - 1, axis=1)[:, min(n, len(isbns)) - 1]
-            for user, row, least in zip(some.column("user_id").to_pylist(), scores, tenth):
-                best = np.flatnonzero((row >= least) & (row > -np.inf))
-                best = best[np.argsort(-row[best], kind="stable")[:n]]
-                found.append((np.full(len(best), user), best, row[best]))
+            least = pc.fill_null(some.column("least"), MIN_RATING).to_numpy()
+            user, book = np.divmod(np.flatnonzero(scores >= _likely(scores, n, least)[:, None]), len(isbns))
+            score = scores[user, book]
+            user, book, score = (x[score > -np.inf] for x in (user, book, score))
+            # Rounded, so that equal books score the same wherever they stand in a product.
+            score = np.round(np.clip(score, MIN_RATING, MAX_RATING), 12)
+            order = np.lexsort((book, -score, user))
+            place = np.arange(len(order)) - np.searchsorted(user, user)  # as users are sorted already
+            order = order[(place < n) & (score[order] >= least[user])]
+            found.append((ids[user[order]], book[order], score[order]))
         user, book, score = (np.concatenate(c) for c in zip(*found)) if found else ([], [], [])
         return pa.table({"user_id": pa.array(user, pa.int64()), "isbn": isbns.take(pa.array(book, pa.int64())),
                          "score": pa.array(score, pa.float64())})
@@ -156,12 +175,32 @@ def _best_in_block(mean: float, n: int):
     return run
 
 
+def _open_blocks(people: DataFrame, catalogue: DataFrame, mean: float) -> DataFrame:
+    """The blocks after the first that hold a book which could reach a user's ``least`` score; one row for each.
+
+    A book scores at most its bias plus the lengths of both factors multiplied.
+    The highest such sum in a block is convex in the length of the user's
+    factors, so between two lengths it stays under the straight line.
+    """
+    longest = people.agg(F.max(_length("p"))).first()[0] or 1.0
+    step = longest / LENGTH_STEPS
+    tops = F.array(*(F.max(F.col("b") + F.lit(step * i) * F.col("length")) for i in range(LENGTH_STEPS + 2)))
+    limits = catalogue.where("block > 0").groupBy("block").agg(tops.alias("tops"))
+    blocks = limits.agg(F.collect_list(F.struct("block", "tops")).alias("blocks"))  # a row for each block
+    steps = people.withColumn("steps", _length("p") / F.lit(step)).withColumn("low", F.floor("steps").cast("int"))
+    part = F.col("steps") - F.col("low")
+    top = lambda x: x["tops"][F.col("low")] * (1 - part) + x["tops"][F.col("low") + 1] * part
+    reached = lambda x: F.col("least").isNull() | (clip(F.lit(mean) + F.col("bu") + top(x) + 1e-9) >= F.col("least"))
+    return steps.join(F.broadcast(blocks)).select(
+        *people.columns, F.explode(F.transform(F.filter("blocks", reached), lambda x: x["block"])).alias("block"))
+
+
 def top_unrated(model: FactorizationModel, users: DataFrame, books: DataFrame, rated: DataFrame,
                 n: int = 10, books_per_block: int = BOOKS_PER_BLOCK) -> DataFrame:
     """Each user's ``n`` best-scored catalogue books among those not rated, exactly.
 
     Books are cut into blocks, those first that can score highest.  All users
-    are scored against the first block.  The lengths of a user's and a block's
+    are scored against the first block.  The biases and lengths of a block's
     factors bound what any book there can score, so a user meets a further
     block only if that could still reach their ``n``-th score.  Users and blocks
     meet in grouped tasks, which pass on each user's best books only.
@@ -174,28 +213,25 @@ def top_unrated(model: FactorizationModel, users: DataFrame, books: DataFrame, r
     people = materialize(
         users.select("user_id").distinct().join(model.users, "user_id", "left").join(factors, "uid", "left")
         .select("user_id", F.coalesce("b_user", F.lit(0.0)).alias("bu"), F.coalesce("p", none).alias("p")))
-    chunks = 1 + people.count() // USERS_PER_TASK
     seen = rated.join(catalogue.select("isbn", "block"), "isbn").groupBy("user_id", "block").agg(
         F.collect_set("isbn").alias("rated"))
 
     def best_of(pairs: DataFrame) -> DataFrame:
-        """Scores of the best books for pairs of user_id and block."""
-        wanted = pairs.join(people, "user_id").join(seen, ["user_id", "block"], "left").withColumn(
-            "chunk", F.pmod(F.xxhash64("user_id"), F.lit(chunks)))
-        needed = wanted.select("block", F.col("chunk").alias("part")).distinct()
-        shelves = catalogue.join(needed, "block").select(F.col("block").alias("shelf"), "part", "isbn", "b", "q")
-        return wanted.groupBy("block", "chunk").cogroup(shelves.groupBy("shelf", "part")).applyInArrow(_best_in_block(mean, n), "user_id long, isbn string, score double")
-
-    found = best_of(people.select("user_id", F.lit(0).cast("long").alias("block")))
-    limits = catalogue.where("block > 0").groupBy("block").agg(F.max("b").alias("b"), F.max("length").alias("length"))
-    if not limits.isEmpty():
+        """Scores of the best books for pairs of a user and a block."""
+        chunks = F.broadcast(pairs.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / USERS_PER_TASK).alias("chunks")))
+        wanted = pairs.join(seen, ["user_id", "block"], "left").join(chunks, "block").withColumn(
+            "chunk", F.pmod(F.xxhash64("user_id"), "chunks"))
+        shelves = catalogue.join(chunks, "block").select(
+            F.col("block").alias("shelf"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("part"),
+            "isbn", "b", "q")
+        return wanted.groupBy("block", "chunk").cogroup(shelves.groupBy("shelf", "part")).applyInArrow(
+            _best_in_block(mean, n), "user_id long, isbn string, score double")
+
+    found = best_of(people.select("*", F.lit(None).cast("double").alias("least"), F.lit(0).cast("long").alias("block")))
+    if not catalogue.where("block > 0").isEmpty():
         found = materialize(found)
         reached = found.groupBy("user_id").agg(F.when(F.count(F.lit(1)) == n, F.min("score")).alias("least"))
-        blocks = limits.agg(F.collect_list(F.struct("block", "b", "length")).alias("blocks"))  # a row for each block
-        reach = lambda x: clip(F.lit(mean) + F.col("bu") + x["b"] + _length("p") * x["length"] + 1e-9)
-        open_blocks = F.filter("blocks", lambda x: F.col("least").isNull() | (reach(x) >= F.col("least")))
-        more = people.join(reached, "user_id", "left").join(F.broadcast(blocks)).select(
-            "user_id", F.explode(open_blocks).alias("x")).select("user_id", "x.block")
+        more = materialize(_open_blocks(people.join(reached, "user_id", "left"), catalogue, mean))
         found = found.unionByName(best_of(more))
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "isbn")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(

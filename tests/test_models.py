@@ -97,3 +97,14 @@ def test_blocked_catalogue_gives_the_same_recommendations(spark, data_dir):
     many = M.top_unrated(model, users, catalogue, rated, 10, books_per_block=64)
     cols = ["user_id", "rank", "isbn"]
     assert sorted(map(tuple, one.select(*cols).collect())) == sorted(map(tuple, many.select(*cols).collect()))
+
+
+def test_users_meet_only_blocks_with_a_book_that_could_reach_their_best(spark):
+    """A high bias and long factors count only if one book has both."""
+    catalogue = spark.createDataFrame(
+        [(0, 3.0, 3.0), (1, 2.0, 0.0), (1, 0.0, 2.0), (2, 2.0, 2.0)], "block long, b double, length double")
+    people = spark.createDataFrame(
+        [(1, 0.0, [1.0, 0.0], 8.0), (2, 0.0, [0.0, 1.0], 6.9), (3, 0.0, [0.0, 0.0], None), (4, 0.0, [2.0, 0.0], 9.5)],
+        "user_id long, bu double, p array<double>, least double")
+    got = sorted(map(tuple, M._open_blocks(people, catalogue, 5.0).select("user_id", "block").collect()))
+    assert got == [(1, 2), (2, 1), (2, 2), (3, 1), (3, 2), (4, 2)]
