@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from functools import cache
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,14 +96,16 @@ def regression_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- models -----------------------------------------------------------------
 
-def _factorization_split(spark: SparkSession, data_dir: str):
+def _factorization_split(spark: SparkSession, data_dir: str, clean: DataFrame | None = None):
     side = R.split_side("user_id", "isbn").alias("_side")
-    clean = materialize(clean_ratings(spark, data_dir).select("user_id", "isbn", "rating", side))
+    clean = materialize((clean or clean_ratings(spark, data_dir)).select("user_id", "isbn", "rating", side))
     return clean.where("_side = 'train'").drop("_side"), clean.where("_side = 'test'").drop("_side")
 
 
-def _regression_split(spark: SparkSession, data_dir: str):
-    books = materialize(books_with_targets(spark, data_dir).withColumn("_side", R.split_side("isbn")))
+def _regression_split(spark: SparkSession, data_dir: str, clean: DataFrame | None = None):
+    stats = R.book_stats(clean or clean_ratings(spark, data_dir))
+    targets = R.books_with_targets(clean_books(spark, data_dir), stats)
+    books = materialize(targets.withColumn("_side", R.split_side("isbn")))
     return books.where("_side = 'train'").drop("_side"), books.where("_side = 'test'").drop("_side")
 
 
@@ -252,9 +256,16 @@ def tune_regression(train: DataFrame, vocabulary: DataFrame) -> list:
     inner = R.split_side("isbn", seed=R.SPLIT_SEED + 1)
     held_out = train.where(inner == "test")
 
+    @cache
+    def features(rows: DataFrame) -> list[DataFrame]:
+        """Features of ``rows`` and of the held-out books; all settings of a round share them."""
+        steps = Pipeline(stages=M.regression_pipeline(vocabulary).getStages()[:-1]).fit(rows)
+        return [materialize(steps.transform(books).select("features", "y")) for books in (rows, held_out)]
+
     def error(setting: dict, rows: DataFrame) -> float:
-        scored = M.regression_pipeline(vocabulary, **setting).fit(rows).transform(held_out)
-        return M.mean_absolute_error(scored, "y").first()["mae"]
+        fitted_on, scored_on = features(rows)
+        linear = M.regression_pipeline(vocabulary, **setting).getStages()[-1]
+        return M.mean_absolute_error(linear.fit(fitted_on).transform(scored_on), "y").first()["mae"]
 
     return successive_halving(REGRESSION_SETTINGS, train.where(inner == "train"), ["isbn"], error)
 
@@ -266,8 +277,9 @@ def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     all of them, and their error on the held-out rows stands beside the choice.
     """
     folder = fresh_folder(spark, "hyperparameter_search")
-    ratings, held_ratings = _factorization_split(spark, data_dir)
-    books, held_books = _regression_split(spark, data_dir)
+    clean = materialize(clean_ratings(spark, data_dir))
+    ratings, held_ratings = _factorization_split(spark, data_dir, clean)
+    books, held_books = _regression_split(spark, data_dir, clean)
     vocabulary = materialize(_training_vocabulary(spark, data_dir, books))
     tried = {"factorization": tune_factorization(ratings), "regression": tune_regression(books, vocabulary)}
     best = {name: [t for t in fits if t[0] == fits[-1][0]][0] for name, fits in tried.items()}

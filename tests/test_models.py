@@ -1,5 +1,6 @@
 """Model gates: error limits, a win over the constant predictor, exact reloads."""
 
+from pyspark.ml.feature import Imputer
 from pyspark.sql import functions as F
 
 from samovar.operators import recommend as M
@@ -108,3 +109,16 @@ def test_users_meet_only_blocks_with_a_book_that_could_reach_their_best(spark):
         "user_id long, bu double, p array<double>, least double")
     got = sorted(map(tuple, M._open_blocks(people, catalogue, 5.0).select("user_id", "block").collect()))
     assert got == [(1, 2), (2, 1), (2, 2), (3, 1), (3, 2), (4, 2)]
+
+
+def test_settings_of_a_round_share_their_features(spark, monkeypatch):
+    fits = []
+    fit = Imputer._fit
+    monkeypatch.setattr(Imputer, "_fit", lambda self, rows: fits.append(1) or fit(self, rows))
+    train = spark.range(80).selectExpr(
+        "concat('b', id) isbn", "concat('word', id % 3) title", "concat('a', id % 4) author", "'p' publisher",
+        "cast(1990 + id % 9 as int) year", "id % 7 n_ratings", "cast(1 + id % 10 as double) y")
+    vocabulary = spark.createDataFrame([(0, "word0", 1.0), (1, "word1", 1.0)], "term_index int, term string, idf double")
+    tried = books.tune_regression(train, vocabulary)
+    assert [t[0] for t in tried] == [1, 1, 1, 2, 2]
+    assert len(fits) == 2
