@@ -1,7 +1,7 @@
 """Named entities: gazetteer matching, counts, per-author top lists and weights.
 
-Gazetteer matching is relational.  Each session's token n-grams (lengths 1 to
-the longest entry) are exploded and joined to the entry table; only the
+Gazetteer matching is relational.  Each session's tokens that start some entry
+give n-grams (lengths 1 to the longest entry), which are joined to the entry table; only the
 matches, usually few, are regrouped per session, where a JVM-side ``aggregate``
 picks the longest entry at each start and skips overlapped starts, scanning
 left to right.
@@ -45,6 +45,9 @@ def mentions(processed: DataFrame, entries: DataFrame) -> DataFrame:
         .select("session_id", "author", *later)
         .select("session_id", "author", F.posexplode(F.arrays_zip(*[f"w{i}" for i in range(max_k)])).alias("pos", "w"))
     )
+    # Only words that start an entry are worth an n-gram; most start none.
+    starts = entries.select(F.substring_index("entity", " ", 1).alias("first")).distinct()
+    words = words.withColumn("first", F.col("w.w0")).join(starts, "first", "left_semi")
     gram = lambda k: F.when(F.col("w")[f"w{k - 1}"].isNotNull(), F.struct(
         F.lit(k).alias("k"), F.concat_ws(" ", *[F.col("w")[f"w{i}"] for i in range(k)]).alias("gram")))
     cands = words.select("session_id", "author", "pos", F.explode(F.array(*[gram(k) for k in range(1, max_k + 1)])).alias("g")).where(

@@ -100,3 +100,12 @@ def test_heavy_hitters_work_mentions_out_once(spark):
     found = spark.range(30).select(name.asNondeterministic()("id").alias("entity"))
     assert {r.entity: r.n_mentions_est for r in E.heavy_hitters(found).collect()} == {f"name{i}": 10.0 for i in range(3)}
     assert worked_out.value == 30
+
+
+def test_only_words_that_start_an_entry_give_ngrams(spark):
+    lists = spark.createDataFrame([("entity", "new york city"), ("entity", "york")], "list_name string, line string")
+    sessions = spark.createDataFrame([(1, "a", "old york new york city new york")], "session_id long, author string, content string")
+    found = E.mentions(sessions, E.gazetteer_entries(lists))
+    assert sorted((r.position, r.entity) for r in found.collect()) == [(1, "york"), (2, "new york city"), (6, "york")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan[plan.index("explode("):]  # below the n-grams

@@ -126,3 +126,13 @@ def test_word_file_reader_trims_and_folds(spark, tmp_path):
     got = {(r.list_name, r.word) for r in read_word_file(spark, str(path), "obscene").collect()}
     # A byte-order mark that starts the file is an encoding mark, not part of the first word.
     assert got == {("obscene", "ёлки"), ("obscene", "хрен"), ("obscene", "foo")}
+
+
+def test_lemmas_are_cleaned_in_the_dictionary(spark):
+    """Lemmas of several words, of a stop word and of punctuation; tokens without a lemma lose only punctuation."""
+    sessions = spark.createDataFrame([(1, "a", "Went x-ray the ... Gone!")], "session_id long, author string, content string")
+    lemmas = spark.createDataFrame([("went", "To Go, the"), ("x-ray", "?!")], "token string, lemma string")
+    done = P.process_sessions(sessions, lemmas, spark.createDataFrame([("the",)], "word string"), ["session_id", "author"])
+    assert [r.content for r in done.collect()] == ["to go gone"]
+    plan = done._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace(lemma" in plan[plan.index("Join LeftOuter", plan.index("Join LeftOuter") + 1):]
