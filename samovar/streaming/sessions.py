@@ -106,7 +106,8 @@ class SessionTable:
             held = self._current(stored.where(F.col("slot").between(*months)), run + 1).withColumn(
                 "hour", _hour(F.col("ts"))).join(spans, ["author", "hour"]).where("ts between first_ts and last_ts")
             messages = new.unionByName(held.select(new.columns).dropDuplicates(["id"]))
-        built = S.build_sessions(M.clean_messages(messages), max_gap_seconds=self.gap)
+        # Session building reads the messages twice, so they are cleaned once and stored.
+        built = S.build_sessions(materialize(M.clean_messages(messages)), max_gap_seconds=self.gap)
         back = lambda c: shift_hours(c, -M.MOSCOW_OFFSET_HOURS)
         built = materialize(built.withColumn("first_ts", back("started_at")).withColumn(
             "last_ts", back("created_at")).withColumn("slot", _slot("first_ts")))

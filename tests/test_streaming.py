@@ -103,3 +103,18 @@ def test_runs_change_only_sessions_near_their_messages(spark):
     assert {p.parent.name for p in changed} == {"slot=2024-03-01"}
     table.apply(frame, run)  # the last run once more, as after a stop
     assert sorted(map(tuple, table.read().collect()), key=str) == want
+
+
+def test_a_run_cleans_its_messages_once(spark, monkeypatch):
+    """Session building reads its messages twice, so it gets them stored."""
+    plans, build = [], S.build_sessions
+
+    def spy(clean, **options):
+        plans.append(clean._jdf.queryExecution().optimizedPlan().toString())
+        return build(clean, **options)
+
+    monkeypatch.setattr(S, "build_sessions", spy)
+    table = SessionTable(spark, tempfile.mkdtemp(prefix="runs-"), lambda sessions: sessions.select(*S.SESSION_COLUMNS))
+    rows = [(*r, "f", i) for i, r in enumerate(made_up_export(5))]
+    table.apply(spark.createDataFrame(rows, "id long, author string, content string, created_at string, file string, row long"), 0)
+    assert len(plans) == 1 and "regexp_replace" not in plans[0]
