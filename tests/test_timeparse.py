@@ -47,3 +47,10 @@ def test_moscow_shift_and_hour_ignore_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert row.h == 1
     assert row.u == int(dt.datetime(2024, 3, 6, 1, 31, tzinfo=UTC).timestamp())
+
+
+def test_white_space_at_either_end_is_trimmed(spark):
+    time = "2024-01-02 03:04:05"
+    texts = [time, time + "\n", " " + time, time + "Z\t", " " + time + "+00:00 ", "\x1c01/02/2024 03:04:05"]
+    rows = spark.createDataFrame([(x,) for x in texts], "raw string").select(F.unix_seconds(parse_send_time("raw")))
+    assert [r[0] for r in rows.collect()] == [1704164645] * len(texts)
